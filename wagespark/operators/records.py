@@ -54,7 +54,8 @@ class ModuleState:
 
     ``distinct`` has one row per distinct input row with its ``copies``;
     ``keys`` has one row per person key of keyed rows with ``distinct_rows``
-    and ``unique``; ``current`` and ``quarantine`` are the two outputs.
+    and ``unique``; ``current`` and ``quarantine`` are the two outputs;
+    ``quarantined`` holds the whole quarantined rows with their ``reason``.
     """
 
     columns: list[str]
@@ -62,6 +63,7 @@ class ModuleState:
     keys: DataFrame
     current: DataFrame
     quarantine: DataFrame
+    quarantined: DataFrame
 
 
 def resolve_module(raw: DataFrame, module: str) -> ModuleState:
@@ -88,10 +90,12 @@ def resolve_module(raw: DataFrame, module: str) -> ModuleState:
                  .withColumn("reason", F.lit("ambiguous")))
     unkeyed = (distinct.where(missing_key(distinct))
                .withColumn("reason", F.lit("missing_key")))
-    quarantine = unkeyed.unionByName(ambiguous).select(
+    quarantined = unkeyed.unionByName(ambiguous)
+    quarantine = quarantined.select(
         F.lit(module).alias("module"), "reason", "directorio", "person_seq",
         "hogar", "orden", "survey_month", "delivery_id", "loaded_at", "copies")
-    return ModuleState(columns, distinct, keys, current, quarantine)
+    return ModuleState(columns, distinct, keys, current, quarantine,
+                       quarantined.select(*output_columns(columns), "reason"))
 
 
 def load_counts(state: ModuleState, module: str) -> DataFrame:
