@@ -24,6 +24,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .util import materialize
+
 GROUP = "__group"
 # Largest number of (group, rank) targets kept on the driver and broadcast.
 MAX_TARGETS = 200_000
@@ -35,16 +37,17 @@ def _with_group(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(GROUP, F.lit(0)), [GROUP]
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def _materialize(df: DataFrame) -> tuple[DataFrame, list]:
     """Small aggregated table, computed once and kept for the next rounds.
 
     It holds one row per group and wanted rank; the size is checked before
-    it is collected, since it is broadcast afterwards.
+    it is collected, since it is broadcast afterwards. Returns the table and
+    its rows.
     """
     rows = df.limit(MAX_TARGETS + 1).collect()
     if len(rows) > MAX_TARGETS:
         raise ValueError("too many groups for exact quantiles; use approx_quantiles")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.sparkSession.createDataFrame(rows, df.schema), rows
 
 
 def _bracket_counts(values: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,49 +59,62 @@ def _bracket_counts(values: DataFrame, targets: DataFrame, keys: list[str]) -> D
     )
 
 
-def select_ranks(values: DataFrame, targets: DataFrame, keys: list[str],
+def _in_bracket(values: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    return (values.join(F.broadcast(targets.select(*keys, "tid", "lo", "hi")), keys)
+            .where(F.col("v").between(F.col("lo"), F.col("hi"))))
+
+
+def _narrow(values: DataFrame, wide: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Shrink each wide bracket to the equal-width bucket holding its rank."""
+    width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
+    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1))
+    per_bucket = _in_bracket(values, wide, keys).groupBy(*keys, "tid", bucket.alias("b")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
+    w = Window.partitionBy(*keys, "tid").orderBy("b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    cum = per_bucket.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
+    return (cum.join(F.broadcast(wide.select(*keys, "tid", "rank", "n", "below")),
+                     [*keys, "tid"])
+            .where((F.col("rank") - F.col("below") >= F.col("before"))
+                   & (F.col("rank") - F.col("below") < F.col("before") + F.col("cnt")))
+            .select(*keys, "tid", "rank", "n", F.col("bmin").alias("lo"),
+                    F.col("bmax").alias("hi"),
+                    (F.col("below") + F.col("before")).alias("below"),
+                    F.col("cnt").alias("inside")))
+
+
+def select_ranks(values: DataFrame, targets: DataFrame, rows: list, keys: list[str],
                  max_rows: int = 50_000, buckets: int = 1024,
                  max_rounds: int = 12) -> DataFrame:
     """Value at a zero-based ``rank`` within each group, exactly.
 
-    ``values`` has ``keys`` and ``v`` (no nulls); ``targets`` has ``keys``,
-    ``tid``, ``rank`` and a checked bracket ``lo``, ``hi``, ``below`` (rows
-    of the group with ``v < lo``) and ``inside`` (rows with ``lo <= v <= hi``)
-    that contains the rank. Returns ``keys``, ``tid`` and ``value``.
+    ``values`` has ``keys`` and ``v`` (no nulls); ``targets`` (with its
+    collected ``rows``) has ``keys``, ``tid``, ``rank`` and a checked
+    bracket ``lo``, ``hi``, ``below`` (rows of the group with ``v < lo``)
+    and ``inside`` (rows with ``lo <= v <= hi``) that contains the rank.
+    Returns ``keys``, ``tid`` and ``value``.
     """
+    def is_wide(r) -> bool:
+        return r["inside"] > max_rows and r["lo"] < r["hi"]
+
     for _ in range(max_rounds):
-        wide = targets.where((F.col("inside") > max_rows) & (F.col("lo") < F.col("hi")))
-        if wide.isEmpty():
+        if not any(is_wide(r) for r in rows):
             break
-        narrow = targets.join(wide.select(*keys, "tid"), [*keys, "tid"], "left_anti")
-        in_bracket = (values.join(F.broadcast(wide.select(*keys, "tid", "lo", "hi")), keys)
-                      .where(F.col("v").between(F.col("lo"), F.col("hi"))))
-        width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-        bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1))
-        per_bucket = in_bracket.groupBy(*keys, "tid", bucket.alias("b")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-        w = Window.partitionBy(*keys, "tid").orderBy("b").rowsBetween(
-            Window.unboundedPreceding, -1)
-        cum = per_bucket.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-        chosen = (cum.join(wide.select(*keys, "tid", "rank", "below"), [*keys, "tid"])
-                  .where((F.col("rank") - F.col("below") >= F.col("before"))
-                         & (F.col("rank") - F.col("below") < F.col("before") + F.col("cnt")))
-                  .select(*keys, "tid", "rank",
-                          F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-                          (F.col("below") + F.col("before")).alias("below"),
-                          F.col("cnt").alias("inside")))
-        targets = _materialize(narrow.unionByName(chosen))
+        spark = values.sparkSession
+        wide = spark.createDataFrame([r for r in rows if is_wide(r)], targets.schema)
+        narrow = spark.createDataFrame([r for r in rows if not is_wide(r)], targets.schema)
+        targets, rows = _materialize(narrow.unionByName(_narrow(values, wide, keys, buckets)))
 
     single = targets.where(F.col("lo") == F.col("hi")).select(
         *keys, "tid", F.col("lo").alias("value"))
     rest = targets.where(F.col("lo") < F.col("hi"))
-    in_bracket = (values.join(F.broadcast(rest.select(*keys, "tid", "lo", "hi")), keys)
-                  .where(F.col("v").between(F.col("lo"), F.col("hi"))))
-    distinct = in_bracket.groupBy(*keys, "tid", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    distinct = _in_bracket(values, rest, keys).groupBy(*keys, "tid", "v").agg(
+        F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy(*keys, "tid").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = distinct.withColumn("upto", F.sum("cnt").over(w))
-    picked = (ranked.join(rest.select(*keys, "tid", "rank", "below"), [*keys, "tid"])
+    picked = (ranked.join(F.broadcast(rest.select(*keys, "tid", "rank", "below")),
+                          [*keys, "tid"])
               .where(F.col("upto") > F.col("rank") - F.col("below"))
               .groupBy(*keys, "tid").agg(F.min("v").alias("value")))
     return single.unionByName(picked)
@@ -111,7 +127,8 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
 
     Returns one row per group with ``n`` (non-null values) and one column per
     probability (named by ``names``, default ``q0``, ``q1``...). Groups with
-    no values are absent.
+    no values are absent. Groups of at most ``max_rows`` values are ranked
+    directly; larger ones are bracketed first (see the module notes).
     """
     names = names or [f"q{i}" for i in range(len(probs))]
     base, keys = _with_group(df, list(by))
@@ -125,42 +142,49 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
         F.percentile_approx("v", approx_probs, accuracy).alias("approx"))
 
     # One target per probability and per neighbouring rank.
-    rows = []
+    parts = []
     for i, p in enumerate(probs):
         lo_idx = approx_probs.index(max(0.0, p - slack))
         hi_idx = approx_probs.index(min(1.0, p + slack))
         pos = F.lit(p) * (F.col("n") - 1)
         for side in (0, 1):
             rank = F.least(F.floor(pos) + side, F.col("n") - 1).cast("long")
-            rows.append(stats.select(
+            parts.append(stats.select(
                 *keys, F.lit(i * 2 + side).alias("tid"), rank.alias("rank"),
                 F.col("approx")[lo_idx].alias("lo"), F.col("approx")[hi_idx].alias("hi"),
                 F.col("vmin"), F.col("vmax"), F.col("n")))
-    targets = rows[0]
-    for r in rows[1:]:
-        targets = targets.unionByName(r)
-    targets = _materialize(targets)
-    counts = _bracket_counts(values, targets, keys)
-    checked = targets.join(counts, [*keys, "tid"])
-    ok = (F.col("below") <= F.col("rank")) & (F.col("rank") < F.col("below") + F.col("inside"))
-    targets = _materialize(checked.select(
-        *keys, "tid", "rank",
+    targets = parts[0]
+    for part in parts[1:]:
+        targets = targets.unionByName(part)
+    targets, rows = _materialize(targets)
+    whole = (F.col("n") <= max_rows)
+    if all(r["n"] <= max_rows for r in rows):
+        checked = targets.withColumns({"below": F.lit(0).cast("long"), "inside": F.col("n")})
+        ok = F.lit(False)
+    else:
+        counts = _bracket_counts(values, targets.where(~whole), keys)
+        checked = targets.join(counts, [*keys, "tid"], "left")
+        ok = (~whole & (F.col("below") <= F.col("rank"))
+              & (F.col("rank") < F.col("below") + F.col("inside")))
+    targets, rows = _materialize(checked.select(
+        *keys, "tid", "rank", "n",
         F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
         F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
         F.when(ok, F.col("below")).otherwise(F.lit(0)).cast("long").alias("below"),
         F.when(ok, F.col("inside")).otherwise(F.col("n")).cast("long").alias("inside")))
 
-    picked = select_ranks(values, targets, keys, max_rows=max_rows)
-    wide = picked.groupBy(*keys).pivot("tid", list(range(2 * len(probs)))).agg(
+    picked = select_ranks(values, targets, rows, keys, max_rows=max_rows)
+    pivot = picked.groupBy(*keys).pivot("tid", list(range(2 * len(probs)))).agg(
         F.first("value"))
-    out = stats.select(*keys, "n").join(wide, keys)
+    sizes = targets.where(F.col("tid") == 0).select(*keys, "n")
+    out = sizes.join(pivot, keys)
     cols = []
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(p) * (F.col("n") - 1)
         frac = pos - F.floor(pos)
         a, b = F.col(str(2 * i)), F.col(str(2 * i + 1))
         cols.append((a + frac * (b - a)).alias(name))
-    result = out.select(*keys, "n", *cols)
+    result = materialize(out.select(*keys, "n", *cols))
     return result.drop(GROUP) if not by else result
 
 

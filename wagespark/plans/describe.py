@@ -16,6 +16,10 @@ from ..operators.records import KEY
 from . import stages
 
 DESCRIBED = ["log_wage", "hourly_wage", "education", "experience", "age", "female"]
+# Requested relative standard deviation of the distinct-count sketch. Spark
+# sizes HyperLogLog++ from it to 2^14 registers, whose standard error is
+# 1.04 / 128 = 0.8%, so 95% of estimates lie within 1.6% of the truth.
+HLL_RSD = 0.01
 
 
 def _analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +158,5 @@ def approx_households_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     person = F.struct(*[F.col(k) for k in KEY if k != "survey_month"])
     return current.groupBy("survey_month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("directorio", 0.005).alias("dwellings"),
-        F.approx_count_distinct(person, 0.005).alias("persons"))
+        F.approx_count_distinct("directorio", HLL_RSD).alias("dwellings"),
+        F.approx_count_distinct(person, HLL_RSD).alias("persons"))

@@ -377,3 +377,26 @@ BY_QUERY = {
     "informality_by_department_month": INFORMALITY_BY_DEPARTMENT_MONTH,
     "band_quartiles_by_month": BAND_QUARTILES_BY_MONTH,
 }
+
+_ARRIVALS_TEMPLATE = """
+SELECT '{module}' AS module, survey_month, dpto, sum(c)::BIGINT AS rows,
+       count(*) AS distinct_rows,
+       count(DISTINCT CASE WHEN directorio IS NOT NULL
+                            AND coalesce(secuencia_p, secuencia_encuesta) IS NOT NULL
+                           THEN struct_pack(d := directorio,
+                                            s := coalesce(secuencia_p, secuencia_encuesta),
+                                            h := hogar, o := orden) END) AS persons,
+       max(loaded_at) AS last_loaded_at
+FROM (SELECT *, count(*) AS c FROM {table} GROUP BY ALL) GROUP BY survey_month, dpto"""
+
+# Final state of the running arrival counts: the same counts over all rows.
+STREAM_MONTHLY_ARRIVALS = (
+    _ARRIVALS_TEMPLATE.format(module="person", table="person_records") + "\nUNION ALL\n"
+    + _ARRIVALS_TEMPLATE.format(module="employment", table="employment_records"))
+
+# Once the whole table has streamed in, the maintained tables equal the batch ones.
+STREAMED = {
+    "stream_current_person": CURRENT_PERSON_RECORDS,
+    "stream_current_employment": CURRENT_EMPLOYMENT_RECORDS,
+    "stream_monthly_arrivals": STREAM_MONTHLY_ARRIVALS,
+}
