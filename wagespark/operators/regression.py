@@ -97,7 +97,7 @@ def _solve_batches(k: int):
                 ranks.append(rank)
             out = pdf.drop(columns=["xtx", "xty"])
             out["beta"] = betas
-            out["g"] = gs
+            out["xtx_pinv"] = gs
             out["rank"] = np.asarray(ranks, dtype="int32")
             yield out
     return run
@@ -123,8 +123,8 @@ def fit_ols(df: DataFrame, label: str, terms: list[str],
             by: list[str] | tuple[str, ...] = (), min_rows: int = 0) -> DataFrame:
     """Least-squares coefficients per group (pass 1 and the solve).
 
-    Returns ``by``, ``terms``, ``n``, ``ybar``, ``beta``, ``g`` (row-major
-    ``G``) and ``rank``. Groups with ``n < min_rows`` are dropped.
+    Returns ``by``, ``terms``, ``n``, ``ybar``, ``beta``, ``xtx_pinv``
+    (row-major ``G``) and ``rank``. Groups with ``n < min_rows`` are dropped.
     """
     k = len(terms) + 1
     m = moments(df, label, terms, by)
@@ -135,7 +135,7 @@ def fit_ols(df: DataFrame, label: str, terms: list[str],
         T.StructField("n", T.LongType()),
         T.StructField("ybar", T.DoubleType()),
         T.StructField("beta", T.ArrayType(T.DoubleType())),
-        T.StructField("g", T.ArrayType(T.DoubleType())),
+        T.StructField("xtx_pinv", T.ArrayType(T.DoubleType())),
         T.StructField("rank", T.IntegerType()),
     ])
     solved = m.mapInPandas(_solve_batches(k), schema)
@@ -182,7 +182,7 @@ def leverage(k: int) -> Column:
     out = None
     for i in range(k):
         for j in range(k):
-            term = F.col("g")[i * k + j] * xs[i] * xs[j]
+            term = F.col("xtx_pinv")[i * k + j] * xs[i] * xs[j]
             out = term if out is None else out + term
     return out
 
@@ -200,7 +200,7 @@ def score(df: DataFrame, models: DataFrame, label: str, terms: list[str],
         *dict.fromkeys([*by, *keep]),
         F.col(label).cast("double").alias("observed"),
         *[F.col(t).cast("double").alias(f"__x{i + 1}") for i, t in enumerate(terms)])
-    joined = attach_models(rows, models, by, ["beta", "g", "ybar"])
+    joined = attach_models(rows, models, by, ["beta", "xtx_pinv", "ybar"])
     return (joined
             .withColumn("fitted", fitted_value(k))
             .withColumn("residual", F.col("observed") - F.col("fitted"))
@@ -212,7 +212,7 @@ def _finish_batches(k: int):
         for pdf in batches:
             covs, bp_lm = [], []
             for row in pdf.itertuples(index=False):
-                g = np.asarray(row.g, float).reshape(k, k)
+                g = np.asarray(row.xtx_pinv, float).reshape(k, k)
                 meat = _full(np.asarray(row.meat, float), k)
                 ok = row.n > row.rank and row.hmax < 1.0 - LEVERAGE_ONE
                 covs.append((g @ meat @ g).reshape(-1).tolist() if ok else None)
