@@ -53,7 +53,7 @@ def _reference(files: dict[int, list[bytes]]):
         if sep is None:
             result[uid] = (enc, None, None, [])
             continue
-        names = [n.lstrip("﻿").strip().upper() for n in _split(decoded[0], sep)]
+        names = [n.lstrip("\ufeff").strip().upper() for n in _split(decoded[0], sep)]
         if len(set(names)) != len(names):
             result[uid] = (enc, sep, None, [])
             continue
