@@ -88,13 +88,19 @@ def merged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.derive_wage_variables(merged_records(spark, data_dir), KEY)
+    """Merged records with wage, experience and the female flag (written).
+
+    Writing the derived columns before filtering matters: a filter over the
+    unwritten projection would be pushed below it, and the income parsing
+    would run once per predicate instead of once per row.
+    """
+    return stage(spark, data_dir, "derived", [tables.PERSON, tables.EMPLOYMENT],
+                 lambda: prepare.derive_wage_variables(merged_records(spark, data_dir), KEY))
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derived rows that pass the validity filter (written)."""
-    return stage(spark, data_dir, "valid", [tables.PERSON, tables.EMPLOYMENT],
-                 lambda: prepare.filter_valid(derived_rows(spark, data_dir)))
+    """Derived rows that pass the validity filter."""
+    return prepare.filter_valid(derived_rows(spark, data_dir))
 
 
 def wage_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

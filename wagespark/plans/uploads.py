@@ -119,16 +119,16 @@ def session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _session_stages(spark: SparkSession, data_dir: str):
-    """Merged, valid and kept rows per session; the first two are written."""
+    """Merged, valid and kept rows per session; merged and derived rows are written."""
     inputs = [tables.UPLOAD_LINES]
     merged = stages.stage(spark, data_dir, "upload_merged", inputs,
                           lambda: session_rows(spark, data_dir))
 
-    def build_valid():
-        derived = prepare.derive_wage_variables(merged, ["session_id", "emp_line"],
-                                                UPLOAD_ROLES)
-        return prepare.filter_valid(derived)
-    valid = stages.stage(spark, data_dir, "upload_valid", inputs, build_valid)
+    derived = stages.stage(
+        spark, data_dir, "upload_derived", inputs,
+        lambda: prepare.derive_wage_variables(merged, ["session_id", "emp_line"],
+                                              UPLOAD_ROLES))
+    valid = prepare.filter_valid(derived)
     cut = prepare.wage_cutoffs(valid, by=["session_id"])
     kept = prepare.trim_wages(valid, cut, by=["session_id"])
     return merged, valid, kept

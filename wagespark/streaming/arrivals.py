@@ -1,10 +1,9 @@
 """Running arrival counts per module, survey month and department.
 
-Each micro-batch of a module's stream is landed under
-``landing/batch=<id>`` (partitioned by survey month; a replayed batch id
-overwrites its own folder), then the survey months it touched are recounted
-from all landed rows and overwritten in the ``arrivals`` table by dynamic
-partition overwrite. Late rows count in their own survey month, whenever
+Each micro-batch of a module's stream is landed in a table partitioned by
+survey month and batch id (a replayed batch id overwrites its own folders),
+then the survey months it touched are recounted from their landed rows and
+overwritten in the ``arrivals`` table by dynamic partition overwrite. Late rows count in their own survey month, whenever
 they arrive; nothing is dropped for lateness. Counting from the landed rows
 keeps the distinct counts exact, and a batch seen twice changes nothing.
 """
@@ -19,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.records import person_seq
+from .current_records import land_partitions, read_partitions, write_partitions
 
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("module", T.StringType()),
@@ -51,18 +51,17 @@ class ArrivalsSink:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("survey_month").parquet(
-            f"{self.root}/landing/batch={batch_id}")
+        tagged = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        landing = f"{self.root}/landing"
+        land_partitions(tagged, landing, ["survey_month", "batch"])
         months = [r["survey_month"] for r in batch.select("survey_month").distinct().collect()]
         if not months:
             return
-        schema = T.StructType(list(batch.schema.fields)
-                              + [T.StructField("batch", T.LongType())])
-        landed = (spark.read.schema(schema).parquet(f"{self.root}/landing")
-                  .where(F.col("survey_month").isin(months)).select(*batch.columns))
-        (arrival_counts(landed, self.module).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("survey_month")
-         .parquet(f"{self.root}/arrivals"))
+        landed = read_partitions(spark, landing, tagged.schema,
+                                 [(("survey_month", m),) for m in months]
+                                 ).select(*batch.columns)
+        write_partitions(arrival_counts(landed, self.module), f"{self.root}/arrivals",
+                         ["survey_month"])
 
 
 def start(source: DataFrame, module: str, root: str, checkpoint: str,

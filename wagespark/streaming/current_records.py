@@ -3,11 +3,13 @@
 Rows of a module arrive as a stream (a folder of Parquet files, a message
 bus...). Each micro-batch is handled by ``foreachBatch`` in three steps:
 
-1. the batch is written to a landing table under ``landing/batch=<id>``,
-   partitioned by survey month and key bucket. Rewriting the same batch id
-   replaces the same folder, so a batch replayed after a restart lands once;
-2. the (survey month, key bucket) partitions the batch touched are
-   recomputed from all landed rows with the batch logic of
+1. the batch is written to a landing table partitioned by survey month,
+   key bucket and batch id (dynamic partition overwrite). Rewriting the same
+   batch id replaces the same folders, so a batch replayed after a restart
+   lands once;
+2. the (survey month, key bucket) partitions the batch touched are read
+   back (only their folders are listed) and recomputed with the batch
+   logic of
    :func:`wagespark.operators.records.resolve_module` (repeats removed,
    latest correction applied, missing or ambiguous keys quarantined);
 3. those partitions of the ``records`` table are overwritten (dynamic
@@ -50,14 +52,6 @@ def key_bucket(buckets: int = KEY_BUCKETS) -> Column:
                   F.lit(buckets)).cast("int")
 
 
-def _touched_filter(touched) -> Column:
-    cond = None
-    for r in touched:
-        c = (F.col("survey_month") == r["survey_month"]) & (F.col("key_bucket") == r["key_bucket"])
-        cond = c if cond is None else cond | c
-    return cond
-
-
 @dataclass
 class CurrentRecordsSink:
     """Landing and records tables of one module under ``root``."""
@@ -77,34 +71,58 @@ class CurrentRecordsSink:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         columns = batch.columns
-        tagged = batch.withColumn("key_bucket", key_bucket(self.buckets))
-        (tagged.write.mode("overwrite").partitionBy(*PARTITIONS)
-         .parquet(f"{self.landing}/batch={batch_id}"))
+        tagged = (batch.withColumn("key_bucket", key_bucket(self.buckets))
+                  .withColumn("batch", F.lit(batch_id).cast("long")))
+        land_partitions(tagged, self.landing, PARTITIONS + ["batch"])
         touched = tagged.select(*PARTITIONS).distinct().collect()
         if not touched:
             return
-        months = sorted({r["survey_month"] for r in touched})
-        schema = landing_schema(tagged)
-        landed = (spark.read.schema(schema).parquet(self.landing)
-                  .where(F.col("survey_month").isin(months))
-                  .where(_touched_filter(touched))
-                  .select(*columns))
-        state = records.resolve_module(landed, self.module)
+        landed = read_partitions(spark, self.landing, landing_schema(tagged),
+                                 [(("survey_month", r["survey_month"]),
+                                   ("key_bucket", r["key_bucket"])) for r in touched])
+        state = records.resolve_module(landed.select(*columns), self.module)
         current = state.current.withColumn("status", F.lit(CURRENT))
         quarantined = state.quarantined.withColumnRenamed("reason", "status")
         out = current.unionByName(quarantined).withColumn("key_bucket",
                                                           key_bucket(self.buckets))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(self.records))
+        write_partitions(out, self.records, PARTITIONS)
+
+
+def land_partitions(tagged: DataFrame, path: str, partitions: list[str]) -> None:
+    """Write a micro-batch into its own partitions of the landing table.
+
+    The batch id is the last partition level, so dynamic overwrite replaces
+    exactly this batch's folders: a batch replayed after a restart lands
+    once.
+    """
+    write_partitions(tagged, path, partitions)
+
+
+def write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Dynamic partition overwrite, one file per partition folder.
+
+    Rows are first shuffled by the partition columns, so each folder is
+    written by one task instead of a small file from every task.
+    """
+    (df.repartition(*partitions).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType,
+                    parts: list[tuple[tuple[str, object], ...]]) -> DataFrame:
+    """Read only the listed partition folders of a partitioned table."""
+    folders = ["/".join([path] + [f"{k}={v}" for k, v in part]) for part in parts]
+    return (spark.read.schema(schema).option("basePath", path)
+            .option("ignoreMissingFiles", "true").parquet(*folders))
 
 
 def landing_schema(tagged: DataFrame) -> T.StructType:
-    """Schema of a landing table: the batch columns plus the batch number.
+    """Schema of a landing table, partition columns included.
 
     Given explicitly so that partition values such as ``2023-01`` keep
     their string type instead of being inferred.
     """
-    return T.StructType(list(tagged.schema.fields) + [T.StructField("batch", T.LongType())])
+    return tagged.schema
 
 
 def records_schema(module_schema: T.StructType) -> T.StructType:
