@@ -13,7 +13,9 @@ a repeated row or a heavily revised key never gathers into one task:
 * repeats collapse in ``groupBy(all columns).count()``;
 * per key, ``max(struct(loaded_at, row))`` and ``min(struct(-loaded_at, row))``
   give the greatest and least distinct row at the latest time. The key is
-  unambiguous exactly when both are the same row.
+  unambiguous exactly when both are the same row;
+* quarantined rows are picked from the raw rows by a semi join with the
+  (few) ambiguous keys before their repeats are removed.
 """
 
 from __future__ import annotations
@@ -52,86 +54,106 @@ def output_columns(columns: list[str]) -> list[str]:
 class ModuleState:
     """The pieces of one module's load, all lazy DataFrames.
 
-    ``distinct`` has one row per distinct input row with its ``copies``;
-    ``keys`` has one row per person key of keyed rows with ``distinct_rows``
-    and ``unique``; ``current`` and ``quarantine`` are the two outputs;
+    ``raw`` is the module as delivered; ``keys`` has one row per person key
+    of keyed rows with ``distinct_rows``, ``unique`` and the latest row
+    ``hi.r``; ``current`` and ``quarantine`` are the two outputs;
     ``quarantined`` holds the whole quarantined rows with their ``reason``.
     """
 
     columns: list[str]
-    distinct: DataFrame
+    raw: DataFrame
     keys: DataFrame
     current: DataFrame
     quarantine: DataFrame
     quarantined: DataFrame
 
 
-def resolve_module(raw: DataFrame, module: str) -> ModuleState:
-    """Split one module's raw rows into current records and quarantine."""
+def key_summary(raw: DataFrame) -> DataFrame:
+    """One row per person key: distinct rows, uniqueness and the latest row.
+
+    This is the one aggregation over all keyed rows; current records,
+    quarantine and load counts are derived from it.
+    """
     columns = raw.columns
-    distinct = (raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = raw.where(~missing_key(raw))
+    distinct = (keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
                 .withColumn("person_seq", person_seq(raw)))
-    keyed = distinct.where(~missing_key(distinct))
     row = F.struct(*[F.col(c) for c in columns])
-    keys = keyed.groupBy(*KEY).agg(
+    return distinct.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.max(F.struct(F.col("loaded_at").alias("t"), row.alias("r"))).alias("hi"),
         F.min(F.struct((-F.unix_micros("loaded_at")).alias("t"),
                        row.alias("r"))).alias("lo"),
-    ).withColumn("unique", F.col("hi.r").eqNullSafe(F.col("lo.r")))
+    ).select(*KEY, "distinct_rows", "hi", F.col("hi.r").eqNullSafe(F.col("lo.r"))
+             .alias("unique"))
+
+
+def resolve_module(raw: DataFrame, module: str, keys: DataFrame | None = None) -> ModuleState:
+    """Split one module's raw rows into current records and quarantine.
 
+    ``keys`` may be a stored :func:`key_summary` of the same rows.
+    """
+    columns = raw.columns
+    keys = key_summary(raw) if keys is None else keys
     current = (keys.where("unique")
                .select(*[F.col(k) for k in KEY],
                        *[F.col(f"hi.r.{c}").alias(c) for c in columns if c not in KEY])
                .select(*output_columns(columns)))
 
+    # Quarantined rows are few: pick them from the raw rows first, then
+    # remove repeats among them.
     ambiguous_keys = keys.where(~F.col("unique")).select(*KEY)
-    ambiguous = (keyed.join(ambiguous_keys, KEY, "left_semi")
+    ambiguous = (raw.where(~missing_key(raw)).withColumn("person_seq", person_seq(raw))
+                 .join(ambiguous_keys, KEY, "left_semi").dropDuplicates(columns)
                  .withColumn("reason", F.lit("ambiguous")))
-    unkeyed = (distinct.where(missing_key(distinct))
+    unkeyed = (raw.where(missing_key(raw)).dropDuplicates(columns)
+               .withColumn("person_seq", person_seq(raw))
                .withColumn("reason", F.lit("missing_key")))
     quarantined = unkeyed.unionByName(ambiguous)
     quarantine = quarantined.select(
         F.lit(module).alias("module"), "reason", "directorio", "person_seq",
-        "hogar", "orden", "survey_month", "delivery_id", "loaded_at", "copies")
-    return ModuleState(columns, distinct, keys, current, quarantine,
+        "hogar", "orden", "survey_month", "delivery_id", "loaded_at")
+    return ModuleState(columns, raw, keys, current, quarantine,
                        quarantined.select(*output_columns(columns), "reason"))
 
 
 def load_counts(state: ModuleState, module: str) -> DataFrame:
     """Per survey month: rows read, repeats, quarantined, superseded, current.
 
-    The four parts add up to the rows read. Only aggregated rows take part
-    in the join, one per month on each side.
+    The four parts add up to the rows read. Rows read is a plain count, the
+    key summary gives the distinct keyed rows, and only the few unkeyed
+    rows are deduplicated here; the joins see one row per month.
     """
-    per_row = state.distinct.groupBy("survey_month").agg(
-        F.sum("copies").alias("rows_read"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(missing_key(state.distinct)).alias("unkeyed"),
-    )
+    raw = state.raw
+    read = raw.groupBy("survey_month").agg(F.count(F.lit(1)).alias("rows_read"))
+    unkeyed = (raw.where(missing_key(raw)).dropDuplicates(state.columns)
+               .groupBy("survey_month").agg(F.count(F.lit(1)).alias("unkeyed")))
     per_key = state.keys.groupBy("survey_month").agg(
+        F.sum("distinct_rows").alias("keyed"),
         F.sum(F.when(~F.col("unique"), F.col("distinct_rows"))).alias("ambiguous"),
         F.sum(F.when(F.col("unique"), F.col("distinct_rows") - 1)).alias("superseded_rows"),
         F.count_if(F.col("unique")).alias("current_rows"),
     )
-    return (per_row.join(per_key, "survey_month", "left")
+    zero = F.lit(0)
+    unkeyed_rows = F.coalesce(F.col("unkeyed"), zero)
+    return (read.join(unkeyed, "survey_month", "left").join(per_key, "survey_month", "left")
             .select(
                 F.lit(module).alias("module"),
                 "survey_month",
                 F.col("rows_read"),
-                (F.col("rows_read") - F.col("distinct_rows")).alias("repeated_rows"),
-                (F.col("unkeyed") + F.coalesce(F.col("ambiguous"), F.lit(0)))
+                (F.col("rows_read") - unkeyed_rows - F.coalesce(F.col("keyed"), zero))
+                .cast("bigint").alias("repeated_rows"),
+                (unkeyed_rows + F.coalesce(F.col("ambiguous"), zero))
                 .cast("bigint").alias("quarantined_rows"),
-                F.coalesce(F.col("superseded_rows"), F.lit(0)).cast("bigint")
+                F.coalesce(F.col("superseded_rows"), zero).cast("bigint")
                 .alias("superseded_rows"),
-                F.coalesce(F.col("current_rows"), F.lit(0)).cast("bigint")
-                .alias("current_rows"),
+                F.coalesce(F.col("current_rows"), zero).cast("bigint").alias("current_rows"),
             ))
 
 
 def quarantine_rows(state: ModuleState) -> DataFrame:
-    """One row per distinct quarantined row (repeats expanded away)."""
-    return state.quarantine.drop("copies")
+    """One row per distinct quarantined row."""
+    return state.quarantine
 
 
 def reconcile_deliveries(deliveries: DataFrame, modules: dict[str, DataFrame]) -> DataFrame:

@@ -59,8 +59,12 @@ def stage(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
 
 
 def module_state(spark: SparkSession, data_dir: str, module: str) -> records.ModuleState:
-    raw = tables.read_table(spark, data_dir, tables.MODULE_TABLES[module])
-    return records.resolve_module(raw, module)
+    """One module's load, over its key summary (written)."""
+    table = tables.MODULE_TABLES[module]
+    raw = tables.read_table(spark, data_dir, table)
+    keys = stage(spark, data_dir, f"keys_{module}", [table],
+                 lambda: records.key_summary(raw))
+    return records.resolve_module(raw, module, keys)
 
 
 def current_records(spark: SparkSession, data_dir: str, module: str) -> DataFrame:
