@@ -56,11 +56,14 @@ def global_positions(df: DataFrame, column: str, tie_key: list[str],
     else:
         bucket = F.lit(0)
     tagged = df.withColumn("__b", bucket)
+    w = Window.partitionBy("__b").orderBy(column, *tie_key)
+    if buckets == 1:
+        return (tagged.withColumn("position", F.row_number().over(w).cast("long"))
+                .drop("__b"))
     sizes = tagged.groupBy("__b").agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = sizes.withColumn(
         "__off", F.coalesce(F.sum("__cnt").over(
             Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    w = Window.partitionBy("__b").orderBy(column, *tie_key)
     return (tagged.join(F.broadcast(offsets.select("__b", "__off")), "__b")
             .withColumn("position", (F.row_number().over(w) + F.col("__off")).cast("long"))
             .drop("__b", "__off"))

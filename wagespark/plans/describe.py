@@ -108,13 +108,12 @@ def education_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged, valid and kept records, and how many were dropped."""
-    merged = stages.merged_records(spark, data_dir).agg(F.count(F.lit(1)).alias("m"))
-    valid = stages.valid_rows(spark, data_dir).agg(F.count(F.lit(1)).alias("v"))
-    kept = _analysis(spark, data_dir).agg(F.count(F.lit(1)).alias("k"))
-    one = F.lit(1)
-    both = (merged.withColumn("__k", one).join(valid.withColumn("__k", one), "__k")
-            .join(kept.withColumn("__k", one), "__k"))
-    return both.select(
+    parts = [stages.merged_records(spark, data_dir).select(F.lit("m").alias("stage")),
+             stages.valid_rows(spark, data_dir).select(F.lit("v").alias("stage")),
+             _analysis(spark, data_dir).select(F.lit("k").alias("stage"))]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    counts = rows.agg(*[F.count_if(F.col("stage") == s).alias(s) for s in ("m", "v", "k")])
+    return counts.select(
         F.col("m").alias("merged_rows"), F.col("v").alias("valid_rows"),
         F.col("k").alias("kept_rows"), (F.col("m") - F.col("k")).alias("dropped_rows"),
         (F.col("v") - F.col("k")).alias("trimmed_rows"))

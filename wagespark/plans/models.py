@@ -135,9 +135,10 @@ def median_education(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_anchor(models: DataFrame, anchor: DataFrame) -> DataFrame:
-    """Attach the one-row median table to each model row."""
-    m = anchor.select(F.lit(1).alias("__k"), F.col("median_education").alias("anchor"))
-    return models.withColumn("__k", F.lit(1)).join(F.broadcast(m), "__k", "left").drop("__k")
+    """Attach the pooled median education (one value) to each model row."""
+    row = anchor.select("median_education").first()
+    value = row["median_education"] if row is not None else None
+    return models.withColumn("anchor", F.lit(value).cast("double"))
 
 
 def predicted_wage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
