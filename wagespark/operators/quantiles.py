@@ -23,8 +23,7 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from .util import materialize
+from pyspark.sql import types as T
 
 GROUP = "__group"
 # Largest number of (group, rank) targets kept on the driver and broadcast.
@@ -108,18 +107,31 @@ def select_ranks(values: DataFrame, targets: DataFrame, rows: list, keys: list[s
     single = targets.where(F.col("lo") == F.col("hi")).select(
         *keys, "tid", F.col("lo").alias("value"))
     rest = targets.where(F.col("lo") < F.col("hi"))
-    distinct = _in_bracket(values, rest, keys).groupBy(*keys, "tid", "v").agg(
-        F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(*keys, "tid").orderBy("v").rowsBetween(
+    # Targets of a group often share a bracket (always when the whole group
+    # is ranked directly): rank each distinct bracket once.
+    brackets = rest.select(*keys, "lo", "hi").distinct().withColumn(
+        "bid", F.xxhash64(*keys, "lo", "hi"))
+    in_bracket = (values.join(F.broadcast(brackets), keys)
+                  .where(F.col("v").between(F.col("lo"), F.col("hi"))))
+    distinct = in_bracket.groupBy(*keys, "bid", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy(*keys, "bid").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = distinct.withColumn("upto", F.sum("cnt").over(w))
-    picked = (ranked.join(F.broadcast(rest.select(*keys, "tid", "rank", "below")),
-                          [*keys, "tid"])
+    wanted = rest.join(brackets, [*keys, "lo", "hi"]).select(*keys, "bid", "tid", "rank",
+                                                             "below")
+    picked = (ranked.join(F.broadcast(wanted), [*keys, "bid"])
               .where(F.col("upto") > F.col("rank") - F.col("below"))
               .groupBy(*keys, "tid").agg(F.min("v").alias("value")))
     return single.unionByName(picked)
 
 
+def _collect_small(df: DataFrame) -> list:
+    rows = df.limit(MAX_TARGETS + 1).collect()
+    if len(rows) > MAX_TARGETS:
+        raise ValueError("too many groups for exact quantiles; use approx_quantiles")
+    return rows
+
+
 def exact_quantiles(df: DataFrame, column: str, probs: list[float],
                     by: list[str] | tuple[str, ...] = (), names: list[str] | None = None,
                     accuracy: int = 10_000, max_rows: int = 50_000) -> DataFrame:
@@ -128,63 +140,82 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
     Returns one row per group with ``n`` (non-null values) and one column per
     probability (named by ``names``, default ``q0``, ``q1``...). Groups with
     no values are absent. Groups of at most ``max_rows`` values are ranked
-    directly; larger ones are bracketed first (see the module notes).
+    directly; larger ones are bracketed first (see the module notes). Only
+    one row per group and wanted rank reaches the driver.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
     base, keys = _with_group(df, list(by))
+    spark = df.sparkSession
     values = base.select(*keys, F.col(column).cast("double").alias("v")).where(
         F.col("v").isNotNull())
+    key_fields = [values.schema[k] for k in keys]
     slack = 3.0 / accuracy
     approx_probs = sorted({max(0.0, p - slack) for p in probs}
                           | {min(1.0, p + slack) for p in probs})
-    stats = values.groupBy(*keys).agg(
+    stats = _collect_small(values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
-        F.percentile_approx("v", approx_probs, accuracy).alias("approx"))
+        F.percentile_approx("v", approx_probs, accuracy).alias("approx")))
 
     # One target per probability and per neighbouring rank.
-    parts = []
-    for i, p in enumerate(probs):
-        lo_idx = approx_probs.index(max(0.0, p - slack))
-        hi_idx = approx_probs.index(min(1.0, p + slack))
-        pos = F.lit(p) * (F.col("n") - 1)
-        for side in (0, 1):
-            rank = F.least(F.floor(pos) + side, F.col("n") - 1).cast("long")
-            parts.append(stats.select(
-                *keys, F.lit(i * 2 + side).alias("tid"), rank.alias("rank"),
-                F.col("approx")[lo_idx].alias("lo"), F.col("approx")[hi_idx].alias("hi"),
-                F.col("vmin"), F.col("vmax"), F.col("n")))
-    targets = parts[0]
-    for part in parts[1:]:
-        targets = targets.unionByName(part)
-    targets, rows = _materialize(targets)
-    whole = (F.col("n") <= max_rows)
-    if all(r["n"] <= max_rows for r in rows):
-        checked = targets.withColumns({"below": F.lit(0).cast("long"), "inside": F.col("n")})
-        ok = F.lit(False)
+    plan = []
+    for row in stats:
+        n = row["n"]
+        for i, p in enumerate(probs):
+            lo = row["approx"][approx_probs.index(max(0.0, p - slack))]
+            hi = row["approx"][approx_probs.index(min(1.0, p + slack))]
+            for side in (0, 1):
+                rank = min(int(math.floor(p * (n - 1))) + side, n - 1)
+                plan.append((*[row[k] for k in keys], i * 2 + side, rank, n, lo, hi,
+                             row["vmin"], row["vmax"]))
+    schema = T.StructType(key_fields + [
+        T.StructField("tid", T.IntegerType()), T.StructField("rank", T.LongType()),
+        T.StructField("n", T.LongType()), T.StructField("lo", T.DoubleType()),
+        T.StructField("hi", T.DoubleType()), T.StructField("vmin", T.DoubleType()),
+        T.StructField("vmax", T.DoubleType())])
+    out_schema = T.StructType(key_fields + [T.StructField("n", T.LongType())]
+                              + [T.StructField(nm, T.DoubleType()) for nm in names])
+    if not plan:
+        result = spark.createDataFrame([], out_schema)
+        return result.drop(GROUP) if not by else result
+    bracket_schema = T.StructType(key_fields + [
+        T.StructField("tid", T.IntegerType()), T.StructField("rank", T.LongType()),
+        T.StructField("n", T.LongType()), T.StructField("lo", T.DoubleType()),
+        T.StructField("hi", T.DoubleType()), T.StructField("below", T.LongType()),
+        T.StructField("inside", T.LongType())])
+    nk = len(keys)
+    if all(r["n"] <= max_rows for r in stats):
+        # Small groups are ranked whole: the bracket is the group's range.
+        rows = [(*t[:nk], t[nk], t[nk + 1], t[nk + 2], t[nk + 5], t[nk + 6], 0, t[nk + 2])
+                for t in plan]
+        targets = spark.createDataFrame(rows, bracket_schema)
+        rows = [dict(zip(bracket_schema.names, r)) for r in rows]
     else:
+        targets = spark.createDataFrame(plan, schema)
+        whole = F.col("n") <= max_rows
         counts = _bracket_counts(values, targets.where(~whole), keys)
         checked = targets.join(counts, [*keys, "tid"], "left")
         ok = (~whole & (F.col("below") <= F.col("rank"))
               & (F.col("rank") < F.col("below") + F.col("inside")))
-    targets, rows = _materialize(checked.select(
-        *keys, "tid", "rank", "n",
-        F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).cast("long").alias("below"),
-        F.when(ok, F.col("inside")).otherwise(F.col("n")).cast("long").alias("inside")))
-
-    picked = select_ranks(values, targets, rows, keys, max_rows=max_rows)
-    pivot = picked.groupBy(*keys).pivot("tid", list(range(2 * len(probs)))).agg(
-        F.first("value"))
-    sizes = targets.where(F.col("tid") == 0).select(*keys, "n")
-    out = sizes.join(pivot, keys)
-    cols = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        pos = F.lit(p) * (F.col("n") - 1)
-        frac = pos - F.floor(pos)
-        a, b = F.col(str(2 * i)), F.col(str(2 * i + 1))
-        cols.append((a + frac * (b - a)).alias(name))
-    result = materialize(out.select(*keys, "n", *cols))
+        targets, rows = _materialize(checked.select(
+            *keys, "tid", "rank", "n",
+            F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
+            F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
+            F.when(ok, F.col("below")).otherwise(F.lit(0)).cast("long").alias("below"),
+            F.when(ok, F.col("inside")).otherwise(F.col("n")).cast("long").alias("inside")))
+
+    picked = _collect_small(select_ranks(values, targets, rows, keys, max_rows=max_rows))
+    chosen = {(tuple(r[k] for k in keys), r["tid"]): r["value"] for r in picked}
+    out = []
+    for row in stats:
+        group = tuple(row[k] for k in keys)
+        n = row["n"]
+        qs = []
+        for i, p in enumerate(probs):
+            a, b = chosen[(group, 2 * i)], chosen[(group, 2 * i + 1)]
+            pos = p * (n - 1)
+            qs.append(a + (pos - math.floor(pos)) * (b - a))
+        out.append((*group, n, *qs))
+    result = spark.createDataFrame(out, out_schema)
     return result.drop(GROUP) if not by else result
 
 
