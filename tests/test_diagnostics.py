@@ -72,3 +72,32 @@ def test_diagnostic_jobs(spark, sf_small):
     assert jobs.qq_points(spark, sf_small).count() == n
     bounds = jobs.prediction_bounds(spark, sf_small).first()
     assert bounds["lower"] < bounds["upper"]
+
+
+def test_grouped_sample_and_test_equal_separate_runs(spark):
+    rng = np.random.default_rng(9)
+    rows = [(g, i, float(rng.standard_t(4))) for g, size in ((1, 40), (2, 300), (3, 5))
+            for i in range(size)]
+    df = spark.createDataFrame(rows, "g int, k int, residual double")
+    sample = diagnostics.seeded_sample(df, ["g", "k"], 100, 0, by=["g"])
+    sizes = {r["g"]: r["count"] for r in sample.groupBy("g").count().collect()}
+    assert sizes == {1: 40, 2: 100, 3: 5}
+    pooled_two = diagnostics.seeded_sample(df.where("g = 2"), ["g", "k"], 300, 0)
+    order = sorted(pooled_two.collect(),
+                   key=lambda r: r["k"])  # all 300 rows: the grouped sample is a subset
+    assert {r["k"] for r in sample.where("g = 2").collect()} <= {r["k"] for r in order}
+    grouped = {r["g"]: r for r in diagnostics.shapiro_wilk(sample, by=["g"]).collect()}
+    for g in (1, 2):
+        alone = diagnostics.shapiro_wilk(sample.where(f"g = {g}")).first()
+        assert grouped[g]["w"] == pytest.approx(alone["w"], rel=1e-12)
+        assert grouped[g]["p_value"] == pytest.approx(alone["p_value"], rel=1e-9)
+    assert grouped[3]["w"] is None and grouped[3]["sample_size"] == 5
+
+
+def test_grouped_sample_takes_smallest_hashes(spark):
+    df = spark.createDataFrame([(g, i) for g in (1, 2) for i in range(2000)], "g int, k int")
+    got = diagnostics.seeded_sample(df, ["g", "k"], 50, 3, by=["g"])
+    for g in (1, 2):
+        part = df.where(f"g = {g}")
+        top = diagnostics.seeded_sample(part, ["g", "k"], 50, 3)
+        assert {r["k"] for r in got.where(f"g = {g}").collect()} == {r["k"] for r in top.collect()}

@@ -18,19 +18,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distributions import normal_cdf, normal_ppf
+from .quantiles import kth_smallest
 
 # Rows ranked by one window partition when positioning sorted values.
 ROWS_PER_BUCKET = 1_000_000
 
 
 def hash_order(key: list[str], seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
+    """Seeded hash of the key, cut to 53 bits so it compares exactly as a double."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), 11)
 
 
-def seeded_sample(df: DataFrame, key: list[str], n: int, seed: int = 0) -> DataFrame:
-    """``min(n, rows)`` rows in seeded hash order of the unique ``key``."""
-    return (df.withColumn("__h", hash_order(key, seed))
-            .orderBy("__h", *key).limit(n).drop("__h"))
+def seeded_sample(df: DataFrame, key: list[str], n: int, seed: int = 0,
+                  by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``min(n, rows)`` rows in seeded hash order of the unique ``key``.
+
+    Pooled, this is a distributed top-k. Per group, each group's threshold
+    is the ``n``-th smallest hash (an exact selection that never gathers a
+    group), and rows at or below it are kept.
+    """
+    if not by:
+        return (df.withColumn("__h", hash_order(key, seed))
+                .orderBy("__h", *key).limit(n).drop("__h"))
+    hashed = df.withColumn("__h", hash_order(key, seed).cast("double"))
+    cut = kth_smallest(hashed, "__h", n, by=by).select(*by, F.col("value").alias("__cut"))
+    cond = None
+    for b in by:
+        c = hashed[b].eqNullSafe(cut[b])
+        cond = c if cond is None else cond & c
+    return (hashed.join(F.broadcast(cut), cond).where(F.col("__h") <= F.col("__cut"))
+            .drop(*[cut[b] for b in by]).drop("__h", "__cut"))
 
 
 def _bucket_of(value: Column, bounds: list[float]) -> Column:
@@ -99,47 +116,63 @@ SW_MIN_N = 12
 SW_MAX_N = 5000
 
 
-def _poly(x: float, coeffs: list[float], start: int = 0) -> float:
-    return sum(c * x ** (i + start) for i, c in enumerate(coeffs))
+def _poly_col(x: Column, coeffs: list[float], start: int = 0) -> Column:
+    out = None
+    for i, c in enumerate(coeffs):
+        term = F.lit(c) * F.pow(x, F.lit(float(i + start)))
+        out = term if out is None else out + term
+    return out
 
 
-def shapiro_wilk(sample: DataFrame, column: str = "residual") -> DataFrame:
-    """W and p-value of Royston's Shapiro-Wilk test on a bounded sample.
+def shapiro_wilk(sample: DataFrame, column: str = "residual",
+                 by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """W and p-value of Royston's Shapiro-Wilk test, per group.
 
-    The sample (at most 5,000 rows) is ranked by one window; NULL below 12
-    values.
+    ``sample`` holds at most 5,000 values per group (see
+    :func:`seeded_sample`); each group is ranked by a window over its own
+    sample. Groups with fewer than 12 values get NULL statistics. Returns
+    ``by``, ``sample_size``, ``w`` and ``p_value``.
     """
-    n = sample.count()
-    spark = sample.sparkSession
-    if n < SW_MIN_N or n > SW_MAX_N:
-        return spark.createDataFrame([(n, None, None)], "sample_size bigint, w double, "
-                                                        "p_value double")
-    ranked = sample.select(F.col(column).alias("x")).withColumn(
-        "i", F.row_number().over(Window.orderBy("x")))
-    m = normal_ppf((F.col("i") - F.lit(0.375)) / F.lit(n + 0.25))
-    with_m = ranked.withColumn("m", m)
-    s = with_m.agg(F.sum(F.col("m") * F.col("m")).alias("S"),
-                   F.max(F.when(F.col("i") == n, F.col("m"))).alias("mn"),
-                   F.max(F.when(F.col("i") == n - 1, F.col("m"))).alias("mn1"),
-                   F.avg("x").alias("xbar")).first()
-    u = 1.0 / math.sqrt(n)
-    root_s = math.sqrt(s["S"])
-    a_n = s["mn"] / root_s + _poly(u, SW_LAST, 1)
-    a_n1 = s["mn1"] / root_s + _poly(u, SW_SECOND_LAST, 1)
-    phi = (s["S"] - 2 * s["mn"] ** 2 - 2 * s["mn1"] ** 2) / (1 - 2 * a_n ** 2 - 2 * a_n1 ** 2)
-    a = (F.when(F.col("i") == n, F.lit(a_n)).when(F.col("i") == n - 1, F.lit(a_n1))
-         .when(F.col("i") == 1, F.lit(-a_n)).when(F.col("i") == 2, F.lit(-a_n1))
-         .otherwise(F.col("m") / F.lit(math.sqrt(phi))))
-    dev = F.col("x") - F.lit(s["xbar"])
-    agg = with_m.agg(F.sum(a * F.col("x")).alias("num"), F.sum(dev * dev).alias("den"))
-    w = F.when(F.col("den") > 0, F.col("num") * F.col("num") / F.col("den"))
-    ln_n = math.log(n)
-    mu = _poly(ln_n, SW_MU)
-    sigma = math.exp(_poly(ln_n, SW_LOG_SIGMA))
-    z = (F.log(F.lit(1.0) - F.col("w")) - F.lit(mu)) / F.lit(sigma)
-    return (agg.select(F.lit(n).cast("bigint").alias("sample_size"), w.alias("w"))
-            .withColumn("p_value", F.when(F.col("w") < 1, normal_cdf(-z))
-                        .when(F.col("w") >= 1, F.lit(1.0))))
+    keys = list(by)
+    pooled = not keys
+    if pooled:
+        sample, keys = sample.withColumn("__all", F.lit(0)), ["__all"]
+    x = sample.select(*keys, F.col(column).cast("double").alias("x"))
+    group = Window.partitionBy(*keys)
+    ranked = (x.withColumn("i", F.row_number().over(group.orderBy("x")))
+              .withColumn("n", F.count(F.lit(1)).over(group)))
+    with_m = ranked.withColumn(
+        "m", normal_ppf((F.col("i") - F.lit(0.375)) / (F.col("n") + F.lit(0.25))))
+    stats = with_m.groupBy(*keys).agg(
+        F.max("n").alias("n"), F.sum(F.col("m") * F.col("m")).alias("S"),
+        F.max(F.when(F.col("i") == F.col("n"), F.col("m"))).alias("mn"),
+        F.max(F.when(F.col("i") == F.col("n") - 1, F.col("m"))).alias("mn1"),
+        F.avg("x").alias("xbar"))
+    u = F.lit(1.0) / F.sqrt(F.col("n").cast("double"))
+    a_n = F.col("mn") / F.sqrt("S") + _poly_col(u, SW_LAST, 1)
+    a_n1 = F.col("mn1") / F.sqrt("S") + _poly_col(u, SW_SECOND_LAST, 1)
+    stats = stats.withColumns({"a_n": a_n, "a_n1": a_n1}).withColumn(
+        "phi", (F.col("S") - 2 * F.col("mn") * F.col("mn") - 2 * F.col("mn1") * F.col("mn1"))
+        / (F.lit(1.0) - 2 * F.col("a_n") * F.col("a_n") - 2 * F.col("a_n1") * F.col("a_n1")))
+    joined = with_m.drop("n").join(F.broadcast(stats), keys)
+    a = (F.when(F.col("i") == F.col("n"), F.col("a_n"))
+         .when(F.col("i") == F.col("n") - 1, F.col("a_n1"))
+         .when(F.col("i") == 1, -F.col("a_n")).when(F.col("i") == 2, -F.col("a_n1"))
+         .otherwise(F.col("m") / F.sqrt("phi")))
+    dev = F.col("x") - F.col("xbar")
+    agg = joined.groupBy(*keys).agg(F.max("n").alias("n"), F.sum(a * F.col("x")).alias("num"),
+                                    F.sum(dev * dev).alias("den"))
+    ok = F.col("n").between(SW_MIN_N, SW_MAX_N) & (F.col("den") > 0)
+    w = F.when(ok, F.col("num") * F.col("num") / F.col("den"))
+    ln_n = F.log(F.col("n").cast("double"))
+    z = (F.log(F.lit(1.0) - F.col("w")) - _poly_col(ln_n, SW_MU)) / F.exp(
+        _poly_col(ln_n, SW_LOG_SIGMA))
+    out = (agg.select(*keys, "n", F.col("n").cast("bigint").alias("sample_size"),
+                      w.alias("w"))
+           .withColumn("p_value", F.when(F.col("w") < 1, normal_cdf(-z))
+                       .when(F.col("w") >= 1, F.lit(1.0)))
+           .drop("n"))
+    return out.drop("__all") if pooled else out
 
 
 def prediction_bounds(scored: DataFrame) -> DataFrame:

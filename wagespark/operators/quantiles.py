@@ -219,6 +219,42 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
     return result.drop(GROUP) if not by else result
 
 
+def kth_smallest(df: DataFrame, column: str, k: int,
+                 by: list[str] | tuple[str, ...] = (), max_rows: int = 50_000) -> DataFrame:
+    """Per group, the ``min(k, n)``-th smallest value of ``column`` (and ``n``).
+
+    Groups start from their whole range; groups larger than ``max_rows``
+    are narrowed by equal-width buckets before the final ranking.
+    """
+    base, keys = _with_group(df, list(by))
+    spark = df.sparkSession
+    values = base.select(*keys, F.col(column).cast("double").alias("v")).where(
+        F.col("v").isNotNull())
+    key_fields = [values.schema[c] for c in keys]
+    stats = _collect_small(values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax")))
+    schema = T.StructType(key_fields + [
+        T.StructField("tid", T.IntegerType()), T.StructField("rank", T.LongType()),
+        T.StructField("n", T.LongType()), T.StructField("lo", T.DoubleType()),
+        T.StructField("hi", T.DoubleType()), T.StructField("below", T.LongType()),
+        T.StructField("inside", T.LongType())])
+    plan = [(*[r[c] for c in keys], 0, min(k, r["n"]) - 1, r["n"], r["vmin"], r["vmax"], 0,
+             r["n"]) for r in stats]
+    out_schema = T.StructType(key_fields + [T.StructField("n", T.LongType()),
+                                            T.StructField("value", T.DoubleType())])
+    if plan:
+        targets = spark.createDataFrame(plan, schema)
+        rows = [dict(zip(schema.names, r)) for r in plan]
+        picked = {tuple(r[c] for c in keys): r["value"] for r in _collect_small(
+            select_ranks(values, targets, rows, keys, max_rows=max_rows))}
+        out = [(*[r[c] for c in keys], r["n"], picked[tuple(r[c] for c in keys)])
+               for r in stats]
+    else:
+        out = []
+    result = spark.createDataFrame(out, out_schema)
+    return result.drop(GROUP) if not by else result
+
+
 def approx_quantiles(df: DataFrame, column: str, probs: list[float],
                      by: list[str] | tuple[str, ...] = (), names: list[str] | None = None,
                      rank_error: float = 0.001) -> DataFrame:

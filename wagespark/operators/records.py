@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 # Person key: dwelling, household sequence (under either of its names),
 # household, person number, plus the survey month.
 KEY = ["directorio", "person_seq", "hogar", "orden", "survey_month"]
-SEQUENCE_NAMES = ["secuencia_p", "secuencia_encuesta"]
 
 
 def person_seq(df: DataFrame) -> Column:
@@ -36,10 +35,6 @@ def person_seq(df: DataFrame) -> Column:
     return F.coalesce(F.col("secuencia_p"), F.col("secuencia_encuesta"))
 
 
-def with_person_seq(df: DataFrame) -> DataFrame:
-    return df.withColumn("person_seq", person_seq(df))
-
-
 def missing_key(df: DataFrame) -> Column:
     return F.col("directorio").isNull() | (
         F.col("secuencia_p").isNull() & F.col("secuencia_encuesta").isNull())

@@ -33,11 +33,3 @@ def materialize(df: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
 def broadcast_if_small(df: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
     """Broadcast hint only when the counted row number is under ``limit``."""
     return F.broadcast(df) if df.count() <= limit else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
-    cond = None
-    for a, b in pairs:
-        c = left[a].eqNullSafe(right[b])
-        cond = c if cond is None else cond & c
-    return cond

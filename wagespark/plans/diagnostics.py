@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import diagnostics, regression
 from ..operators.records import KEY
 from . import stages
-from .models import BASE_TERMS, LABEL, base_model
+from .models import BASE_TERMS, LABEL, base_model, group_models
 
 SCATTER_SAMPLE = 2000
 NORMALITY_SAMPLE = 5000
@@ -73,3 +73,20 @@ def diagnostic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sw = shapiro_wilk(spark, data_dir).select(
         F.lit("shapiro_wilk").alias("test"), F.col("w").alias("statistic"), "p_value")
     return bp.unionByName(sw).withColumn("passes", F.col("p_value") > 0.05)
+
+
+def shapiro_wilk_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk test of each department's own earnings-equation residuals.
+
+    Departments with more than 100 analysis rows are fitted (as for the
+    per-department Breusch-Pagan test); each contributes a seeded sample of
+    at most 5,000 residuals.
+    """
+    by = ["dpto"]
+    scored = regression.score(stages.analysis_table(spark, data_dir),
+                              group_models(spark, data_dir, "dpto", by), LABEL, BASE_TERMS,
+                              by=by, keep=KEY)
+    sample = diagnostics.seeded_sample(scored.select(*KEY, "dpto", "residual"), KEY,
+                                       NORMALITY_SAMPLE, SEED, by=by)
+    return diagnostics.shapiro_wilk(sample, by=by).select("dpto", "sample_size", "w",
+                                                          "p_value")

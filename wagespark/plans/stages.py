@@ -127,7 +127,3 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     if df.isEmpty():
         raise ValueError(f"no {what} remain after cleaning")
     return df
-
-
-def count_column(df: DataFrame, name: str = "rows") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
