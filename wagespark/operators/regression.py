@@ -19,10 +19,12 @@ group models alike.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,10 @@ from pyspark.sql import types as T
 from ..functions.distributions import chi2_upper_tail
 from .util import materialize
 
+# The solve and finishing steps run in Python workers. Shipping this module
+# by value lets workers run them without the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INTERCEPT = "intercept"
 # Constant group column that lets a pooled fit share the grouped code path.
 ALL = "__all"
