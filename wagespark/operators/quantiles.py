@@ -83,7 +83,7 @@ def _narrow(values: DataFrame, wide: DataFrame, keys: list[str], buckets: int) -
 
 
 def select_ranks(values: DataFrame, targets: DataFrame, rows: list, keys: list[str],
-                 max_rows: int = 50_000, buckets: int = 1024,
+                 max_rows: int = 500_000, buckets: int = 1024,
                  max_rounds: int = 12) -> DataFrame:
     """Value at a zero-based ``rank`` within each group, exactly.
 
@@ -134,7 +134,7 @@ def _collect_small(df: DataFrame) -> list:
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float],
                     by: list[str] | tuple[str, ...] = (), names: list[str] | None = None,
-                    accuracy: int = 10_000, max_rows: int = 50_000) -> DataFrame:
+                    accuracy: int = 10_000, max_rows: int = 500_000) -> DataFrame:
     """Quantiles linearly interpolated at zero-based position ``p * (n - 1)``.
 
     Returns one row per group with ``n`` (non-null values) and one column per
@@ -220,7 +220,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
 
 
 def kth_smallest(df: DataFrame, column: str, k: int,
-                 by: list[str] | tuple[str, ...] = (), max_rows: int = 50_000) -> DataFrame:
+                 by: list[str] | tuple[str, ...] = (), max_rows: int = 500_000) -> DataFrame:
     """Per group, the ``min(k, n)``-th smallest value of ``column`` (and ``n``).
 
     Groups start from their whole range; groups larger than ``max_rows``
