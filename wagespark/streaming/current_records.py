@@ -40,7 +40,9 @@ from ..operators import records
 
 # Rows of one survey month are spread over this many key buckets, so that a
 # late row recomputes one bucket of its month rather than the whole month.
-KEY_BUCKETS = 8
+# Size it so that one (month, bucket) partition holds a few GB: more buckets
+# for large months, fewer for small ones (each bucket costs a folder).
+KEY_BUCKETS = 4
 PARTITIONS = ["survey_month", "key_bucket"]
 CURRENT = "current"
 
