@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -12,9 +11,9 @@ from wagespark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="wagespark-tests-")
-    session = build_session(master="local[*]", shuffle_partitions=8,
-                            **{"spark.checkpoint.dir": scratch})
+    # Written tables go to the session's spark.checkpoint.dir; when it is
+    # unset, a local session gets a private temporary folder.
+    session = build_session(master="local[*]", shuffle_partitions=8)
     yield session
     session.stop()
 
