@@ -47,3 +47,20 @@ def test_approx_quantiles_rank_error(spark):
     for p, name in ((0.01, "q0"), (0.99, "q1")):
         rank = np.searchsorted(x, r[name], side="right")
         assert abs(rank - (p * (len(x) - 1) + 1)) <= 0.001 * len(x) + 1
+
+
+def test_many_groups_ranked_in_the_cluster(spark):
+    rng = np.random.default_rng(8)
+    groups = rng.integers(0, 40, 4000)
+    groups[:1500] = 99  # one hot group, bracketed when max_rows is small
+    vals = np.round(rng.normal(size=4000), 3)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)],
+                               "g int, v double")
+    probs = [0.01, 0.25, 0.5, 0.99]
+    got = exact_quantiles(df, "v", probs, by=["g"], max_rows=500, max_groups=5).collect()
+    assert len(got) == len(set(groups.tolist()))
+    for row in got:
+        x = vals[groups == row["g"]]
+        expected = [np.quantile(x, p) for p in probs]
+        assert row["n"] == len(x)
+        assert [row[f"q{i}"] for i in range(len(probs))] == pytest.approx(expected, rel=1e-12)

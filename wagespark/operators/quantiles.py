@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .util import materialize
+
 GROUP = "__group"
 # Largest number of (group, rank) targets kept on the driver and broadcast.
 MAX_TARGETS = 200_000
@@ -132,29 +134,81 @@ def _collect_small(df: DataFrame) -> list:
     return rows
 
 
+def _window_quantiles(values: DataFrame, keys: list[str], probs: list[float],
+                      names: list[str]) -> DataFrame:
+    """Quantiles of many small groups: one window per group, nothing collected."""
+    group = Window.partitionBy(*keys)
+    ranked = (values.withColumn("n", F.count(F.lit(1)).over(group))
+              .withColumn("r", F.row_number().over(group.orderBy("v")) - 1))
+    aggs = [F.max("n").alias("n")]
+    for i, p in enumerate(probs):
+        low = F.floor(F.lit(p) * (F.col("n") - 1))
+        high = F.least(low + 1, F.col("n") - 1)
+        aggs += [F.max(F.when(F.col("r") == low, F.col("v"))).alias(f"__a{i}"),
+                 F.max(F.when(F.col("r") == high, F.col("v"))).alias(f"__b{i}")]
+    cols = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        pos = F.lit(p) * (F.col("n") - 1)
+        a, b = F.col(f"__a{i}"), F.col(f"__b{i}")
+        cols.append((a + (pos - F.floor(pos)) * (b - a)).alias(name))
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, F.col("n").cast("long"), *cols)
+
+
 def exact_quantiles(df: DataFrame, column: str, probs: list[float],
                     by: list[str] | tuple[str, ...] = (), names: list[str] | None = None,
-                    accuracy: int = 10_000, max_rows: int = 500_000) -> DataFrame:
+                    accuracy: int = 10_000, max_rows: int = 500_000,
+                    max_groups: int = 10_000) -> DataFrame:
     """Quantiles linearly interpolated at zero-based position ``p * (n - 1)``.
 
     Returns one row per group with ``n`` (non-null values) and one column per
     probability (named by ``names``, default ``q0``, ``q1``...). Groups with
-    no values are absent. Groups of at most ``max_rows`` values are ranked
-    directly; larger ones are bracketed first (see the module notes). Only
-    one row per group and wanted rank reaches the driver.
+    no values are absent.
+
+    Up to ``max_groups`` groups, one row per group and wanted rank reaches
+    the driver: groups of at most ``max_rows`` values are ranked directly,
+    larger ones are bracketed first (see the module notes). With more
+    groups, the groups of at most ``max_rows`` values are ranked by a window
+    per group in the cluster, and only the large groups (at most
+    ``rows / max_rows`` of them) take the bracketed path.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
     base, keys = _with_group(df, list(by))
-    spark = df.sparkSession
     values = base.select(*keys, F.col(column).cast("double").alias("v")).where(
         F.col("v").isNotNull())
-    key_fields = [values.schema[k] for k in keys]
     slack = 3.0 / accuracy
     approx_probs = sorted({max(0.0, p - slack) for p in probs}
                           | {min(1.0, p + slack) for p in probs})
-    stats = _collect_small(values.groupBy(*keys).agg(
+    stats_df = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
-        F.percentile_approx("v", approx_probs, accuracy).alias("approx")))
+        F.percentile_approx("v", approx_probs, accuracy).alias("approx"))
+    stats = stats_df.limit(max_groups + 1).collect()
+    if len(stats) > max_groups:
+        big = _collect_small(stats_df.where(F.col("n") > max_rows))
+        small_values = values
+        parts = []
+        if big:
+            big_keys = df.sparkSession.createDataFrame(
+                [tuple(r[k] for k in keys) for r in big], T.StructType(
+                    [values.schema[k] for k in keys]))
+            small_values = values.join(F.broadcast(big_keys), keys, "left_anti")
+            parts.append(_selected_quantiles(
+                values.join(F.broadcast(big_keys), keys), keys, big, probs, names,
+                approx_probs, slack, max_rows))
+        parts.insert(0, _window_quantiles(small_values, keys, probs, names))
+        result = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        result = materialize(result)
+    else:
+        result = _selected_quantiles(values, keys, stats, probs, names, approx_probs, slack,
+                                     max_rows)
+    return result.drop(GROUP) if not by else result
+
+
+def _selected_quantiles(values: DataFrame, keys: list[str], stats: list, probs: list[float],
+                        names: list[str], approx_probs: list[float], slack: float,
+                        max_rows: int) -> DataFrame:
+    """Exact quantiles of collected groups by bracketed selection."""
+    spark = values.sparkSession
+    key_fields = [values.schema[k] for k in keys]
 
     # One target per probability and per neighbouring rank.
     plan = []
@@ -175,8 +229,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
     out_schema = T.StructType(key_fields + [T.StructField("n", T.LongType())]
                               + [T.StructField(nm, T.DoubleType()) for nm in names])
     if not plan:
-        result = spark.createDataFrame([], out_schema)
-        return result.drop(GROUP) if not by else result
+        return spark.createDataFrame([], out_schema)
     bracket_schema = T.StructType(key_fields + [
         T.StructField("tid", T.IntegerType()), T.StructField("rank", T.LongType()),
         T.StructField("n", T.LongType()), T.StructField("lo", T.DoubleType()),
@@ -215,8 +268,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
             pos = p * (n - 1)
             qs.append(a + (pos - math.floor(pos)) * (b - a))
         out.append((*group, n, *qs))
-    result = spark.createDataFrame(out, out_schema)
-    return result.drop(GROUP) if not by else result
+    return spark.createDataFrame(out, out_schema)
 
 
 def kth_smallest(df: DataFrame, column: str, k: int,
