@@ -64,3 +64,20 @@ def test_many_groups_ranked_in_the_cluster(spark):
         expected = [np.quantile(x, p) for p in probs]
         assert row["n"] == len(x)
         assert [row[f"q{i}"] for i in range(len(probs))] == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("max_groups", [10_000, 3])
+def test_kth_smallest(spark, max_groups):
+    from wagespark.operators.quantiles import kth_smallest
+    rng = np.random.default_rng(12)
+    groups = rng.integers(0, 10, 2000)
+    groups[:900] = 77  # a hot group
+    vals = rng.normal(size=2000)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)],
+                               "g int, v double")
+    got = {r["g"]: r for r in kth_smallest(df, "v", 50, by=["g"], max_rows=300,
+                                           max_groups=max_groups).collect()}
+    for g in set(groups.tolist()):
+        x = np.sort(vals[groups == g])
+        assert got[g]["n"] == len(x)
+        assert got[g]["value"] == x[min(50, len(x)) - 1]

@@ -272,19 +272,34 @@ def _selected_quantiles(values: DataFrame, keys: list[str], stats: list, probs:
 
 
 def kth_smallest(df: DataFrame, column: str, k: int,
-                 by: list[str] | tuple[str, ...] = (), max_rows: int = 500_000) -> DataFrame:
+                 by: list[str] | tuple[str, ...] = (), max_rows: int = 500_000,
+                 max_groups: int = 10_000) -> DataFrame:
     """Per group, the ``min(k, n)``-th smallest value of ``column`` (and ``n``).
 
-    Groups start from their whole range; groups larger than ``max_rows``
-    are narrowed by equal-width buckets before the final ranking.
+    Up to ``max_groups`` groups are selected from their whole range, large
+    ones narrowed by equal-width buckets first. With more groups, groups of
+    at most ``max_rows`` values are ranked by a window per group, and only
+    the large ones are selected.
     """
     base, keys = _with_group(df, list(by))
     spark = df.sparkSession
     values = base.select(*keys, F.col(column).cast("double").alias("v")).where(
         F.col("v").isNotNull())
     key_fields = [values.schema[c] for c in keys]
-    stats = _collect_small(values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax")))
+    stats_df = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+    stats = stats_df.limit(max_groups + 1).collect()
+    small_result = None
+    if len(stats) > max_groups:
+        stats = _collect_small(stats_df.where(F.col("n") > max_rows))
+        big_keys = spark.createDataFrame([tuple(r[c] for c in keys) for r in stats],
+                                         T.StructType(key_fields))
+        small = values.join(F.broadcast(big_keys), keys, "left_anti")
+        group = Window.partitionBy(*keys)
+        ranked = (small.withColumn("n", F.count(F.lit(1)).over(group))
+                  .withColumn("r", F.row_number().over(group.orderBy("v"))))
+        small_result = ranked.where(F.col("r") == F.least(F.lit(k), F.col("n"))).select(
+            *keys, F.col("n").cast("long").alias("n"), F.col("v").alias("value"))
     schema = T.StructType(key_fields + [
         T.StructField("tid", T.IntegerType()), T.StructField("rank", T.LongType()),
         T.StructField("n", T.LongType()), T.StructField("lo", T.DoubleType()),
@@ -304,6 +319,8 @@ def kth_smallest(df: DataFrame, column: str, k: int,
     else:
         out = []
     result = spark.createDataFrame(out, out_schema)
+    if small_result is not None:
+        result = materialize(small_result.unionByName(result))
     return result.drop(GROUP) if not by else result
 
 
