@@ -400,3 +400,125 @@ STREAMED = {
     "stream_current_employment": CURRENT_EMPLOYMENT_RECORDS,
     "stream_monthly_arrivals": STREAM_MONTHLY_ARRIVALS,
 }
+
+
+# --- the base earnings equation in SQL ---------------------------------------
+# Least squares by the sweep operator: sweeping pivots 0..3 of the 5x5
+# cross-product matrix of (1, education, experience, experience_sq, log_wage)
+# leaves -(X'X)^-1 in the top-left block, the coefficients in the last column
+# and the residual sum of squares in the corner. One CTE per pivot.
+_K = 4
+_M = _K + 1
+
+
+def _sweep_ctes(source: str) -> str:
+    steps = []
+    prev = source
+    for p in range(_K):
+        cols = []
+        for i in range(_M):
+            for j in range(_M):
+                if i == p and j == p:
+                    e = f"-1.0 / a{p}{p}"
+                elif i == p:
+                    e = f"a{p}{j} / a{p}{p}"
+                elif j == p:
+                    e = f"a{i}{p} / a{p}{p}"
+                else:
+                    e = f"a{i}{j} - a{i}{p} * a{p}{j} / a{p}{p}"
+                cols.append(f"{e} AS a{i}{j}")
+        steps.append(f"sweep{p} AS (SELECT n, ybar, {', '.join(cols)} FROM {prev})")
+        prev = f"sweep{p}"
+    return ",\n".join(steps)
+
+
+_MOMENTS = ", ".join(f"sum(x{i} * x{j}) AS a{i}{j}" for i in range(_M) for j in range(_M))
+_G = ", ".join(f"-a{i}{j} AS g{i}{j}" for i in range(_K) for j in range(_K))
+_BETA = ", ".join(f"a{i}{_K} AS b{i}" for i in range(_K))
+_FITTED = " + ".join(f"b{i} * x{i}" for i in range(_K))
+_LEVERAGE = " + ".join(f"g{i}{j} * x{i} * x{j}" for i in range(_K) for j in range(_K))
+_MEAT = ", ".join(f"sum(e * e / ((1 - h) * (1 - h)) * x{i} * x{j}) AS m{i}{j}"
+                  for i in range(_K) for j in range(_K))
+_COV = ", ".join(
+    "(" + " + ".join(f"g{i}{k} * m{k}{l} * g{l}{j}" for k in range(_K) for l in range(_K))
+    + f") AS v{i}{j}" for i in range(_K) for j in range(_K))
+
+BASE_MODEL_CTES = f"""{ANALYSIS_CTES},
+xy AS (SELECT 1.0 AS x0, education AS x1, experience AS x2, experience_sq AS x3,
+              log_wage AS x4, directorio, person_seq, hogar, orden, survey_month
+       FROM analysis),
+moments AS (SELECT count(*) AS n, avg(x4) AS ybar, {_MOMENTS} FROM xy),
+{_sweep_ctes("moments")},
+model AS (SELECT n, ybar, {_G}, {_BETA} FROM sweep{_K - 1}),
+scored AS (SELECT xy.*, x4 - ({_FITTED}) AS e, {_LEVERAGE} AS h FROM xy, model),
+meat AS (SELECT {_MEAT}, sum(e * e) AS sse, sum((x4 - ybar) * (x4 - ybar)) AS sst
+         FROM scored, model),
+fit AS (SELECT model.*, meat.*, {_COV} FROM model, meat)"""
+
+_TERMS = ["intercept", "education", "experience", "experience_sq"]
+
+HC3_COVARIANCE = f"WITH {BASE_MODEL_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{_TERMS[i]}' AS row_term, '{_TERMS[j]}' AS col_term, v{i}{j} AS covariance "
+    "FROM fit" for i in range(_K) for j in range(_K))
+
+CONFIDENCE_INTERVALS = f"WITH {BASE_MODEL_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{_TERMS[i]}' AS term, b{i} AS coefficient, "
+    f"b{i} - 1.959963984540054 * sqrt(v{i}{i}) AS lower, "
+    f"b{i} + 1.959963984540054 * sqrt(v{i}{i}) AS upper, b{i} > 0 AS positive FROM fit"
+    for i in range(1, _K))
+
+FIT_STATISTICS = f"""WITH {BASE_MODEL_CTES}
+SELECT n, 4 AS rank, sse, sst, 1 - sse / sst AS r_squared,
+       1 - (sse / sst) * (n - 1) / (n - 4) AS adj_r_squared FROM fit"""
+
+SCHOOLING_RETURN = f"""WITH {BASE_MODEL_CTES}
+SELECT n, b1, 100 * b1 AS approx_pct, 100 * (exp(b1) - 1) AS exact_pct FROM fit"""
+
+PEAK_EXPERIENCE = f"""WITH {BASE_MODEL_CTES}
+SELECT b2, b3, CASE WHEN b3 < 0 THEN -b2 / (2 * b3) END AS peak_years FROM fit"""
+
+MARGINAL_RETURNS = f"""WITH {BASE_MODEL_CTES}
+SELECT x AS experience, 100 * (b2 + 2 * b3 * x) AS marginal_pct
+FROM fit, (VALUES (5.0e0), (20.0e0)) AS t(x)"""
+
+MARGINAL_RETURN_CURVE = f"""WITH {BASE_MODEL_CTES}
+SELECT range::INTEGER AS point, 50 * range / 199 AS experience,
+       100 * (b2 + 2 * b3 * (50 * range / 199)) AS marginal_pct
+FROM fit, range(0, 200)"""
+
+PREDICTED_WAGE_CURVE = f"""WITH {BASE_MODEL_CTES},
+m AS (SELECT quantile_cont(education, 0.5) AS med FROM analysis),
+pts AS (SELECT 'grid' AS kind, range::INTEGER AS point, 50 * range / 199 AS experience
+        FROM range(0, 200)
+        UNION ALL
+        SELECT 'peak', NULL, -b2 / (2 * b3) FROM fit WHERE b3 < 0)
+SELECT kind, point, experience,
+       b0 + b1 * med + b2 * experience + b3 * experience * experience AS predicted_log_wage,
+       exp(b0 + b1 * med + b2 * experience + b3 * experience * experience) AS predicted_wage
+FROM pts, fit, m"""
+
+FLAGSHIP_SCHOOLING_AND_PEAK = f"""WITH {BASE_MODEL_CTES}
+SELECT n, b1, 100 * (exp(b1) - 1) AS exact_pct, sqrt(v11) AS b1_std_error,
+       CASE WHEN b3 < 0 THEN -b2 / (2 * b3) END AS peak_years,
+       1 - (sse / sst) * (n - 1) / (n - 4) AS adj_r_squared FROM fit"""
+
+SCORE_ROWS = f"""WITH {BASE_MODEL_CTES}
+SELECT directorio, person_seq, hogar, orden, survey_month, x4 AS observed,
+       x4 - e AS fitted, e AS residual, h AS leverage FROM scored"""
+
+PREDICTION_BOUNDS = f"""WITH {BASE_MODEL_CTES}
+SELECT min(least(x4 - e, x4)) AS lower, max(greatest(x4 - e, x4)) AS upper FROM scored"""
+
+BY_QUERY.update({
+    "hc3_covariance": HC3_COVARIANCE,
+    "confidence_intervals": CONFIDENCE_INTERVALS,
+    "fit_statistics": FIT_STATISTICS,
+    "schooling_return": SCHOOLING_RETURN,
+    "peak_experience": PEAK_EXPERIENCE,
+    "marginal_returns": MARGINAL_RETURNS,
+    "marginal_return_curve": MARGINAL_RETURN_CURVE,
+    "predicted_wage_curve": PREDICTED_WAGE_CURVE,
+    "flagship_schooling_and_peak": FLAGSHIP_SCHOOLING_AND_PEAK,
+    "score_rows": SCORE_ROWS,
+    "prediction_bounds": PREDICTION_BOUNDS,
+})
