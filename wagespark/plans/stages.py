@@ -19,7 +19,6 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import merge, prepare, records
 from ..session import input_tag, table_path
