@@ -50,6 +50,15 @@ def test_arrivals_stream(spark, sf_small):
     root = _replay(spark, raw, lambda s, r, c: arrivals.start(s, "person", r, c),
                    resend=False)
     got = arrivals.read_arrivals(spark, [root])
-    want = arrivals.arrival_counts(raw, "person").select(got.columns)
+    seq = F.coalesce("secuencia_p", "secuencia_encuesta")
+    person = F.when(F.col("directorio").isNotNull() & seq.isNotNull(),
+                    F.struct("directorio", seq, "hogar", "orden"))
+    want = raw.groupBy("survey_month", "dpto").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*raw.columns)).alias("distinct_rows"),
+        F.count_distinct(person).alias("persons"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    ).select(F.lit("person").alias("module"), "survey_month", "dpto", "rows",
+             "distinct_rows", "persons", "last_loaded_at")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.agg(F.sum("rows")).first()[0] == raw.count()

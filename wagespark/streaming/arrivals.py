@@ -1,11 +1,19 @@
 """Running arrival counts per module, survey month and department.
 
-Each micro-batch of a module's stream is landed in a table partitioned by
-survey month and batch id (a replayed batch id overwrites its own folders),
-then the survey months it touched are recounted from their landed rows and
-overwritten in the ``arrivals`` table by dynamic partition overwrite. Late rows count in their own survey month, whenever
-they arrive; nothing is dropped for lateness. Counting from the landed rows
-keeps the distinct counts exact, and a batch seen twice changes nothing.
+One streaming query per module keeps, in Spark's state store:
+
+* every row, for the row count and the latest ``loaded_at``;
+* each distinct row once (``dropDuplicates`` on a SHA-256 digest of the
+  whole row, so the state holds 32 bytes per distinct row, not the row);
+* each person key once per survey month and department.
+
+The three branches are unioned into one streaming aggregation. Its result
+has one row per survey month and department, a small table that is
+rewritten whole after every micro-batch (complete output mode), so a batch
+replayed after a restart writes the same table again. Progress and state
+live in the checkpoint folder. Late rows count in their own survey month
+whenever they arrive: there is no watermark, because lateness is unbounded
+and nothing may be dropped for it.
 """
 
 from __future__ import annotations
@@ -18,58 +26,65 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.records import person_seq
-from .current_records import land_partitions, read_partitions, write_partitions
 
+GROUP = ["survey_month", "dpto"]
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("module", T.StringType()),
+    T.StructField("survey_month", T.StringType()),
     T.StructField("dpto", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("distinct_rows", T.LongType()),
     T.StructField("persons", T.LongType()),
     T.StructField("last_loaded_at", T.TimestampType()),
-    T.StructField("survey_month", T.StringType()),
 ])
 
 
+def row_digest(columns: list[str]):
+    """SHA-256 of the whole row; equal rows, and only they, share it."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def arrival_counts(rows: DataFrame, module: str) -> DataFrame:
-    """Per survey month and department: rows, distinct rows, persons, last load."""
-    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Per survey month and department: rows, distinct rows, persons, last load.
+
+    Works on a static or a streaming DataFrame of one module's rows.
+    """
+    columns = rows.columns
     seq = person_seq(rows)
-    keyed = F.col("directorio").isNotNull() & seq.isNotNull()
-    person = F.when(keyed, F.struct(F.col("directorio"), seq, F.col("hogar"), F.col("orden")))
-    return per_row.groupBy("survey_month", "dpto").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct(person).alias("persons"), F.max("loaded_at").alias("last_loaded_at"),
-    ).select(F.lit(module).alias("module"), "dpto", "rows", "distinct_rows", "persons",
-             "last_loaded_at", "survey_month")
+    every = rows.select(*GROUP, F.lit("row").alias("kind"), "loaded_at")
+    distinct = (rows.select(*GROUP, row_digest(columns).alias("digest"))
+                .dropDuplicates([*GROUP, "digest"])
+                .select(*GROUP, F.lit("distinct").alias("kind"),
+                        F.lit(None).cast("timestamp").alias("loaded_at")))
+    persons = (rows.where(F.col("directorio").isNotNull() & seq.isNotNull())
+               .select(*GROUP, "directorio", seq.alias("person_seq"), "hogar", "orden")
+               .dropDuplicates()
+               .select(*GROUP, F.lit("person").alias("kind"),
+                       F.lit(None).cast("timestamp").alias("loaded_at")))
+    tagged = every.unionByName(distinct).unionByName(persons)
+    return tagged.groupBy(*GROUP).agg(
+        F.count_if(F.col("kind") == "row").alias("rows"),
+        F.count_if(F.col("kind") == "distinct").alias("distinct_rows"),
+        F.count_if(F.col("kind") == "person").alias("persons"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    ).select(F.lit(module).alias("module"), *GROUP, "rows", "distinct_rows", "persons",
+             "last_loaded_at")
 
 
 @dataclass
 class ArrivalsSink:
-    module: str
     root: str
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tagged = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        landing = f"{self.root}/landing"
-        land_partitions(tagged, landing, ["survey_month", "batch"])
-        months = [r["survey_month"] for r in batch.select("survey_month").distinct().collect()]
-        if not months:
-            return
-        landed = read_partitions(spark, landing, tagged.schema,
-                                 [(("survey_month", m),) for m in months]
-                                 ).select(*batch.columns)
-        write_partitions(arrival_counts(landed, self.module), f"{self.root}/arrivals",
-                         ["survey_month"])
+    def apply_batch(self, counts: DataFrame, batch_id: int) -> None:
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/arrivals")
 
 
 def start(source: DataFrame, module: str, root: str, checkpoint: str,
           trigger: dict | None = None) -> StreamingQuery:
     """Start counting arrivals of ``module``'s stream into ``root``."""
-    sink = ArrivalsSink(module, root)
-    writer = (source.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(sink.apply_batch))
+    writer = (arrival_counts(source, module).writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(ArrivalsSink(root).apply_batch))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
