@@ -68,7 +68,8 @@ def load_survey_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
              for m in ("person", "employment")]
     counts = parts[0].unionByName(parts[1])
     tag = _signature(data_dir, [tables.PERSON, tables.EMPLOYMENT])
-    path = table_path(spark, "wagespark", tag, "load_counts")
+    path = table_path(spark, "wagespark", tag, spark.sparkContext.applicationId,
+                      "load_counts")
     counts.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -4,11 +4,12 @@ raw modules -> current records (+ quarantine) -> merged records -> valid rows
 -> analysis table -> model tables.
 
 Each stage is written as Parquet under the shared folder
-(``spark.checkpoint.dir``), in a folder named after the input data, and is
-read back by the next stage. Writing cuts the lineage, so a lost executor
-only recomputes the stage it was working on, and later reports read a
-narrow, already-cleaned table instead of repeating the joins. Writes
-overwrite, so a rerun on the same input leaves the same tables.
+(``spark.checkpoint.dir``), in a folder named after the input data and the
+Spark application, and is read back by the next stage. Writing cuts the
+lineage, so a lost executor only recomputes the stage it was working on,
+and later reports read a narrow, already-cleaned table instead of
+repeating the joins. A rerun on the same input writes the same tables;
+tables of other runs are left alone.
 
 Within one Spark application a stage built for the same inputs is reused.
 """
@@ -50,7 +51,7 @@ def stage(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
     with _LOCK:
         path = _BUILT.get(key)
     if path is None:
-        path = table_path(spark, "wagespark", tag, name)
+        path = table_path(spark, "wagespark", tag, spark.sparkContext.applicationId, name)
         build().write.mode("overwrite").parquet(path)
         with _LOCK:
             _BUILT[key] = path
