@@ -74,9 +74,12 @@ class CurrentRecordsSink:
         spark = batch.sparkSession
         columns = batch.columns
         tagged = (batch.withColumn("key_bucket", key_bucket(self.buckets))
-                  .withColumn("batch", F.lit(batch_id).cast("long")))
-        land_partitions(tagged, self.landing, PARTITIONS + ["batch"])
-        touched = tagged.select(*PARTITIONS).distinct().collect()
+                  .withColumn("batch", F.lit(batch_id).cast("long"))).persist()
+        try:
+            land_partitions(tagged, self.landing, PARTITIONS + ["batch"])
+            touched = tagged.select(*PARTITIONS).distinct().collect()
+        finally:
+            tagged.unpersist()
         if not touched:
             return
         landed = read_partitions(spark, self.landing, landing_schema(tagged),
