@@ -198,10 +198,12 @@ def misfiled_late_rows(deliveries: DataFrame, modules: dict[str, DataFrame]) ->
                                  F.col("survey_month").alias("batch_month"))
     joined = rows.join(manifest, "delivery_id", "inner").where(
         F.col("batch_month") != F.col("survey_month"))
-    month_end = F.add_months(F.to_timestamp(F.concat(F.col("survey_month"), F.lit("-01"))), 1)
-    days_late = F.floor(
-        (F.unix_micros("loaded_at") - F.unix_micros(F.to_timestamp(month_end)))
-        / F.lit(86_400_000_000)).cast("int")
+    # First instant (UTC) of the month after the row's own survey month, in
+    # microseconds; date arithmetic keeps it independent of the session zone.
+    next_month = F.add_months(F.to_date(F.concat(F.col("survey_month"), F.lit("-01"))), 1)
+    month_end = F.unix_date(next_month).cast("long") * F.lit(86_400_000_000)
+    days_late = F.floor((F.unix_micros("loaded_at") - month_end)
+                        / F.lit(86_400_000_000)).cast("int")
     return joined.groupBy("module", "batch_month", "survey_month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("directorio").alias("persons"),
