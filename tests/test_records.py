@@ -57,3 +57,23 @@ def test_rerun_is_stable(spark):
     a = records.resolve_module(raw, "person").current
     b = records.resolve_module(raw.repartition(3), "person").current
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_days_late_ignore_session_time_zone(spark):
+    # Made-up rows: one row of 2024-01 loaded 3 days into 2024-03 by a
+    # batch of 2024-03.
+    rows = spark.createDataFrame(
+        [(1, 1, None, 1, 1, "2024-01", 30, 20, dt.datetime(2024, 3, 3, 1, 0, 0))], SCHEMA)
+    deliveries = spark.createDataFrame([(20, "person", "2024-03")],
+                                       "delivery_id long, module string, survey_month string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/Bogota", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            raw = spark.createDataFrame(rows.collect(), rows.schema)
+            out = records.misfiled_late_rows(deliveries, {"person": raw}).first()
+            results.append(out["max_days_late"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results == [31, 31, 31]
