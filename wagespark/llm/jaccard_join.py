@@ -204,8 +204,9 @@ def group_alike(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
 
 def _index(rows: DataFrame, nodes: DataFrame, rule: Likeness) -> DataFrame:
     """Index entries (key, node, n, own) of all sets that may link."""
-    tokens = rows.select("text").mapInArrow(
-        lambda batches: _tokens(batches, rule), "token long, node long").repartition("token")
+    # Both uses below read one shuffle: with this filter in place the join adds none of its own.
+    tokens = (rows.select("text").mapInArrow(lambda batches: _tokens(batches, rule), "token long, node long")
+              .where("token is not null and node is not null").repartition("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("copies"), F.min("node").alias("low"),
                                          F.max("node").alias("high")).where("low <> high")
     lists = (tokens.join(shared.select("token", "copies"), "token").groupBy("node")

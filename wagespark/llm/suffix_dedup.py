@@ -160,7 +160,9 @@ def _id(column: str = "doc_id") -> Column:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Bytes and spans that each document loses, and a digest of what it keeps."""
     rows = docs.select(_id(), F.xxhash64("text").alias("version"), "text")
-    found = rows.select("doc_id", "text").mapInArrow(_anchor_rows, "anchor long, doc_id long")
+    # Both uses below read one shuffle: with this filter in place the join adds none of its own.
+    found = (rows.select("doc_id", "text").mapInArrow(_anchor_rows, "anchor long, doc_id long")
+             .where("anchor is not null and doc_id is not null").repartition("anchor"))
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     wanted = (found.join(shared.where("low <> high").select("anchor"), "anchor")
               .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from wagespark.session import shared_dir
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the folder ``spark.checkpoint.dir`` names."""
+    """Compute ``df`` once and keep it in the folder ``spark.checkpoint.dir`` names.
+
+    What led to the result is no longer needed then. Spark deletes those
+    shuffle files once the driver's garbage collector has seen that, which may
+    take half an hour; asking for it keeps the steps of a job from adding up
+    on the executors' disks.
+    """
     context = df.sparkSession.sparkContext
     root = shared_dir(df.sparkSession)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    del df
+    gc.collect()
+    context._jvm.System.gc()
+    return kept
