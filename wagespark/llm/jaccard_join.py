@@ -14,15 +14,15 @@ that two linking sets have several in common, and pairs of them are indexed;
 the pairs are formed within hashed groups, few enough that two must meet.
 
 The members of an index entry are first compared with its most typical member.
-Only those that this leaves apart are compared with all others, so a large
-group of near copies needs about one comparison each, and no link is lost.
+Groups that this leaves in parts are then compared among themselves, block by
+block, so no link is lost.
 
 Null and wordless texts have empty sets and link with nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +37,9 @@ from wagespark.llm.words import mix, pieces, shingles, split_words
 
 # A shingle in more sets than this is looked up in pairs only.
 FREQUENT = 10
+# Sets in a block of a large group, and shingles compared at once.
+BLOCK_SETS = 500
+TOKEN_COLUMNS = 4096
 
 
 class Likeness(NamedTuple):
@@ -192,7 +195,7 @@ def group_alike(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
             .select(F.col("top.node").alias("a"), F.col("node").alias("b")).distinct())
     links = _verified(near, texts, rule)
     labels = components(links)
-    links = links.union(_verified(_left_apart(entries, typical, labels, rule), texts, rule))
+    links = links.union(_left_apart(entries, typical, labels, texts, rule))
     labels = components(links)
     named = (nodes.select("node", "first_id").join(labels, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
@@ -225,16 +228,67 @@ def _candidate_texts(rows: DataFrame, entries: DataFrame, nodes: DataFrame) -> D
     return settle(rows.join(chosen, "doc_id").select("node", "text").dropDuplicates(["node"]))
 
 
-def _left_apart(entries: DataFrame, typical: DataFrame, labels: DataFrame,
+def _left_apart(entries: DataFrame, typical: DataFrame, labels: DataFrame, texts: DataFrame,
                 rule: Likeness) -> DataFrame:
-    """Untested pairs of an entry's members that are still in different components."""
-    placed = (entries.join(typical.select("key", F.col("top.node").alias("top")), "key")
-              .join(labels, "node", "left")
-              .select("key", "node", "n", "top", F.coalesce("component", "node").alias("component")))
-    main = labels.select(F.col("node").alias("top"), F.col("component").alias("main"))
-    placed = placed.join(main, "top", "left").withColumn("main", F.coalesce("main", "top"))
-    apart = placed.where("component <> main and node <> top").select(
-        "key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    pairs = placed.where("node <> top").join(apart, "key").where(
-        (F.col("component") != F.col("component_a")) & rule.sized(F.col("n"), F.col("n_a")))
-    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    """Links between the sets that were compared with the same typical one and are
+    still in different components.
+
+    Large groups are cut into blocks, and every two blocks are compared inside
+    a task, so that no pair is ever a row.
+    """
+    members = (entries.join(typical.select("key", F.col("top.node").alias("top")), "key")
+               .where("node <> top").select("top", "node").distinct()
+               .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    groups = (members.groupBy("top").agg(F.count("*").alias("members"), F.min("component").alias("low"),
+                                         F.max("component").alias("high"))
+              .where("low <> high").select("top", F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    spread = settle(members.join(groups, "top").withColumn("own", own)
+                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                    .select("node", "component", F.xxhash64("top", F.least("own", "other"),
+                                                            F.greatest("own", "other")).alias("meeting")))
+    tasks = max(1, spread.count() // (4 * BLOCK_SETS))
+    return settle(spread.join(texts, "node").groupBy(F.pmod("meeting", F.lit(tasks))).applyInPandas(
+        _comparer(rule), "a long, b long"))
+
+
+def _comparer(rule: Likeness) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["meeting", "node"], ignore_index=True)
+        hashes, first = _sets(pa.array(frame["text"], pa.large_string()), rule)
+        nodes, parts = frame["node"].to_numpy(), frame["component"].to_numpy()
+        meeting = frame["meeting"].to_numpy()
+        edges = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1], [True]]))
+        found = []
+        for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            if len(np.unique(parts[start:stop])) < 2:
+                continue
+            left, right = _linked(hashes[first[start]:first[stop]], np.diff(first[start:stop + 1]), rule)
+            apart = parts[start + left] < parts[start + right]
+            left, right = start + left[apart], start + right[apart]
+            # One link joins two components.
+            _, once = np.unique(np.stack([parts[left], parts[right]]), axis=1, return_index=True)
+            found.append(np.stack([nodes[left[once]], nodes[right[once]]], axis=1))
+        links = np.concatenate([np.zeros((0, 2), np.int64), *found])
+        return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
+
+    return compare
+
+
+def _linked(hashes: np.ndarray, sizes: np.ndarray, rule: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """All linking pairs of a few sets that lie one after another."""
+    _, token, copies = np.unique(hashes, return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    shared = copies[token] > 1
+    owner, token = owner[shared], (np.cumsum(copies > 1) - 1)[token[shared]]
+    order = np.argsort(token, kind="stable")
+    owner, token = owner[order], token[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)  # exact up to 16 million shingles
+    total = int(token[-1]) + 1 if len(token) else 0
+    for begin in range(0, total, TOKEN_COLUMNS):
+        a, b = np.searchsorted(token, [begin, begin + TOKEN_COLUMNS])
+        has = np.zeros((len(sizes), min(TOKEN_COLUMNS, total - begin)), np.float32)
+        has[owner[a:b], token[a:b] - begin] = 1
+        common += has @ has.T
+    either = sizes[:, None] + sizes[None, :] - common.astype(np.float64)
+    return np.nonzero(100 * common >= rule.percent * either)
