@@ -46,7 +46,7 @@ def seeded_sample(df: DataFrame, key: list[str], n: int, seed: int = 0,
     for b in by:
         c = hashed[b].eqNullSafe(cut[b])
         cond = c if cond is None else cond & c
-    return (hashed.join(F.broadcast(cut), cond).where(F.col("__h") <= F.col("__cut"))
+    return (hashed.join(cut, cond).where(F.col("__h") <= F.col("__cut"))
             .drop(*[cut[b] for b in by]).drop("__h", "__cut"))
 
 
@@ -149,16 +149,17 @@ def shapiro_wilk(sample: DataFrame, column: str = "residual",
         F.max(F.when(F.col("i") == F.col("n") - 1, F.col("m"))).alias("mn1"),
         F.avg("x").alias("xbar"))
     u = F.lit(1.0) / F.sqrt(F.col("n").cast("double"))
-    a_n = F.col("mn") / F.sqrt("S") + _poly_col(u, SW_LAST, 1)
-    a_n1 = F.col("mn1") / F.sqrt("S") + _poly_col(u, SW_SECOND_LAST, 1)
+    a_n = F.try_divide(F.col("mn"), F.sqrt("S")) + _poly_col(u, SW_LAST, 1)
+    a_n1 = F.try_divide(F.col("mn1"), F.sqrt("S")) + _poly_col(u, SW_SECOND_LAST, 1)
     stats = stats.withColumns({"a_n": a_n, "a_n1": a_n1}).withColumn(
-        "phi", (F.col("S") - 2 * F.col("mn") * F.col("mn") - 2 * F.col("mn1") * F.col("mn1"))
-        / (F.lit(1.0) - 2 * F.col("a_n") * F.col("a_n") - 2 * F.col("a_n1") * F.col("a_n1")))
-    joined = with_m.drop("n").join(F.broadcast(stats), keys)
+        "phi", F.try_divide(
+            F.col("S") - 2 * F.col("mn") * F.col("mn") - 2 * F.col("mn1") * F.col("mn1"),
+            F.lit(1.0) - 2 * F.col("a_n") * F.col("a_n") - 2 * F.col("a_n1") * F.col("a_n1")))
+    joined = with_m.drop("n").join(stats, keys)
     a = (F.when(F.col("i") == F.col("n"), F.col("a_n"))
          .when(F.col("i") == F.col("n") - 1, F.col("a_n1"))
          .when(F.col("i") == 1, -F.col("a_n")).when(F.col("i") == 2, -F.col("a_n1"))
-         .otherwise(F.col("m") / F.sqrt("phi")))
+         .otherwise(F.try_divide(F.col("m"), F.sqrt("phi"))))
     dev = F.col("x") - F.col("xbar")
     agg = joined.groupBy(*keys).agg(F.max("n").alias("n"), F.sum(a * F.col("x")).alias("num"),
                                     F.sum(dev * dev).alias("den"))

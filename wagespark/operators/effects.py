@@ -33,7 +33,7 @@ def stars(p: Column) -> Column:
 
 def coefficient_table(models: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """One row per group and term: coefficient, robust error, z, p-value, stars."""
-    z = F.col("coefficient") / F.col("std_error")
+    z = F.try_divide(F.col("coefficient"), F.col("std_error"))
     return (models.select(*by, "n", F.posexplode("terms").alias("pos", "term"),
                           "beta", "std_error")
             .select(*by, "n", "term", (F.col("pos") + 1).cast("int").alias("term_order"),

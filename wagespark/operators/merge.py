@@ -127,6 +127,8 @@ def join_key_coverage(left: DataFrame, right: DataFrame, by: str = "survey_month
 # Columns the wage analysis takes from each current-record table.
 EMPLOYMENT_FIELDS = ["dpto", "p6500", "p6800", "informal"]
 PERSON_FIELDS = ["p6040", "p3271", "p3042"]
+# Columns a release may lack; they count as unknown for everyone.
+OPTIONAL_FIELDS = ["informal"]
 
 
 def merge_current(employment: DataFrame, person: DataFrame, key: list[str],
@@ -137,7 +139,8 @@ def merge_current(employment: DataFrame, person: DataFrame, key: list[str],
     Both inputs have one row per key, so the left join keeps one row per
     employment record; ``matched`` tells whether a person record exists.
     """
-    emp = employment.select(*key, *employment_fields)
+    absent = {c: F.lit(None).cast("int") for c in OPTIONAL_FIELDS if c not in employment.columns}
+    emp = employment.withColumns(absent).select(*key, *employment_fields)
     per = person.select(*key, *person_fields, F.lit(True).alias("matched"))
     return (emp.join(per, key, "left")
             .select(*key, *employment_fields, *person_fields,

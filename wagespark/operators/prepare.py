@@ -138,7 +138,7 @@ def trim_wages(valid: DataFrame, cutoffs: DataFrame,
             return valid.limit(0)
         return valid.where(F.col("hourly_wage").between(F.lit(row["p1"]), F.lit(row["p99"])))
     cut = cutoffs.select(*by, "p1", "p99")
-    return (valid.join(F.broadcast(cut), list(by))
+    return (valid.join(cut, list(by))
             .where(F.col("hourly_wage").between(F.col("p1"), F.col("p99")))
             .drop("p1", "p99"))
 

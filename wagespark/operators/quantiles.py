@@ -182,6 +182,9 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
         F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
         F.percentile_approx("v", approx_probs, accuracy).alias("approx"))
     stats = stats_df.limit(max_groups + 1).collect()
+    if not stats and not by:
+        columns = "".join(f", `{name}` double" for name in names)
+        return df.sparkSession.createDataFrame([(0, *[None] * len(names))], f"n long{columns}")
     if len(stats) > max_groups:
         big = _collect_small(stats_df.where(F.col("n") > max_rows))
         small_values = values
@@ -289,6 +292,9 @@ def kth_smallest(df: DataFrame, column: str, k: int,
     stats_df = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
     stats = stats_df.limit(max_groups + 1).collect()
+    if not stats and not by:
+        columns = "".join(f", `{name}` double" for name in names)
+        return df.sparkSession.createDataFrame([(0, *[None] * len(names))], f"n long{columns}")
     small_result = None
     if len(stats) > max_groups:
         stats = _collect_small(stats_df.where(F.col("n") > max_rows))

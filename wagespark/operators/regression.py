@@ -252,7 +252,8 @@ def hc3(df: DataFrame, models: DataFrame, label: str, terms: list[str],
     scored = score(df, models, label, terms, by)
     xs = [F.lit(1.0)] + [F.col(f"__x{i}") for i in range(1, k)]
     e2 = F.col("residual") * F.col("residual")
-    weight = e2 / ((F.lit(1.0) - F.col("leverage")) * (F.lit(1.0) - F.col("leverage")))
+    # A row that alone decides a coefficient has leverage 1; its group gets no errors below.
+    weight = F.try_divide(e2, (F.lit(1.0) - F.col("leverage")) * (F.lit(1.0) - F.col("leverage")))
     dev = F.col("observed") - F.col("ybar")
     aggs = [F.sum(weight * xs[i] * xs[j]).alias(f"m_{i}_{j}") for i, j in _pairs(k)]
     aggs += [F.sum(e2 * xs[i]).alias(f"ux_{i}") for i in range(k)]

@@ -91,7 +91,7 @@ def box_summary(df: DataFrame, column: str, by: list[str]) -> DataFrame:
     """
     fences = box_fences(df, column, by)
     v = F.col(column)
-    joined = df.select(*by, column).join(F.broadcast(fences), by)
+    joined = df.select(*by, column).join(fences, by)
     agg = joined.groupBy(*by).agg(
         F.min(F.when(v >= F.col("lo_fence"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("hi_fence"), v)).alias("upper_whisker"),
@@ -104,7 +104,7 @@ def box_outliers(df: DataFrame, column: str, by: list[str], keep: list[str]) ->
     """Rows beyond their group's fences, with ``side`` low or high."""
     fences = box_fences(df, column, by).select(*by, "lo_fence", "hi_fence")
     v = F.col(column)
-    return (df.join(F.broadcast(fences), by)
+    return (df.join(fences, by)
             .where((v < F.col("lo_fence")) | (v > F.col("hi_fence")))
             .select(*keep, F.when(v < F.col("lo_fence"), F.lit("low"))
                     .otherwise(F.lit("high")).alias("side")))

@@ -2,9 +2,8 @@
 
 Model tables, quantile targets and cut-offs have one row per group. They
 are read several times (to count them, to join them, to report them), so
-they are computed once: collected when the row count is under a limit,
-otherwise written as a table under the shared folder and read back, which
-also cuts the lineage.
+they are computed once, written as a table under the shared folder and read
+back, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -19,15 +18,11 @@ from ..session import table_path
 SMALL_ROWS = 100_000
 
 
-def materialize(df: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
-    """Compute ``df`` once; small results are kept as local rows."""
-    rows = df.limit(limit + 1).collect()
-    spark = df.sparkSession
-    if len(rows) <= limit:
-        return spark.createDataFrame(rows, df.schema)
-    path = table_path(spark, "intermediate", uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into a table of its own."""
+    path = table_path(df.sparkSession, "intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:

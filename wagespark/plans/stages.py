@@ -16,8 +16,8 @@ Within one Spark application a stage built for the same inputs is reused.
 
 from __future__ import annotations
 
-import os
 import threading
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,34 +26,35 @@ from ..session import input_tag, table_path
 from ..sources import tables
 
 _BUILT: dict[tuple[str, str, str], str] = {}
-_LOCK = threading.Lock()
+_LOCKS: dict[tuple[str, str, str], threading.Lock] = defaultdict(threading.Lock)
 
 KEY = records.KEY
 
 
-def _signature(data_dir: str, names: list[str]) -> str:
+def _signature(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Tag of the input files: path, length and time of change, in any file system."""
     parts = []
     for name in names:
-        path = tables.table_location(data_dir, name)
-        try:
-            st = os.stat(path)
-            parts.append(f"{path}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(path)
+        path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_location(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+        parts += sorted(found)
     return input_tag(*parts)
 
 
 def stage(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
           build) -> DataFrame:
     """Write ``build()`` once per application and input set; read it back."""
-    tag = _signature(data_dir, inputs)
+    tag = _signature(spark, data_dir, inputs)
     key = (spark.sparkContext.applicationId, tag, name)
-    with _LOCK:
+    with _LOCKS[key]:
         path = _BUILT.get(key)
-    if path is None:
-        path = table_path(spark, "wagespark", tag, spark.sparkContext.applicationId, name)
-        build().write.mode("overwrite").parquet(path)
-        with _LOCK:
+        if path is None:
+            path = table_path(spark, "wagespark", tag, spark.sparkContext.applicationId, name)
+            build().write.mode("overwrite").parquet(path)
             _BUILT[key] = path
     return spark.read.parquet(path)
 

@@ -39,9 +39,13 @@ ARRIVAL_SCHEMA = T.StructType([
 ])
 
 
-def row_digest(columns: list[str]):
-    """SHA-256 of the whole row; equal rows, and only they, share it."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+def row_digest(rows: DataFrame):
+    """SHA-256 of the whole row; equal rows, and only they, share it.
+
+    Timestamps go in as microseconds, since JSON text would cut them to milliseconds.
+    """
+    whole = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in rows.dtypes]
+    return F.sha2(F.to_json(F.struct(*whole)), 256)
 
 
 def arrival_counts(rows: DataFrame, module: str) -> DataFrame:
@@ -49,10 +53,9 @@ def arrival_counts(rows: DataFrame, module: str) -> DataFrame:
 
     Works on a static or a streaming DataFrame of one module's rows.
     """
-    columns = rows.columns
     seq = person_seq(rows)
     every = rows.select(*GROUP, F.lit("row").alias("kind"), "loaded_at")
-    distinct = (rows.select(*GROUP, row_digest(columns).alias("digest"))
+    distinct = (rows.select(*GROUP, row_digest(rows).alias("digest"))
                 .dropDuplicates([*GROUP, "digest"])
                 .select(*GROUP, F.lit("distinct").alias("kind"),
                         F.lit(None).cast("timestamp").alias("loaded_at")))
