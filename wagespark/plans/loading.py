@@ -67,7 +67,7 @@ def load_survey_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [records.load_counts(stages.module_state(spark, data_dir, m), m)
              for m in ("person", "employment")]
     counts = parts[0].unionByName(parts[1])
-    tag = _signature(data_dir, [tables.PERSON, tables.EMPLOYMENT])
+    tag = _signature(spark, data_dir, [tables.PERSON, tables.EMPLOYMENT])
     path = table_path(spark, "wagespark", tag, spark.sparkContext.applicationId,
                       "load_counts")
     counts.write.mode("overwrite").parquet(path)
