@@ -6,10 +6,14 @@ document with a smaller ``doc_id``; the input decides, not what is left of it.
 1. Every ``LENGTH``-byte string has an anchor: its ``GRAM``-byte part with the
    smallest hash. Equal strings have equal anchors at the same place, so only
    anchors that several documents have need a closer look.
-2. Around such an anchor the document's bytes are cut out, far enough to hold
-   every string with this anchor. Equal cut-outs combine before they move.
-3. The cut-outs of an anchor meet in one block. A suffix array of the block
-   brings equal strings together and gives the smallest document of each.
+2. All strings with the same anchor lie side by side. Where an earlier document
+   has the whole stretch, it goes. That settles the inside of repeats.
+3. At the edges of repeats the stretches differ. They are cut out, and those
+   with the same ``core`` meet in one block. A suffix array of the block brings
+   equal strings together and gives the smallest document of each. The core is
+   one symbol there, as every string holds it.
+4. Cores that more than ``BLOCK_CUTOUTS`` places have are too much for a block;
+   their strings are grouped across the cluster instead.
 
 Null texts are empty. Rows without an id count as the smallest document; rows
 that share an id are one document to each other and each is cut on its own.
@@ -27,23 +31,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagespark.llm.suffix_order import suffix_array
-from wagespark.llm.tables import settle
+from wagespark.llm.tables import store
 from wagespark.llm.words import byte_codes, pieces, powers, text_bytes
 
 LENGTH = 50
 GRAM = 20
 _WINDOW = LENGTH - GRAM + 1
+_REACH = (LENGTH - GRAM) // 2
+_CORE = GRAM + _REACH
 BLOCK_CUTOUTS = 5_000
 _CODES = byte_codes(fold_case=False)
 _BASE = 0x9E3779B97F4A7C15
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of the anchors of all strings of ``LENGTH`` bytes."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of all strings of ``LENGTH`` bytes: start and hash, and the first
+    and the last start of the strings they belong to."""
     strings = len(data) - LENGTH + 1
     if strings <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     hashes = np.zeros(len(data) - GRAM + 1, np.uint64)
     for factor, at in zip(powers(_BASE, GRAM), range(GRAM)):
         hashes += _CODES[data[at:at + len(hashes)]] * factor
@@ -60,77 +67,114 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     inside = np.zeros(len(data) + 1, np.int64)
     np.add.at(inside, offsets[:-1], 1)
     np.add.at(inside, np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1]), -1)
-    valid = np.cumsum(inside)[:strings] > 0
-    found = smallest[:strings][valid] & ((np.uint64(1) << bits) - np.uint64(1))
-    places = np.unique(found.astype(np.int64))
-    return places, hashes[places].view(np.int64)
+    starts = np.flatnonzero(np.cumsum(inside)[:strings] > 0)
+    found = (smallest[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    # Anchors never move back from one string to the next.
+    edge = np.flatnonzero(np.diff(found, prepend=-1, append=-1)) if len(found) else np.zeros(1, np.int64)
+    places = found[edge[:-1]]
+    return places, hashes[places].view(np.int64), starts[edge[:-1]], starts[edge[1:] - 1]
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         data, offsets = text_bytes(batch.column(1))
-        places, hashes = anchors(data, offsets)
+        places, hashes, _, _ = anchors(data, offsets)
         owner = np.searchsorted(offsets, places, "right") - 1
         yield pa.record_batch([pa.array(hashes), batch.column(0).take(pa.array(owner))],
                               names=["anchor", "doc_id"])
 
 
-def _cutouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Surroundings of the anchors that other documents have too."""
-    names = ["anchor", "at", "cutout", "doc_id", "version", "start"]
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of each anchor that other documents have too, as one stretch of bytes."""
+    names = ["anchor", "at", "stretch", "doc_id", "version", "start"]
     for batch in pieces(batches):
         data, offsets = text_bytes(batch.column(2))
-        places, hashes = anchors(data, offsets)
+        places, hashes, first, last = anchors(data, offsets)
         owner = np.searchsorted(offsets, places, "right") - 1
         wanted = batch.column(3)
         flat = wanted.flatten().to_numpy()
         lists = np.repeat(np.arange(len(batch)), np.asarray(wanted.value_lengths().fill_null(0)))
         keys = pd.MultiIndex.from_arrays([owner, hashes])
         keep = keys.isin(pd.MultiIndex.from_arrays([lists, flat]))
-        places, hashes, owner = places[keep], hashes[keep], owner[keep]
-        begin = np.maximum(places - _WINDOW + 1, offsets[owner])
-        stop = np.minimum(places + LENGTH, offsets[owner + 1])
-        raw = data.tobytes()
+        places, hashes, owner, first, last = (x[keep] for x in (places, hashes, owner, first, last))
         rows = pa.array(owner)
         yield pa.record_batch([
-            pa.array(hashes), pa.array(places - begin),
-            pa.array([raw[a:b] for a, b in zip(begin.tolist(), stop.tolist())], pa.binary()),
-            batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begin - offsets[owner]),
+            pa.array(hashes), pa.array(places - first), _slices(data, first, last + LENGTH),
+            batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first - offsets[owner]),
         ], names=names)
 
 
-def _first_documents(block: pd.DataFrame) -> pd.DataFrame:
+def _slices(data: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> pa.Array:
+    raw = data.tobytes()
+    return pa.array([raw[a:b] for a, b in zip(begin.tolist(), stop.tolist())], pa.binary())
+
+
+def _cutouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches in two parts each.
+
+    A string reaches ``_REACH`` bytes or more beyond its anchor either to the
+    left or else to the right. All strings of a part share the bytes ``core``.
+    """
+    for batch in pieces(batches):
+        data, offsets = text_bytes(batch.column(2))
+        wanted = batch.column(3)
+        owner = np.repeat(np.arange(len(batch)), np.asarray(wanted.value_lengths()))
+        start, at, size = (np.asarray(wanted.flatten().field(name)) for name in ("start", "at", "size"))
+        first = start + offsets[owner]
+        anchor, last = first + at, first + size - LENGTH
+        core = np.concatenate([anchor - _REACH, anchor])
+        first = np.concatenate([first, np.maximum(first, anchor - _REACH + 1)])
+        last = np.concatenate([np.minimum(last, anchor - _REACH), last])
+        owner = np.concatenate([owner, owner])
+        some = last >= first
+        core, first, last, owner = core[some], first[some], last[some], owner[some]
+        rows = pa.array(owner)
+        yield pa.record_batch([
+            _slices(data, core, core + _CORE), pa.array(core - first), _slices(data, first, last + LENGTH),
+            batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first - offsets[owner]),
+        ], names=["core", "at", "cutout", "doc_id", "version", "start"])
+
+
+def _earlier(block: pd.DataFrame) -> pd.DataFrame:
+    """Runs of bytes that a document with a smaller id has too."""
+    block = block.sort_values(["core", "at", "cutout"], ignore_index=True)
+    new = (block[["core", "at", "cutout"]] != block[["core", "at", "cutout"]].shift()).any(axis=1).to_numpy()
+    text, doc = np.cumsum(new) - 1, block["doc_id"].to_numpy()
+    runs = _first_documents(block[new], np.minimum.reduceat(doc, np.flatnonzero(new)))
+    rows = pd.DataFrame({"text": text, "doc_id": doc, "version": block["version"],
+                         "start": block["start"]}).merge(runs, on="text").query("least < doc_id")
+    start = rows["start"] + rows["offset"]
+    return pd.DataFrame({"doc_id": rows["doc_id"], "version": rows["version"], "start": start,
+                         "stop": start + rows["strings"] + LENGTH - 1})
+
+
+def _first_documents(cutouts: pd.DataFrame, first: np.ndarray) -> pd.DataFrame:
     """Runs of strings per cut-out, with the smallest document that has them."""
-    alone = ~block["anchor"].duplicated(keep=False).to_numpy()
-    sizes = block["cutout"].map(len).to_numpy() - LENGTH + 1
-    first = block["first"].to_numpy()
-    parts = [(np.flatnonzero(alone), np.zeros(alone.sum(), np.int64), sizes[alone], first[alone])]
-    together = np.flatnonzero(~alone)
-    if len(together):
-        texts = block["cutout"].to_numpy()[together]
-        lengths = np.array([len(text) + 1 for text in texts])
-        joined = np.frombuffer(b"".join(t + b"\0" for t in texts), np.uint8).astype(np.int64) + 1
-        ends = np.cumsum(lengths)
-        joined[ends - 1] = 0  # cut-outs end below every byte
-        order = suffix_array(joined)
-        owner = np.searchsorted(ends, order, "right")
-        full = order + LENGTH < ends[owner]
-        order, owner = order[full], owner[full]
-        windows = np.lib.stride_tricks.sliding_window_view(joined, LENGTH)
-        new = np.ones(len(order), bool)
-        new[1:] = (windows[order[1:]] != windows[order[:-1]]).any(axis=1)
-        number = np.cumsum(new) - 1
-        least = np.minimum.reduceat(first[together][owner], np.flatnonzero(new))[number]
-        by_place = np.argsort(order)
-        order, owner, least = order[by_place], owner[by_place], least[by_place]
-        run = np.ones(len(order), bool)
-        run[1:] = (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])
-        at = np.flatnonzero(run)
-        count = np.diff(np.concatenate([at, [len(order)]]))
-        parts.append((together[owner[at]], order[at] - (ends - lengths)[owner[at]], count, least[at]))
-    row, offset, count, least = (np.concatenate(column) for column in zip(*parts))
-    return pd.DataFrame({"anchor": block["anchor"].to_numpy()[row], "cut": block["cut"].to_numpy()[row],
-                         "offset": offset, "strings": count, "least": least})
+    at = cutouts["at"].to_numpy()
+    texts = [text[:core] + b"\0" + text[core + _CORE:] + b"\0"
+             for text, core in zip(cutouts["cutout"], at.tolist())]
+    ends = np.cumsum([len(text) for text in texts])
+    begins = np.concatenate([[0], ends[:-1]])
+    joined = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
+    joined[ends - 1] = 0  # cut-outs end below every byte
+    joined[begins + at] = 257 + pd.factorize(cutouts["core"])[0]
+    length = LENGTH - _CORE + 1
+    order = suffix_array(joined)
+    owner = np.searchsorted(ends, order, "right")
+    full = order + length < ends[owner]
+    order, owner = order[full], owner[full]
+    windows = np.lib.stride_tricks.sliding_window_view(joined, length)
+    new = np.ones(len(order), bool)
+    new[1:] = (windows[order[1:]] != windows[order[:-1]]).any(axis=1)
+    number = np.cumsum(new) - 1
+    least = np.minimum.reduceat(first[owner], np.flatnonzero(new))[number]
+    by_place = np.argsort(order)
+    order, owner, least = order[by_place], owner[by_place], least[by_place]
+    run = np.ones(len(order), bool)
+    run[1:] = (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])
+    head = np.flatnonzero(run)
+    return pd.DataFrame({"text": owner[head], "offset": order[head] - begins[owner[head]],
+                         "strings": np.diff(np.append(head, len(order))), "least": least[head]})
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,21 +208,56 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = (rows.select("doc_id", "text").mapInArrow(_anchor_rows, "anchor long, doc_id long")
              .where("anchor is not null and doc_id is not null").repartition("anchor"))
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    wanted = (found.join(shared.where("low <> high").select("anchor"), "anchor")
-              .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    cutouts = settle(rows.join(wanted, "doc_id").select("doc_id", "version", "text", "anchors").mapInArrow(
-        _cutouts, "anchor long, at long, cutout binary, doc_id long, version long, start long")
-        .withColumn("cut", F.xxhash64("at", "cutout")))
-    different = cutouts.groupBy("anchor", "at", "cutout", "cut").agg(F.min("doc_id").alias("first"))
-    different = settle(different)
-    blocks = max(1, different.count() // BLOCK_CUTOUTS)
-    runs = different.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks))).applyInPandas(
-        _first_documents, "anchor long, cut long, offset long, strings long, least long")
-    start = F.col("start") + F.col("offset")
-    removed = (cutouts.select("anchor", "cut", "doc_id", "version", "start").join(runs, ["anchor", "cut"])
-               .where("least < doc_id").groupBy("doc_id", "version")
-               .agg(F.collect_set(F.struct(start.alias("start"), (start + F.col("strings") + LENGTH - 1)
-                                           .alias("stop"))).alias("runs")))
+    wanted = store(found.join(shared.where("low <> high").select("anchor"), "anchor")
+                   .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    places = store(rows.join(wanted, "doc_id").select("doc_id", "version", "text", "anchors").mapInArrow(
+        _stretches, "anchor long, at long, stretch binary, doc_id long, version long, start long")
+        .select("anchor", F.xxhash64("at", "stretch").alias("stretch"), "doc_id", "version",
+                F.struct("start", "at", F.length("stretch").cast("long").alias("size")).alias("place")))
+    marked = store(_marked(places))
+    whole = marked.where("repeated").select(
+        "doc_id", "version", "place.start", (F.col("place.start") + F.col("place.size")).alias("stop"))
+    removed = (whole.union(_partly_repeated(rows, marked.where("not repeated")))
+               .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("runs")))
     both = docs.select(F.col("doc_id").alias("id"), "text", _id(), F.xxhash64("text").alias("version"))
     return (both.join(removed, ["doc_id", "version"], "left").select("id", "text", "runs")
             .mapInArrow(_kept, RESULT))
+
+
+def _marked(places: DataFrame) -> DataFrame:
+    """Places whose whole stretch an earlier document has (``repeated``), and those
+    where other documents have the anchor in a different stretch."""
+    firsts = places.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first"))
+    several = (firsts.groupBy("anchor").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"))
+               .where("low <> high").select("anchor", F.lit(True).alias("varied")))
+    return (places.join(firsts.join(several, "anchor", "left"), ["anchor", "stretch"])
+            .withColumn("repeated", F.col("first") < F.col("doc_id")).where("repeated or varied")
+            .select("doc_id", "version", "place", "repeated"))
+
+
+def _partly_repeated(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Runs of bytes at these places that an earlier document has."""
+    wanted = places.groupBy("doc_id", "version").agg(F.collect_list("place").alias("places"))
+    cutouts = store(rows.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "places")
+                    .mapInArrow(_cutouts, "core binary, at long, cutout binary, doc_id long, version long, start long")
+                    .withColumn("core", F.xxhash64("core")))
+    shared = (cutouts.groupBy("core").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                          F.count("*").alias("places"))
+              .where("low <> high").select("core", (F.col("places") > BLOCK_CUTOUTS).alias("crowded")))
+    together = store(cutouts.join(shared, "core"))
+    few = together.where("not crowded")
+    blocks = max(1, few.count() // BLOCK_CUTOUTS)
+    runs = few.groupBy(F.pmod(F.xxhash64("core"), F.lit(blocks))).applyInPandas(
+        _earlier, "doc_id long, version long, start long, stop long")
+    return runs.union(_crowded(together.where("crowded")))
+
+
+def _crowded(cutouts: DataFrame) -> DataFrame:
+    """The same for cores that too many places have: one row per string."""
+    offset = F.explode(F.sequence(F.lit(0), F.length("cutout") - LENGTH)).alias("offset")
+    strings = (cutouts.select("doc_id", "version", "start", "cutout", offset)
+               .select("doc_id", "version", (F.col("start") + F.col("offset")).alias("start"),
+                       F.sha2(F.substring("cutout", F.col("offset") + 1, F.lit(LENGTH)), 256).alias("string")))
+    firsts = strings.groupBy("string").agg(F.min("doc_id").alias("first"))
+    return (strings.join(firsts, "string").where("first < doc_id")
+            .select("doc_id", "version", "start", (F.col("start") + LENGTH).alias("stop")))

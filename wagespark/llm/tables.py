@@ -1,12 +1,13 @@
-"""Cutting lineage through the shared checkpoint folder."""
+"""Cutting lineage through the shared folder that ``spark.checkpoint.dir`` names."""
 
 from __future__ import annotations
 
 import gc
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wagespark.session import shared_dir
+from wagespark.session import shared_dir, table_path
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -23,6 +24,21 @@ def settle(df: DataFrame) -> DataFrame:
         context.setCheckpointDir(root)
     kept = df.checkpoint()
     del df
-    gc.collect()
-    context._jvm.System.gc()
+    _release(kept.sparkSession)
     return kept
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like :func:`settle`, as a Parquet table: smaller, and later steps read only
+    the columns they need."""
+    spark = df.sparkSession
+    path = table_path(spark, f"step-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    del df
+    _release(spark)
+    return spark.read.parquet(path)
+
+
+def _release(spark: SparkSession) -> None:
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
