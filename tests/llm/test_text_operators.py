@@ -143,6 +143,12 @@ def test_repeated_bytes_equal_brute_force(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_crowded_cores_give_the_same_result(docs, monkeypatch):
+    usual = sorted(map(tuple, suffix_dedup.remove_repeats(docs).collect()), key=str)
+    monkeypatch.setattr(suffix_dedup, "BLOCK_CUTOUTS", 1)
+    assert sorted(map(tuple, suffix_dedup.remove_repeats(docs).collect()), key=str) == usual
+
+
 def test_repeated_lines_go_but_for_their_first_place(spark, empty):
     shared = "\n".join(f"shared line {i}" for i in range(30))
     texts = [(1, f"a\n{shared}\nb"), (2, f"c\n{shared}\nd\n"), (3, "no repeat\nhere"), (4, None), (5, ""),

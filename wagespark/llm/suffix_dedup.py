@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wagespark.llm.suffix_order import suffix_array
 from wagespark.llm.tables import store
-from wagespark.llm.words import byte_codes, pieces, powers, text_bytes
+from wagespark.llm.words import byte_codes, mix, pieces, powers, text_bytes
 
 LENGTH = 50
 GRAM = 20
@@ -42,18 +42,31 @@ _CORE = GRAM + _REACH
 BLOCK_CUTOUTS = 5_000
 _CODES = byte_codes(fold_case=False)
 _BASE = 0x9E3779B97F4A7C15
+_PIECE = 1 << 19  # text bytes hashed at once; their arrays fit a processor's cache
+_STEP = 1 << 15
+_UP = powers(_BASE, _STEP + GRAM)
+_DOWN = powers(pow(_BASE, -1, 1 << 64), _STEP + GRAM)
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """Polynomial hash of every ``GRAM`` bytes, from running sums."""
+    out = np.empty(len(data) - GRAM + 1, np.uint64)
+    for begin in range(0, len(out), _STEP):
+        part = data[begin:begin + _STEP + GRAM - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_CODES[part] * _UP[:len(part)], out=sums[1:])
+        out[begin:begin + _STEP] = (sums[GRAM:] - sums[:-GRAM]) * _DOWN[:len(part) - GRAM + 1]
+    return out
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of all strings of ``LENGTH`` bytes: start and hash, and the first
     and the last start of the strings they belong to."""
     strings = len(data) - LENGTH + 1
     if strings <= 0:
         return (np.zeros(0, np.int64),) * 4
-    hashes = np.zeros(len(data) - GRAM + 1, np.uint64)
-    for factor, at in zip(powers(_BASE, GRAM), range(GRAM)):
-        hashes += _CODES[data[at:at + len(hashes)]] * factor
+    hashes = _gram_hashes(data)
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xC4CEB9FE1A85EC53)
     bits = np.uint64(max(len(data), 2).bit_length())
@@ -75,11 +88,18 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return places, hashes[places].view(np.int64), starts[edge[:-1]], starts[edge[1:] - 1]
 
 
+def _owned(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One number for an anchor in a text of the batch."""
+    return mix(hashes.view(np.uint64) + mix(owner.astype(np.uint64))).view(np.int64)
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
+    for batch in pieces(batches, limit=_PIECE):
         data, offsets = text_bytes(batch.column(1))
         places, hashes, _, _ = anchors(data, offsets)
         owner = np.searchsorted(offsets, places, "right") - 1
+        once = np.flatnonzero(~pd.Series(_owned(owner, hashes)).duplicated())
+        hashes, owner = hashes[once], owner[once]
         yield pa.record_batch([pa.array(hashes), batch.column(0).take(pa.array(owner))],
                               names=["anchor", "doc_id"])
 
@@ -87,15 +107,14 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The strings of each anchor that other documents have too, as one stretch of bytes."""
     names = ["anchor", "at", "stretch", "doc_id", "version", "start"]
-    for batch in pieces(batches):
+    for batch in pieces(batches, limit=_PIECE):
         data, offsets = text_bytes(batch.column(2))
         places, hashes, first, last = anchors(data, offsets)
         owner = np.searchsorted(offsets, places, "right") - 1
         wanted = batch.column(3)
         flat = wanted.flatten().to_numpy()
         lists = np.repeat(np.arange(len(batch)), np.asarray(wanted.value_lengths().fill_null(0)))
-        keys = pd.MultiIndex.from_arrays([owner, hashes])
-        keep = keys.isin(pd.MultiIndex.from_arrays([lists, flat]))
+        keep = pd.Series(_owned(owner, hashes)).isin(_owned(lists, flat)).to_numpy()
         places, hashes, owner, first, last = (x[keep] for x in (places, hashes, owner, first, last))
         rows = pa.array(owner)
         yield pa.record_batch([
