@@ -135,3 +135,15 @@ def test_session_fit_runs(spark, sf_medium):
     assert sessions <= readable
     for r in coefs:
         assert r["term"] in {"intercept", "education", "experience", "experience_sq"}
+
+
+def test_quotes_and_line_ends_of_odd_lines(spark):
+    """The lines are made up for the test."""
+    many = ";".join(['"a;b"'] * 20_000)
+    lines = ['1;2;"x;4', '"a;""b""";c', "a;b\r\r", "\x01a;\x01b;", many]
+    rows = spark.createDataFrame([(i, line.encode()) for i, line in enumerate(lines)], "i int, line binary")
+    text = uploads.decode_line(F.col("line"), F.lit(uploads.LATIN1), F.lit(False))
+    cells = F.transform(uploads.split_cells(text, F.lit(";")), uploads.unquote)
+    got = [row["cells"] for row in rows.select("i", cells.alias("cells")).orderBy("i").collect()]
+    assert got[:4] == [["1", "2", '"x;4'], ['a;"b"', "c"], ["a", "b\r"], ["\x01a", "\x01b", ""]]
+    assert got[4] == ["a;b"] * 20_000

@@ -1,54 +1,72 @@
-"""Survey module CSV files read from paths.
+"""Survey module CSV files read from a path or a folder.
 
-Published module files differ in encoding and separator. The dialect is
-taken from the first line only (Spark reads one partition for it), then the
-whole file set is read in parallel by Spark's CSV reader with every cell as
-text, and header names are normalised like uploaded files.
+Published module files differ in encoding and separator, also within one
+folder. Each file's dialect comes from its own first line, by the rules for
+uploaded files; lines are read and split in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .uploads import LATIN1, SEPARATORS, UTF8, _split_pattern, normalize_name, unquote
+from .uploads import BOM, cell_of, cells_long, file_dialects, split_lines
 
 
-def detect_dialect(spark: SparkSession, path: str) -> tuple[str, str]:
-    """(encoding, separator) from the first line of the file at ``path``."""
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        raise ValueError(f"{path} is empty")
-    header = first[0][0].rstrip("\r")
-    encoding = UTF8 if header.startswith("\ufeff") else LATIN1
-    probe = spark.createDataFrame([(header,)], "h string")
-    counts = probe.select(*[F.size(F.split("h", _split_pattern(s), -1)).alias(f"c{i}")
-                            for i, s in enumerate(SEPARATORS)]).first()
-    for i, sep in enumerate(SEPARATORS):
-        if counts[i] > 1:
-            return encoding, sep
-    raise ValueError(f"{path}: no separator among ; , tab | splits the header")
-
-
-def read_survey_csv(spark: SparkSession, path: str, sep: str | None = None,
-                    encoding: str | None = None, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read one module's CSV file(s) as text cells under normalised names.
-
-    ``sep`` and ``encoding`` are detected from the first line when not
-    given. Names are stripped of byte-order marks and white space and
-    upper-cased; two columns with the same name are an error. ``mode`` is
-    passed to Spark's reader (``PERMISSIVE`` keeps malformed lines with
-    NULLs, ``DROPMALFORMED`` drops them, ``FAILFAST`` raises).
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of uncompressed files, in the columns of uploaded lines.
+
+    ``upload_id`` is the file's full path. Only a line feed ends a line.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("upload_id"), F.col("_metadata.file_size").alias("size"),
+                     F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("binary").alias("line"))
+             .withColumn("at", F.monotonically_increasing_id()))
+    in_file = Window.partitionBy("upload_id")
+    blocks = (lines.groupBy("upload_id", "size", "block")
+              .agg(F.count("*").alias("lines"), F.sum(F.length("line") + 1).alias("bytes"))
+              .select("upload_id", "block",
+                      (F.sum("lines").over(in_file.orderBy("block")) - F.col("lines")).alias("before"),
+                      # Spark drops a byte-order mark; the file is longer than its lines then.
+                      (F.col("size") - F.sum("bytes").over(in_file) >= 2).alias("had_mark")))
+    number = F.row_number().over(Window.partitionBy("upload_id", "block").orderBy("at"))
+    first_with_mark = (F.col("line_no") == 1) & F.col("had_mark")
+    return (lines.withColumn("number", number).join(blocks, ["upload_id", "block"])
+            .withColumn("line_no", F.col("before") + F.col("number"))
+            .select("upload_id", F.lit(None).cast("string").alias("session_id"),
+                    F.lit(None).cast("string").alias("module_hint"), "line_no",
+                    F.when(first_with_mark, F.concat(F.lit(BOM), "line")).otherwise(F.col("line")).alias("line")))
+
+
+def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file, data line and header column: file_name, line_no, column, cell.
+
+    Files without a separator or with colliding names, and lines with more
+    cells than their header, give no rows.
     """
-    if sep is None or encoding is None:
-        found_encoding, found_sep = detect_dialect(spark, path)
-        sep = sep or found_sep
-        encoding = encoding or found_encoding
-    df = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-          .option("quote", '"').option("escape", '"').option("mode", mode)
-          .option("inferSchema", False).csv(path))
-    probe = spark.createDataFrame([(c,) for c in df.columns], "raw string")
-    names = [r[0] for r in probe.select(normalize_name(unquote(F.col("raw")))).collect()]
-    if len(set(names)) != len(names):
-        raise ValueError(f"{path}: header names collide after normalising: {names}")
-    return df.toDF(*names)
+    lines = read_csv_lines(spark, path)
+    cells = cells_long(split_lines(lines, file_dialects(lines)))
+    return cells.select(F.element_at(F.split("upload_id", "/"), -1).alias("file_name"),
+                        "line_no", "column", "cell")
+
+
+def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One module's CSV file(s) as text cells under normalised names.
+
+    The columns are those of all files; a file without a column has nulls
+    there. Lines with more cells than their header are left out. A file
+    without a separator or with colliding names is an error.
+    """
+    lines = read_csv_lines(spark, path)
+    dialects = file_dialects(lines)
+    unreadable = dialects.where("not readable").select("upload_id", "separator").first()
+    if unreadable:
+        reason = "header names collide" if unreadable["separator"] else "no separator splits the header"
+        raise ValueError(f"{unreadable['upload_id']}: {reason}")
+    headers = dialects.select(F.posexplode("names").alias("position", "name"))
+    names = [row["name"] for row in headers.groupBy("name").agg(F.min("position").alias("position"))
+             .orderBy("position", "name").collect()]
+    if not names:
+        raise ValueError(f"{path} is empty")
+    return (split_lines(lines, dialects).where("not too_many")
+            .select([cell_of(name).alias(name) for name in names]))

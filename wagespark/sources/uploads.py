@@ -33,19 +33,18 @@ UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
 
-def _split_pattern(sep: str) -> str:
-    """Regex matching ``sep`` only outside double-quoted text."""
-    escaped = "\\t" if sep == "\t" else "\\" + sep
-    return escaped + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def split_cells(text: Column, sep: Column) -> Column:
-    """Cells of a line for the file's separator (NULL separator: NULL)."""
-    out = None
-    for s in SEPARATORS:
-        part = F.split(text, _split_pattern(s), -1)
-        out = F.when(sep == s, part) if out is None else out.when(sep == s, part)
-    return out
+    """Cells of a line for the file's separator (NULL separator: NULL).
+
+    Every second part between double quotes is quoted text; a quote that is
+    never closed reaches to the end of the line.
+    """
+    mark, escape, cut = F.lit("\x01"), F.lit("\x01a"), F.lit("\x01b")
+    parts = F.split(F.replace(text, mark, escape), '"', -1)
+    marked = F.array_join(F.transform(
+        parts, lambda part, i: F.when(i % 2 == 0, F.replace(part, sep, cut)).otherwise(part)), '"')
+    cells = F.transform(F.split(marked, "\x01b", -1), lambda cell: F.replace(cell, escape, mark))
+    return F.when(sep.isNotNull(), cells)
 
 
 def unquote(cell: Column) -> Column:
@@ -60,7 +59,7 @@ def decode_line(line: Column, encoding: Column, first: Column) -> Column:
     has_bom = F.substring(line, 1, 3) == F.lit(BOM)
     body = F.when(first & has_bom, line.substr(F.lit(4), F.length(line))).otherwise(line)
     text = F.when(encoding == UTF8, F.decode(body, UTF8)).otherwise(F.decode(body, LATIN1))
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def normalize_name(raw: Column) -> Column:
@@ -77,7 +76,7 @@ def file_dialects(lines: DataFrame) -> DataFrame:
         "text", decode_line(F.col("line"), F.col("encoding"), F.lit(True)))
     sep = None
     for s in SEPARATORS:
-        works = F.size(F.split(F.col("text"), _split_pattern(s), -1)) > 1
+        works = F.size(split_cells(F.col("text"), F.lit(s))) > 1
         sep = F.when(works, F.lit(s)) if sep is None else sep.when(works, F.lit(s))
     header = header.withColumn("separator", sep)
     raw = F.transform(split_cells(F.col("text"), F.col("separator")), unquote)
