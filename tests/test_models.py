@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from wagespark.plans import models
+from wagespark.plans import models, stages
 from wagespark.plans.reference_sql import ANALYSIS_CTES
 
 from .compare import duck
@@ -71,3 +71,24 @@ def test_department_groups_need_more_than_100_rows(spark, sf_medium):
     assert set(fitted) == {d for d, n in sizes.items() if n > 100}
     for d, r in fitted.items():
         assert r["n"] == sizes[d]
+
+
+def test_industry_returns_equal_separate_fits(spark, sf_medium):
+    industry = stages.current_records(spark, sf_medium, "employment").select(*stages.KEY, "rama2d")
+    rows = stages.analysis_table(spark, sf_medium).join(industry, stages.KEY).select(
+        "rama2d", "education", "experience", "experience_sq", "log_wage").toPandas()
+    expected = {}
+    for name, group in rows.groupby("rama2d", dropna=False):
+        if len(group) > 100:
+            X = np.column_stack([np.ones(len(group)), group[["education", "experience", "experience_sq"]]])
+            beta, se = _hc3(X.astype(float), group["log_wage"].to_numpy(float))
+            expected[name if isinstance(name, str) else None] = (len(group), beta, se)
+    got = {r["rama2d"]: r for r in models.returns_by_industry(spark, sf_medium).collect()}
+    assert expected and set(got) == set(expected)
+    for name, (n, beta, se) in expected.items():
+        row = got[name]
+        assert row["n"] == n
+        assert (row["b1"], row["b1_std_error"]) == pytest.approx((beta[1], se[1]), rel=1e-7)
+        assert row["exact_pct"] == pytest.approx(100 * np.expm1(beta[1]), rel=1e-7)
+        peak = -beta[2] / (2 * beta[3]) if beta[3] < 0 else None
+        assert row["peak_years"] == (None if peak is None else pytest.approx(peak, rel=1e-6))

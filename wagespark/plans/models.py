@@ -247,6 +247,16 @@ def returns_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
         "dpto", "dept_name", "region", "n", "b1", "b1_std_error", "exact_pct", "peak_years")
 
 
+def returns_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return to schooling and peak experience per two-digit industry, as coded in
+    the current employment record; rows without an industry form a group."""
+    def rows():
+        industry = stages.current_records(spark, data_dir, "employment").select(*stages.KEY, "rama2d")
+        return stages.analysis_table(spark, data_dir).join(industry, stages.KEY)
+    s = effects.returns_summary(group_models(spark, data_dir, "industry", ["rama2d"], rows), ["rama2d"])
+    return s.select("rama2d", "n", "b1", "b1_std_error", "exact_pct", "peak_years")
+
+
 def returns_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return to schooling and peak experience per survey month."""
     s = effects.returns_summary(group_models(spark, data_dir, "month", ["survey_month"]),
