@@ -162,6 +162,24 @@ def test_repeated_lines_go_but_for_their_first_place(spark, empty):
     assert line_chunks.remove_repeats(empty).count() == 0
 
 
+def test_short_shared_blocks_go_as_a_whole(spark):
+    """Blocks of 2 to 8 lines between lines of their own; single common lines stay."""
+    rng = random.Random(8)
+    blocks = [[f"block {b} line {i}" for i in range(2 + b % 7)] for b in range(40)]
+    texts, due = [], []
+    for doc_id in range(80):
+        own = [[f"own {doc_id} {k}", "common line", *(f"own {doc_id} {k} {i}" for i in range(rng.randint(1, 4)))]
+               for k in range(2)]
+        texts.append((doc_id, "\n".join(own[0] + blocks[doc_id % 40] + own[1])))
+        due.append(texts[-1][1] if doc_id < 40 else "\n".join(own[0] + own[1]))
+    texts += [(90, "x\nx\nx\nx\ny"), (91, "p\n\n\nq"), (92, "r\n\n\ns\n"), (93, "a1\n\n\n\nb1"), (94, "a1\n\n\n\nb1\nc1\n")]
+    due += ["x\nx\ny", "p\n\n\nq", "r\n\n\ns\n", "a1\n\n\n\nb1", "c1\n"]
+    found = {r["doc_id"]: r for r in line_chunks.remove_repeats(
+        spark.createDataFrame(texts, "doc_id long, text string").repartition(3)).collect()}
+    assert [found[doc_id]["text"] for doc_id, _ in texts] == due
+    assert all(found[doc_id]["n_removed"] == len(blocks[doc_id % 40]) * (doc_id >= 40) for doc_id in range(80))
+
+
 def test_leaks_are_found_at_any_place(spark, empty):
     rng = random.Random(9)
     vocabulary = [f"{c}{i}" for c in "abcdef" for i in range(60)]

@@ -1,19 +1,21 @@
 """Remove blocks of lines that other documents already have.
 
-Lines are hashed, and a rolling hash over each line and the one before it
-decides where a chunk of lines ends. The ends depend on nearby lines only, so
-a shared passage falls into the same chunks wherever it stands. Chunks of two
-or more lines that occur again, byte for byte, are removed everywhere but at
-their first place: the smallest ``doc_id``, and there the first occurrence.
-
-Lines end at ``\\n``. A chunk is compared without its last line end. Null and
-empty texts have no chunks and stay as they are; rows that share an id count
-as one document; a null id sorts first.
+Every two adjacent lines form a pair. Pairs that occur again, byte for byte,
+lose their lines everywhere but at their first place: the smallest ``doc_id``,
+and there the first occurrence. A shared block of any length is a run of shared
+pairs, so it goes as a whole, from its first to its last line; a single line
+that others have stays.
+
+Lines end at ``\\n``. Two lines without any word are no pair; such lines go with
+the lines on both sides of them. Pairs are compared by 128-bit BLAKE2 digests.
+Null and empty texts have no lines and stay as they are; rows that share an id
+count as one document; a null id sorts first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,82 +23,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagespark.llm.tables import settle
-from wagespark.llm.words import byte_codes, mix, pieces, span_hashes, text_bytes
+from wagespark.llm.words import pieces, text_bytes
 
-# A chunk has this many lines on average.
-MEAN_LINES = 3
-_CODES = byte_codes(fold_case=False)
+_WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-class Chunks:
-    """Chunks of lines of several texts, as byte spans without the last line end."""
+class Lines:
+    """Lines of several texts as byte spans without the line end, and their pairs."""
 
     def __init__(self, texts: pa.Array):
-        self.data, offsets = text_bytes(texts)
-        breaks = np.flatnonzero(self.data == 10)
+        data, offsets = text_bytes(texts)
+        breaks = np.flatnonzero(data == 10)
         # A text's last line ends with the text; an empty last line is none.
         open_end = np.unique(offsets[1:][np.diff(offsets) > 0])
-        open_end = open_end[self.data[open_end - 1] != 10]
-        ends = np.sort(np.concatenate([breaks, open_end]))
-        text = np.searchsorted(offsets, ends - np.isin(ends, open_end), "right") - 1
-        first = np.ones(len(ends), bool)
-        first[1:] = text[1:] != text[:-1]
-        starts = np.where(first, offsets[text], np.concatenate([[0], ends[:-1] + 1]))
-        lines = span_hashes(self.data, starts, ends, _CODES)
-        before = np.where(first, np.uint64(0), np.concatenate([lines[-1:], lines[:-1]]))
-        last = np.concatenate([first[1:], np.ones(min(len(ends), 1), bool)])
-        cut = last | (mix(lines * np.uint64(3) + before) % np.uint64(MEAN_LINES) == 0)
-        stop = np.flatnonzero(cut)
-        start = np.concatenate([[0], stop[:-1] + 1]).astype(np.int64)[:len(stop)]
-        self.text, self.lines = text[stop], stop - start + 1
-        self.starts, self.ends = starts[start], ends[stop]
-        self.digest = span_hashes(self.data, self.starts, self.ends, _CODES).view(np.int64)
-        self.line_counts = np.bincount(text, minlength=len(texts))
-
-
-def chunk_rows(docs: DataFrame, with_bytes: bool) -> DataFrame:
-    """One row per chunk of two or more lines: digest, doc_id, again[, bytes].
-
-    ``again`` marks chunks that the same text already had.
+        open_end = open_end[data[open_end - 1] != 10]
+        self.ends = np.sort(np.concatenate([breaks, open_end]))
+        self.text = np.searchsorted(offsets, self.ends - np.isin(self.ends, open_end), "right") - 1
+        first = np.ones(len(self.ends), bool)
+        first[1:] = self.text[1:] != self.text[:-1]
+        self.starts = np.where(first, offsets[self.text], np.concatenate([[0], self.ends[:-1] + 1]))
+        written = np.concatenate([[0], np.cumsum(~_WHITE[data])])
+        self.blank = written[self.starts] == written[self.ends]
+        self.counts = np.bincount(self.text, minlength=len(texts))
+        self.first = np.concatenate([[0], np.cumsum(self.counts)])
+        self.raw = data.tobytes()
+
+    def pairs(self, begin: int, end: int) -> list[tuple[int, bytes]]:
+        """First line and digest of each pair among these lines."""
+        paired = ((self.text[begin + 1:end] == self.text[begin:end - 1])
+                  & ~(self.blank[begin + 1:end] & self.blank[begin:end - 1]))
+        at = begin + np.flatnonzero(paired)
+        return [(line, blake2b(self.raw[a:b], digest_size=16).digest()) for line, a, b in zip(
+            at.tolist(), self.starts[at].tolist(), self.ends[at + 1].tolist())]
+
+
+def pair_rows(docs: DataFrame) -> DataFrame:
+    """One row per text and distinct pair of lines: digest, doc_id, again.
+
+    ``again`` marks pairs that the same text repeats further down.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            chunks = Chunks(batch.column(1))
-            long = np.flatnonzero(chunks.lines > 1)
-            text, digest = chunks.text[long], chunks.digest[long]
-            order = np.lexsort((long, digest, text))
-            again = np.zeros(len(long), bool)
-            again[order[1:]] = ((digest[order[1:]] == digest[order[:-1]])
-                                & (text[order[1:]] == text[order[:-1]]))
-            columns = [pa.array(digest), batch.column(0).take(pa.array(text)), pa.array(again)]
-            if with_bytes:
-                raw = chunks.data.tobytes()
-                spans = zip(chunks.starts[long].tolist(), chunks.ends[long].tolist())
-                columns.append(pa.array([raw[a:b] for a, b in spans], pa.binary()))
-            yield pa.record_batch(columns, names=["digest", "doc_id", "again", "bytes"][:len(columns)])
-
-    schema = "digest long, doc_id long, again boolean" + ", bytes binary" * with_bytes
-    return docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"),
-                       "text").mapInArrow(find, schema)
+            lines = Lines(batch.column(1))
+            owner = lines.text.tolist()
+            places: dict[tuple[int, bytes], int] = {}
+            again = set()
+            for line, digest in lines.pairs(0, len(owner)):
+                key = owner[line], digest
+                if line - places.setdefault(key, line) > 1:
+                    again.add(key)
+            yield pa.record_batch([
+                pa.array([digest for _, digest in places], pa.binary()),
+                batch.column(0).take(pa.array([text for text, _ in places], pa.int64())),
+                pa.array([key in again for key in places], pa.bool_())], names=["digest", "doc_id", "again"])
+
+    return docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text").mapInArrow(
+        find, "digest binary, doc_id long, again boolean")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, plus n_lines and n_removed.
+    """``docs`` with repeated blocks of lines cut from ``text``, plus n_lines and n_removed.
 
-    One shuffle compares the chunks' bytes (copies combine before it), another
-    brings each document the digests it has to drop.
+    One shuffle finds the pairs that occur again (copies combine before it),
+    another brings each document the pairs it has to drop.
     """
-    same = chunk_rows(docs, True).groupBy("digest", "bytes").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("keeper"))
-    repeated = (same.groupBy("digest").agg(F.count("*").alias("texts"), F.sum("copies").alias("copies"),
-                                           F.min("keeper").alias("keeper"))
-                .where("texts = 1 and copies > 1").select("digest", "keeper"))
-    found = chunk_rows(docs, False).join(settle(repeated), "digest")
-    drops = (found.where("doc_id <> keeper or again")
-             .groupBy("doc_id", "digest").agg(F.first(F.col("doc_id") == F.col("keeper")).alias("stay"))
-             .groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_list("digest").alias("_drop"),
-                  F.collect_list(F.when(F.col("stay"), F.col("digest"))).alias("_once")))
+    repeated = (pair_rows(docs).groupBy("digest").agg(
+        F.count("*").alias("copies"), F.max("again").alias("again"), F.min("doc_id").alias("keeper"))
+        .where("copies > 1 or again").select("digest", "keeper"))
+    found = pair_rows(docs).join(settle(repeated), "digest")
+    at_home = F.col("doc_id") == F.col("keeper")
+    drops = (found.where(~at_home | F.col("again")).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.collect_set(F.when(~at_home, F.col("digest"))).alias("_drop"),
+                  F.collect_set(F.when(at_home, F.col("digest"))).alias("_once")))
     kept = docs.drop("n_lines", "n_removed")
     joined = kept.join(drops, F.coalesce("doc_id", F.lit(-(2**63))) == F.col("_id"), "left").drop("_id")
     schema = kept.withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
@@ -105,29 +103,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(_cut, schema)
 
 
+def _repeated(lines: Lines, begin: int, end: int, drop: set[bytes], once: set[bytes]) -> np.ndarray:
+    """Which of a text's lines go: ``drop`` pairs everywhere, ``once`` pairs but for their first place."""
+    gone = np.zeros(end - begin, bool)
+    places: dict[bytes, int] = {}
+    for line, digest in lines.pairs(begin, end):
+        if digest in drop or (digest in once and line - places.setdefault(digest, line) > 1):
+            gone[line - begin:line - begin + 2] = True
+    # Blank lines follow their neighbours when both go.
+    solid = np.flatnonzero(gone | ~lines.blank[begin:end])
+    for a, b in zip(solid[:-1].tolist(), solid[1:].tolist()):
+        if b - a > 1 and gone[a] and gone[b]:
+            gone[a:b] = True
+    return gone
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         names = batch.schema.names
         at = names.index("text")
         texts = batch.column(at)
-        chunks = Chunks(texts)
+        lines = Lines(texts)
         removed = np.zeros(len(batch), np.int64)
-        drops = batch.column(names.index("_drop"))
+        drops, onces = (batch.column(names.index(name)) for name in ("_drop", "_once"))
         new = {}
         for row in np.flatnonzero(np.asarray(drops.is_valid())).tolist():
-            drop = set(drops[row].as_py())
-            once = set(batch.column(names.index("_once"))[row].as_py())
-            mine = range(*np.searchsorted(chunks.text, [row, row + 1]).tolist())
-            parts = []
-            for i in mine:
-                digest = int(chunks.digest[i])
-                if digest in drop and chunks.lines[i] > 1 and digest not in once:
-                    removed[row] += chunks.lines[i]
-                    continue
-                once.discard(digest)
-                parts.append(chunks.data[chunks.starts[i]:chunks.ends[i]].tobytes())
-            text = b"\n".join(parts).decode()
-            new[row] = text + "\n" * (bool(parts) and texts[row].as_py().endswith("\n"))
+            begin, end = lines.first[row:row + 2].tolist()
+            gone = _repeated(lines, begin, end, set(drops[row].as_py()), set(onces[row].as_py()))
+            removed[row] = gone.sum()
+            if removed[row]:
+                parts = [lines.raw[lines.starts[i]:lines.ends[i]] for i in (begin + np.flatnonzero(~gone)).tolist()]
+                ended = lines.raw[lines.ends[end - 1]:lines.ends[end - 1] + 1] == b"\n"
+                new[row] = b"\n".join(parts).decode() + "\n" * (bool(parts) and ended)
         if new:
             values = texts.to_pylist()
             for row, text in new.items():
@@ -135,5 +142,5 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = pa.array(values, texts.type)
         columns = [texts if i == at else c for i, c in enumerate(batch.columns)
                    if names[i] not in ("_drop", "_once")]
-        yield pa.record_batch([*columns, pa.array(chunks.line_counts), pa.array(removed)],
+        yield pa.record_batch([*columns, pa.array(lines.counts), pa.array(removed)],
                               names=[n for n in names if n not in ("_drop", "_once")] + ["n_lines", "n_removed"])
