@@ -5,13 +5,16 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wagespark.llm import (decontamination, fingerprints, jaccard_join, language_id, line_chunks,
                            suffix_dedup)
 from wagespark.llm.suffix_order import suffix_array
+from wagespark.llm.words import shingles, split_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, node string"
 
@@ -199,6 +202,28 @@ def test_leaks_are_found_at_any_place(spark, empty):
     assert decontamination.find_leaks(empty, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_changed_copies_above_the_limit_are_leaks():
+    """Copies with changed, dropped and added words, at every place; short items word for word."""
+    rng = random.Random(12)
+    items = [" ".join(f"w{rng.randrange(5000)}" for _ in range(5 + 3 * i)) for i in range(20)]
+    index = decontamination.ItemIndex(list(range(len(items))), items)
+    texts, due = [], []
+    for item, text in enumerate(items):
+        words = text.split()
+        for at in range(0, len(words), 3):
+            for changed in ([*words[:at], "other", *words[at + 1:]], [*words[:at], *words[at + 1:]],
+                            [*words[:at], "other", *words[at:]], [f"x{i}" for i in range(at)] + words[at:], words):
+                before, after = ([f"{side}{i}" for i in range(rng.randint(0, 9))] for side in "ab")
+                whole = " ".join([*before, *changed, *after])
+                hashes, _ = shingles(split_words(pa.array([whole])), 5)
+                best = max(index.similarity(Counter(hashes[i:i + len(words) - 4].tolist()), item)
+                           for i in range(len(hashes)))
+                texts.append(whole)
+                due.append(item if best >= decontamination.SIMILARITY else None)
+    found = index.leaks(pa.array(texts))
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[] if item is None else [item] for item in due]
+
+
 def test_languages_of_made_up_prose(spark, empty):
     rng = random.Random(2)
     sounds = {"aa": "ba ke lo mi", "bb": "schu tzen ßer ung", "cc": "ção nha ém lh"}

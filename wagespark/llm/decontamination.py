@@ -7,13 +7,16 @@
    exactly wherever it stands.
 2. Fingerprints within ``RADIUS`` bits of each other must agree, but for one
    bit, in one of four 16-bit blocks; a table per block finds them all.
-3. Each candidate passage is compared with its item by the Jaccard similarity
+3. Runs of ``RUN_WORDS`` words that a document shares with an item, wherever
+   they stand in either, give candidates too. A passage with 80% of an item's
+   shingles has such a run, so changed words do not hide it.
+4. Each candidate passage is compared with its item by the Jaccard similarity
    of their five-word shingles, repeats counted and shingles weighted by how
    few items have them. ``SIMILARITY`` or more is a leak.
 
 Items go to the tasks in blocks of bounded size. Items of fewer than
-``SHORTEST`` words (null ones too) say too little to be recognised and never
-match. Case does not matter, nor does the kind of white space.
+``RUN_WORDS`` words are one run as a whole. Those too short for a shingle (null
+ones too) say too little to be recognised and never match. Case does not matter, nor does the kind of white space.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ SHINGLE_WORDS = 5
 STRIDE = 4
 SHORTEST = 7
 RADIUS = 7
+RUN_WORDS = 8
+_RUN_BITS = np.uint64((1 << 20) - 1)
 # Bounds of what is sent to every task at once.
 BLOCK_ITEMS = 10_000
 BLOCK_CHARS = 20_000_000
@@ -71,6 +76,34 @@ class ItemClass:
     entries: list[np.ndarray]
 
 
+def _runs(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of all runs of so many words, from those of the shingles at both ends."""
+    apart = words - SHINGLE_WORDS
+    return hashes[:max(len(hashes) - apart, 0)] + np.uint64(2) * hashes[apart:]
+
+
+class RunTable:
+    """Where runs of one length stand in the items."""
+
+    def __init__(self, words: int, found: list[tuple[int, np.ndarray]]):
+        runs = np.concatenate([own for _, own in found])
+        order = np.argsort(runs, kind="stable")
+        self.words, self.runs = words, runs[order]
+        self.items = np.repeat([item for item, _ in found], [len(own) for _, own in found])[order]
+        self.offsets = np.concatenate([np.arange(len(own)) for _, own in found])[order]
+        self.known = np.zeros(int(_RUN_BITS) + 1, bool)
+        self.known[runs & _RUN_BITS] = True
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place among the shingles, item, and offset in the item of every shared run."""
+        runs = _runs(hashes, self.words)
+        at = np.flatnonzero(self.known[runs & _RUN_BITS])
+        low = np.searchsorted(self.runs, runs[at])
+        count = np.searchsorted(self.runs, runs[at], "right") - low
+        slot = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
+        return np.repeat(at, count), self.items[slot], self.offsets[slot]
+
+
 class ItemIndex:
     """A block of items, ready to be looked up by window fingerprints."""
 
@@ -91,6 +124,12 @@ class ItemIndex:
                     fingerprint = int(_packed(counts[None, :], length)[0])
                     by_length.setdefault(length, []).append((fingerprint, item, offset))
         self.classes = [self._tables(length, rows) for length, rows in sorted(by_length.items())]
+        by_words: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for item, size in enumerate(self.sizes.tolist()):
+            if size >= SHINGLE_WORDS:
+                width = min(size, RUN_WORDS)
+                by_words.setdefault(width, []).append((item, _runs(hashes[first[item]:first[item + 1]], width)))
+        self.run_tables = [RunTable(width, found) for width, found in sorted(by_words.items())]
 
     @staticmethod
     def _tables(length: int, rows: list[tuple[int, int, int]]) -> ItemClass:
@@ -108,9 +147,24 @@ class ItemIndex:
         return ItemClass(length, prints, np.array([row[1] for row in rows]),
                          np.array([row[2] for row in rows]), known, first, entries)
 
-    def candidates(self, words: Words) -> set[tuple[int, int]]:
-        """(start word, item) of passages whose window is near the item's."""
-        found: set[tuple[int, int]] = set()
+    def sharing(self, words: Words, hashes: np.ndarray, first: np.ndarray) -> set[tuple[int, int, int]]:
+        """(text, start word, item) of passages that share a run of words with the item."""
+        found: set[tuple[int, int, int]] = set()
+        for table in self.run_tables:
+            at, items, offsets = table.places(hashes)
+            text = np.searchsorted(first, at, "right") - 1
+            place = at - first[text]
+            start = words.first[text] + np.maximum(place - offsets, 0)
+            found.update(zip(text.tolist(), start.tolist(), items.tolist()))
+            # Where the text ends early, the passage may do better without changed words before the run.
+            cut = at + self.sizes[items] - SHINGLE_WORDS + 1 > first[text + 1]
+            start = words.first[text] + place
+            found.update(zip(text[cut].tolist(), start[cut].tolist(), items[cut].tolist()))
+        return found
+
+    def candidates(self, words: Words) -> set[tuple[int, int, int]]:
+        """(text, start word, item) of passages whose window is near the item's."""
+        found: set[tuple[int, int, int]] = set()
         total = len(words.hashes)
         padded = np.concatenate([words.hashes, np.zeros(-total % STRIDE, np.uint64)])
         steps = _bits(padded).reshape(-1, STRIDE, 64).sum(axis=1, dtype=np.uint8)
@@ -132,8 +186,9 @@ class ItemIndex:
                 slot = np.arange(count.sum()) + np.repeat(group.first[block][value] - (np.cumsum(count) - count), count)
                 entry, window = group.entries[block][slot], np.repeat(window, count)
                 near = np.bitwise_count(prints[window] ^ group.prints[entry]) <= RADIUS
-                found.update(zip((at[window[near]] - group.offsets[entry[near]]).tolist(),
-                                 group.items[entry[near]].tolist()))
+                text = np.searchsorted(words.first, at[window[near]], "right") - 1
+                start = np.maximum(at[window[near]] - group.offsets[entry[near]], words.first[text])
+                found.update(zip(text.tolist(), start.tolist(), group.items[entry[near]].tolist()))
         return found
 
     def similarity(self, passage: Counter, item: int) -> float:
@@ -149,9 +204,7 @@ class ItemIndex:
         words = split_words(texts)
         hashes, first = shingles(words, SHINGLE_WORDS)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for start, item in sorted(self.candidates(words)):
-            text = int(np.searchsorted(words.first, start + STRIDE, "right")) - 1
-            start = max(start, int(words.first[text]))
+        for text, start, item in sorted(self.candidates(words) | self.sharing(words, hashes, first)):
             begin = int(first[text]) + start - int(words.first[text])
             stop = min(begin + int(self.sizes[item]) - SHINGLE_WORDS + 1, int(first[text + 1]))
             alike = self.similarity(Counter(hashes[begin:stop].tolist()), item)
