@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagespark.llm import decontamination, jaccard_join, language_id, line_chunks, source_mix
@@ -44,10 +44,16 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep what the mix of sources takes, with the number of copies."""
-    mixed = source_mix.mix(source_mix.with_sizes(docs).select("doc_id", "source", "size"))
-    taken = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").join(taken, "doc_id")
+    """Keep what the mix of sources takes, with the number of copies.
+
+    Ids may be null or repeated, so the mix sees a digest of each row instead;
+    rows with equal digests are numbered and take one decision each.
+    """
+    keyed = docs.drop("copies").withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "source", "text"))
+    number = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    mixed = source_mix.mix(source_mix.with_sizes(keyed).select(F.col("_key").alias("doc_id"), "source", "size"))
+    taken = mixed.where("copies > 0").select(F.col("doc_id").alias("_key"), "copies").withColumn("_number", number)
+    return keyed.withColumn("_number", number).join(taken, ["_key", "_number"]).drop("_key", "_number")
 
 
 STAGES = [
