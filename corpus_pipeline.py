@@ -33,8 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of alike ones."""
-    groups = jaccard_join.group_alike(docs)
-    return docs.join(groups.where("doc_id <> component_id"), "doc_id", "left_anti").select(docs.columns)
+    return jaccard_join.keep_first(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from wagespark.llm import jaccard_join
+
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -24,3 +26,23 @@ def test_mix_keeps_rows_without_or_with_shared_ids(spark):
     found = corpus_pipeline.mix_sources(spark, table(spark, rows), "").collect()
     assert Counter((r["doc_id"], r["text"], r["copies"]) for r in found) == Counter(
         (doc_id, text, 1) for doc_id, text, _ in rows)
+
+
+def test_one_row_of_each_alike_group_stays(spark):
+    near = prose("n", 80)
+    rows = [(1, prose("a"), "s"), (1, prose("a"), "s"), (None, prose("b"), "s"), (None, prose("b"), "s"),
+            (None, prose("c"), "s"), (4, prose("c"), "s"), (5, near + " z", "s"), (5, near + " y", "s"),
+            (6, prose("d"), "s"), (6, prose("e"), "s"), (None, None, "s"), (9, " ", "s")]
+    found = corpus_pipeline.remove_near_copies(spark, table(spark, rows), "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in found) == Counter([
+        (1, prose("a")), (None, prose("b")), (4, prose("c")), (5, near + " y"), (6, prose("d")), (6, prose("e")),
+        (None, None), (9, " ")])
+
+
+def test_links_of_rows_without_or_with_shared_ids(spark):
+    """Near copies whose other text, under the same id or none, is unlike."""
+    rows = [(2, prose("x"), "s"), (2, prose("p", 80) + " q", "s"), (3, prose("p", 80), "s"),
+            (None, prose("r", 80), "s"), (4, prose("r", 80) + " q", "s")]
+    found = jaccard_join.group_alike(table(spark, rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in found) == [
+        (0, 76, 4), (2, 36, 2), (2, 77, 2), (3, 76, 2), (4, 77, 4)]

@@ -35,6 +35,7 @@ from wagespark.llm.components import components
 from wagespark.llm.tables import settle
 from wagespark.llm.words import mix, pieces, shingles, split_words
 
+WORD = r"[^\x20\x09-\x0D]"
 # A shingle in more sets than this is looked up in pairs only.
 FREQUENT = 10
 # Sets in a block of a large group, and shingles compared at once.
@@ -100,8 +101,9 @@ def _counted(hashes: np.ndarray, first: np.ndarray, rule: Likeness) -> np.ndarra
 def _describe(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         hashes, first = _sets(batch.column(1), rule)
-        yield pa.record_batch([batch.column(0), pa.array(_digests(hashes, first)), pa.array(np.diff(first)),
-                               pa.array(_counted(hashes, first, rule))], names=["doc_id", "node", "n", "counted"])
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(_digests(hashes, first)),
+                               pa.array(np.diff(first)), pa.array(_counted(hashes, first, rule))],
+                              names=["doc_id", "row_key", "node", "n", "counted"])
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.RecordBatch]:
@@ -180,13 +182,42 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
                   .mapInArrow(lambda batches: _common(batches, rule), "a long, b long"))
 
 
+def _row_key() -> Column:
+    """Tells rows apart unless both id and text are equal; ids may be null or repeated."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def group_alike(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id of its component)."""
-    rows = docs.select("doc_id", "text")
+    described, named = _grouped(docs, rule)
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return (described.join(named.join(smallest, "component").select("node", "component_id"), "node", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"),
+                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def keep_first(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
+    """``docs`` with one row of each component: the smallest by doc_id (null last), then by text.
+
+    Rows without words are in no component and all stay.
+    """
+    described, named = _grouped(docs, rule)
+    component = (described.where("n > 0").select("row_key", "node").distinct()
+                 .join(named.select("node", "component"), "node").select("row_key", "component"))
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id", "text"))
+    kept = (docs.withColumn("row_key", _row_key()).join(component, "row_key")
+            .groupBy("component").agg(first.alias("row")).select("row.*"))
+    return kept.union(docs.where(~F.coalesce(F.col("text").rlike(WORD), F.lit(False))))
+
+
+def _grouped(docs: DataFrame, rule: Likeness) -> tuple[DataFrame, DataFrame]:
+    """What is known of each row, and the component and smallest doc_id of each set."""
+    rows = docs.select("doc_id", "text", _row_key().alias("row_key"))
     described = settle(rows.mapInArrow(
-        lambda batches: _describe(batches, rule), "doc_id long, node long, n long, counted long"))
+        lambda batches: _describe(batches, rule), "doc_id long, row_key long, node long, n long, counted long"))
     nodes = described.where("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("counted").alias("counted"))
+        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"),
+        F.first("n").alias("n"), F.first("counted").alias("counted"))
     entries = settle(_index(rows, nodes, rule))
     texts = _candidate_texts(rows, entries, nodes)
     typical = entries.groupBy("key").agg(F.min(F.struct("own", "node", "n")).alias("top"),
@@ -197,12 +228,8 @@ def group_alike(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     labels = components(links)
     links = links.union(_left_apart(entries, typical, labels, texts, rule))
     labels = components(links)
-    named = (nodes.select("node", "first_id").join(labels, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (described.join(named.join(smallest, "component").select("node", "component_id"), "node", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    return described, (nodes.select("node", "first_id").join(labels, "node", "left")
+                       .withColumn("component", F.coalesce("component", "node")))
 
 
 def _index(rows: DataFrame, nodes: DataFrame, rule: Likeness) -> DataFrame:
@@ -221,11 +248,11 @@ def _index(rows: DataFrame, nodes: DataFrame, rule: Likeness) -> DataFrame:
 
 
 def _candidate_texts(rows: DataFrame, entries: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The text of one document per set that shares an index entry."""
+    """The text of one row per set that shares an index entry."""
     crowded = entries.groupBy("key").count().where("count > 1")
     wanted = entries.join(crowded, "key", "left_semi").select("node").distinct()
-    chosen = nodes.join(wanted, "node", "left_semi").select("node", F.col("first_id").alias("doc_id"))
-    return settle(rows.join(chosen, "doc_id").select("node", "text").dropDuplicates(["node"]))
+    chosen = nodes.join(wanted, "node", "left_semi").select("node", "row_key")
+    return settle(rows.join(chosen, "row_key").select("node", "text").dropDuplicates(["node"]))
 
 
 def _left_apart(entries: DataFrame, typical: DataFrame, labels: DataFrame, texts: DataFrame,
