@@ -16,12 +16,16 @@ from wagespark.llm import decontamination, jaccard_join, language_id, line_chunk
 from wagespark.session import table_path
 from wagespark.sources.tables import read_table, table_location
 
+# From this score on, the language found replaces the one a document states.
+CLEAR_SCORE = 0.99
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; fill in missing languages."""
+    """Drop documents without any letter; fill in missing languages and correct clearly wrong ones."""
     model = language_id.learn(docs.select("doc_id", "text", "lang"))
     known = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = F.when(F.col("lang").isNull() | (F.col("score") >= CLEAR_SCORE), F.col("lang_pred"))
+    return known.withColumn("lang", F.coalesce(found, "lang")).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -46,3 +47,15 @@ def test_links_of_rows_without_or_with_shared_ids(spark):
     found = jaccard_join.group_alike(table(spark, rows)).collect()
     assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in found) == [
         (0, 76, 4), (2, 36, 2), (2, 77, 2), (3, 76, 2), (4, 77, 4)]
+
+
+def test_clearly_wrong_languages_are_corrected(spark):
+    """Two invented languages; the last documents state the other one, or none."""
+    rng = random.Random(3)
+    sounds = {"aa": "ba ke lo mi", "bb": "schu tzen ung fer"}
+    rows = [(i, " ".join("".join(rng.choices(sounds[name].split(), k=3)) for _ in range(40)), name)
+            for i, name in enumerate(["aa", "bb"] * 400)]
+    stated = {796: "bb", 797: "aa", 798: None, 799: None}
+    docs = spark.createDataFrame([(i, text, stated.get(i, name), "s", len(text)) for i, text, name in rows], DOCS)
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert found == {i: name for i, _, name in rows}
