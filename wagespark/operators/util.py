@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import table_path
+from ..session import delete_at_exit, table_path
 
 SMALL_ROWS = 100_000
 
@@ -22,6 +22,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a table of its own."""
     path = table_path(df.sparkSession, "intermediate", uuid.uuid4().hex)
     df.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -75,3 +75,9 @@ def input_tag(*paths: str) -> str:
     """Short stable tag for a set of input paths, used to name outputs."""
     digest = hashlib.sha1("\n".join(os.path.abspath(p) for p in paths).encode())
     return digest.hexdigest()[:12]
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the written table at ``path`` deleted when the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
