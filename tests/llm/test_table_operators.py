@@ -44,7 +44,8 @@ def test_toxic_words_are_found_in_new_texts(spark):
         return " ".join(words)
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(labelled.drop("toxic"), labelled.drop("text"))
     fresh = [(i, text(i % 2), i % 2) for i in range(100)] + [(200, None, 0), (201, "", 0)]
     found = toxicity.score(spark.createDataFrame(fresh, "doc_id long, text string, toxic int"), model).collect()
     right = [(row["score"] >= 0.5) == bool(row["toxic"]) for row in found]

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagespark.llm.tables import Shared
 from wagespark.llm.words import Words, pieces, shingles, split_words
 
 SIMILARITY = 0.8
@@ -234,17 +235,18 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     for number in range(blocks):
         rows = items.where((block == number) & F.col("text").isNotNull()).orderBy("item_id", "text").collect()
         index = ItemIndex([row["item_id"] for row in rows], [row["text"] for row in rows])
-        held = spark.sparkContext.broadcast(index)
+        held = Shared(spark, index)
         found = found.mapInArrow(_searcher(held), schema)
     return found
 
 
 def _searcher(held):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = held.get()
         for batch in pieces(batches):
             at, text = (batch.schema.get_field_index(name) for name in ("leaks", "text"))
             before = batch.column(at)
-            leaks = [(a or []) + b for a, b in zip(before.to_pylist(), held.value.leaks(batch.column(text)))]
+            leaks = [(a or []) + b for a, b in zip(before.to_pylist(), index.leaks(batch.column(text)))]
             columns = list(batch.columns)
             columns[at] = pa.array(leaks, before.type)
             yield pa.record_batch(columns, names=batch.schema.names)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagespark.llm.tables import Shared
 from wagespark.llm.words import pieces, text_bytes
 
 UNDETERMINED = "und"
@@ -134,12 +135,13 @@ def learn(labelled: DataFrame, sample_docs: int = 64, sample_bytes: int = 24_000
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1, how clearly it won)."""
-    held = docs.sparkSession.sparkContext.broadcast(model)  # languages x sample size
+    held = Shared(docs.sparkSession, model)  # languages x sample size
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = held.get()
         for batch in pieces(batches, "_lower"):
             at = batch.schema.get_field_index("_lower")
-            names, scores = _predict(batch.column(at), held.value)
+            names, scores = _predict(batch.column(at), known)
             columns = [*(c for i, c in enumerate(batch.columns) if i != at), names, scores]
             yield pa.record_batch(columns, names=[*(n for n in batch.schema.names if n != "_lower"),
                                                   "lang_pred", "score"])

@@ -1,13 +1,19 @@
-"""Cutting lineage through the shared folder that ``spark.checkpoint.dir`` names."""
+"""Handing tables to later steps and values to all tasks.
+
+Tables go through the shared folder that ``spark.checkpoint.dir`` names, which
+also cuts their lineage.
+"""
 
 from __future__ import annotations
 
 import gc
+import pickle
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from wagespark.session import shared_dir, table_path
+from wagespark.session import delete_at_exit, shared_dir, table_path
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -30,10 +36,11 @@ def settle(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame) -> DataFrame:
     """Like :func:`settle`, as a Parquet table: smaller, and later steps read only
-    the columns they need."""
+    the columns they need. It is deleted when the application ends."""
     spark = df.sparkSession
     path = table_path(spark, f"step-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    delete_at_exit(spark, path)
     del df
     _release(spark)
     return spark.read.parquet(path)
@@ -42,3 +49,16 @@ def store(df: DataFrame) -> DataFrame:
 def _release(spark: SparkSession) -> None:
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+
+
+class Shared:
+    """A value of bounded size for all tasks.
+
+    It travels with the code of its class, so executors need no copy of this package.
+    """
+
+    def __init__(self, spark: SparkSession, value: object) -> None:
+        self._held = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def get(self):
+        return pickle.loads(self._held.value)

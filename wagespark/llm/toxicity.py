@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagespark.llm.tables import Shared
 from wagespark.llm.words import byte_codes, pieces, span_hashes, text_bytes, word_spans
 
 CHAIN = 64
@@ -109,19 +110,22 @@ def text_evidence(share: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray
     return np.log(np.bincount(text, share**2, texts) + _TINY)
 
 
-def learn(labelled: DataFrame, sample_docs: int = 1000, sample_chars: int = 10_000) -> ToxicityModel:
-    """Fit on rows of (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = 1000, sample_chars: int = 10_000) -> ToxicityModel:
+    """Fit on texts of ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most about ``sample_docs`` documents of each label are used, chosen by
-    a hash of their id, with at most ``sample_chars`` characters each.
+    a hash of their id, with at most ``sample_chars`` characters each. They are
+    chosen among the labels, so only the chosen texts are moved.
     """
-    usable = labelled.where("toxic in (0, 1) and text is not null")
+    usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     totals = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     drawn = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) / 1e6
     limit = F.when(F.col("toxic") == 1, sample_docs / totals.get(1, 1)).otherwise(
         sample_docs / totals.get(0, 1))
-    rows = (usable.where(drawn < limit).orderBy(drawn, F.xxhash64("text"))
-            .select(F.substring("text", 1, sample_chars).alias("text"), "toxic").collect())
+    chosen = usable.where(drawn < limit).distinct()  # about two samples
+    rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+            .select(F.substring("text", 1, sample_chars).alias("text"), "toxic", drawn.alias("drawn"))
+            .orderBy("drawn", F.xxhash64("text")).limit(4 * sample_docs).collect())
     once = {row["text"]: row["toxic"] for row in rows}  # copies are no further evidence
     return fit(pa.array(list(once), pa.string()), np.array(list(once.values()), bool),
                {label: totals.get(label, 0) for label in (0, 1)})
@@ -197,11 +201,12 @@ def _dividing_line(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.n
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``spans`` (character start, length, probability)."""
-    held = docs.sparkSession.sparkContext.broadcast(model)  # a table of fixed size
+    held = Shared(docs.sparkSession, model)  # a table of fixed size
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = held.get()
         for batch in pieces(batches):
-            scores, spans = _score(batch.column(batch.schema.get_field_index("text")), held.value)
+            scores, spans = _score(batch.column(batch.schema.get_field_index("text")), known)
             yield pa.record_batch([*batch.columns, scores, spans],
                                   names=[*batch.schema.names, "score", "spans"])
 
