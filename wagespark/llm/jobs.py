@@ -1,8 +1,8 @@
 """Corpus jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars),
-``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic) and
-``pages`` (page_id, url, html) as Parquet.
+``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagespark.llm import (
-    decontamination, fingerprints, jaccard_join, language_id, line_chunks, source_mix,
-    suffix_dedup, toxicity, url_templates,
+    decontamination, fingerprints, hard_negatives, jaccard_join, language_id, lexical_search, line_chunks,
+    source_mix, suffix_dedup, toxicity, url_templates,
 )
 from wagespark.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold_of("doc_id", 5) == 0, F.lit(False))
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = toxicity.score(docs, toxicity.learn(docs.join(labels, "doc_id")))
+    scored = toxicity.score(docs, toxicity.learn(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
@@ -91,3 +91,19 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long byte strings that each document loses to earlier documents."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def search_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Every seventh label is moved to the next one, so that near rows of another
+    label exist even where labels follow the vectors closely.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
