@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 
 SURVEY_TABLES = ["person_records", "employment_records", "deliveries", "departments",
                  "upload_lines"]
@@ -69,3 +70,10 @@ def compare_query(spark, fn, sql: str, data_dir: str, rel: float = 1e-7) -> int:
     assert names == df.columns, f"columns {df.columns} != {names}"
     assert_same_rows(rows, expected, names, rel)
     return len(rows)
+
+
+def arrays(data_dir: str, query: str) -> dict:
+    """Columns of a DuckDB query as NumPy arrays; missing numbers are NaN."""
+    found = duck(data_dir).execute(query).fetchnumpy()
+    return {name: column if column.dtype.kind in "OUM" else np.ma.filled(column.astype(float), np.nan)
+            for name, column in found.items()}

@@ -10,13 +10,13 @@ import os
 
 import pytest
 
-from wagespark.plans import describe, diagnostics, loading, models, preparation
+from wagespark.plans import describe, diagnostics, distribution, loading, models, population, preparation
 from wagespark.plans.reference_sql import BY_QUERY
 
 from .compare import compare_query
 
 JOBS = {}
-for module in (describe, diagnostics, loading, models, preparation):
+for module in (describe, diagnostics, distribution, loading, models, population, preparation):
     for name in BY_QUERY:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -9,8 +9,9 @@ become a wage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # Leading or trailing white space, Unicode spaces included.
 EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
@@ -31,6 +32,13 @@ def parse_decimal(c: Column | str) -> Column:
     return finite(value)
 
 
+def number(df: DataFrame, column: str) -> Column:
+    """A numeric column as it is, or a text column parsed; NULL unless finite."""
+    if isinstance(df.schema[column].dataType, NumericType):
+        return finite(F.col(column).cast("double"))
+    return parse_decimal(column)
+
+
 def finite(c: Column) -> Column:
     """NULL for NaN and for positive or negative infinity."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)

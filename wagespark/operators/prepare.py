@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import finite, parse_decimal
+from ..functions.numbers import finite, number
 from .quantiles import exact_quantiles
+from .util import materialize
 
 # Average number of weeks in a month, used to turn weekly hours monthly.
 WEEKS_PER_MONTH = 4.33
@@ -30,14 +31,19 @@ SCHOOL_START_AGE = 6
 
 @dataclass(frozen=True)
 class Roles:
-    """Source column of each model role, and the table it comes from."""
+    """Source column of each model role.
+
+    Without an ``hours`` column, ``income`` is an hourly wage already. ``woman`` is the
+    code that stands for women in the ``sex`` column.
+    """
 
     income: str = "p6500"
-    hours: str = "p6800"
+    hours: str | None = "p6800"
     informal: str = "informal"
     education: str = "p3042"
     age: str = "p6040"
     sex: str = "p3271"
+    woman: int = 2
 
 
 DEFAULT_ROLES = Roles()
@@ -55,6 +61,8 @@ def bind_roles(employment: DataFrame, person: DataFrame,
     out = []
     for role in ("income", "hours", "informal", "education", "age", "sex"):
         column = getattr(roles, role)
+        if role == "hours" and column is None:
+            continue
         table, df = (("employment_records", employment) if role in EMPLOYMENT_ROLES
                      else ("person_records", person))
         present = column in df.columns
@@ -65,15 +73,13 @@ def bind_roles(employment: DataFrame, person: DataFrame,
 
 
 def derive_wage_variables(merged: DataFrame, key: list[str],
-                          roles: Roles = DEFAULT_ROLES,
-                          hours_are_weekly: bool = True) -> DataFrame:
+                          roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Add income, hours, wage, log wage, experience and the female flag.
 
-    No row is dropped. With ``hours_are_weekly=False`` the income column is
-    taken as an hourly wage already and hours are not used.
+    No row is dropped.
     """
-    income = parse_decimal(roles.income)
-    if hours_are_weekly:
+    income = number(merged, roles.income)
+    if roles.hours is not None:
         monthly_hours = F.col(roles.hours).cast("double") * F.lit(WEEKS_PER_MONTH)
         wage = F.try_divide(F.col("income"), F.col("monthly_hours"))
     else:
@@ -99,7 +105,7 @@ def derive_wage_variables(merged: DataFrame, key: list[str],
             .select(*key, *keep, "income", "monthly_hours", "hourly_wage", "log_wage",
                     "education", "age", "experience",
                     (F.col("experience") * F.col("experience")).alias("experience_sq"),
-                    F.when(F.col(roles.sex) == 2, 1).otherwise(0).cast("int").alias("female"),
+                    F.when(F.col(roles.sex) == roles.woman, 1).otherwise(0).cast("int").alias("female"),
                     informal.alias("informal")))
 
 
@@ -165,3 +171,9 @@ def education_bands(df: DataFrame, column: str = "education") -> DataFrame:
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
         order = F.when(cond, F.lit(rank)) if order is None else order.when(cond, F.lit(rank))
     return df.withColumns({"education_band": label, "band_order": order.cast("int")})
+
+
+def analysis_rows(source: DataFrame, key: list[str], roles: Roles) -> DataFrame:
+    """All steps from a source with the roles' columns to the analysis table."""
+    valid = filter_valid(materialize(derive_wage_variables(source, key, roles)))
+    return education_bands(trim_wages(valid, wage_cutoffs(valid)))

@@ -11,9 +11,9 @@ Everything is computed with aggregations that combine on the map side, so
 a repeated row or a heavily revised key never gathers into one task:
 
 * repeats collapse in ``groupBy(all columns).count()``;
-* per key, ``max(struct(loaded_at, row))`` and ``min(struct(-loaded_at, row))``
-  give the greatest and least distinct row at the latest time. The key is
-  unambiguous exactly when both are the same row;
+* per key, ``max(struct(loaded_at, digest, row))`` and ``min(struct(-loaded_at, digest))``
+  give the greatest and least digest of a row at the latest time. The key is
+  unambiguous exactly when both are the same;
 * quarantined rows are picked from the raw rows by a semi join with the
   (few) ambiguous keys before their repeats are removed.
 """
@@ -63,24 +63,26 @@ class ModuleState:
     quarantined: DataFrame
 
 
-def key_summary(raw: DataFrame) -> DataFrame:
+def key_summary(raw: DataFrame, latest: bool = True) -> DataFrame:
     """One row per person key: distinct rows, uniqueness and the latest row.
 
     This is the one aggregation over all keyed rows; current records,
-    quarantine and load counts are derived from it.
+    quarantine and load counts are derived from it. With ``latest=False`` the
+    first row a key was delivered with takes the place of the latest.
     """
     columns = raw.columns
     keyed = raw.where(~missing_key(raw))
     distinct = (keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
                 .withColumn("person_seq", person_seq(raw)))
     row = F.struct(*[F.col(c) for c in columns])
+    # Nulls leave a hash as it is, so their places are hashed too.
+    digest = F.xxhash64(*columns, *[F.isnull(c) for c in columns]).alias("digest")
+    time = F.unix_micros("loaded_at") if latest else -F.unix_micros("loaded_at")
     return distinct.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.max(F.struct(F.col("loaded_at").alias("t"), row.alias("r"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("loaded_at")).alias("t"),
-                       row.alias("r"))).alias("lo"),
-    ).select(*KEY, "distinct_rows", "hi", F.col("hi.r").eqNullSafe(F.col("lo.r"))
-             .alias("unique"))
+        F.max(F.struct(time.alias("t"), digest, row.alias("r"))).alias("hi"),
+        F.min(F.struct((-time).alias("t"), digest)).alias("lo"),
+    ).select(*KEY, "distinct_rows", "hi", (F.col("hi.digest") == F.col("lo.digest")).alias("unique"))
 
 
 def resolve_module(raw: DataFrame, module: str, keys: DataFrame | None = None) -> ModuleState:

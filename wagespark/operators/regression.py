@@ -75,9 +75,15 @@ def solve_normal_equations(xtx: np.ndarray) -> tuple[np.ndarray, int]:
     The rank is read from the matrix scaled to unit diagonal, which removes
     the effect of the terms' units. A full-rank system is inverted in that
     scaling; a short-rank one gets the pseudo-inverse of the unscaled
-    matrix, whose solution is the minimum-norm one.
+    matrix, whose solution is the minimum-norm one. Terms that are 0
+    throughout get zeros and leave the others as they are.
     """
     k = xtx.shape[0]
+    used = np.diag(xtx) > 0
+    if not used.all() and used.any():
+        g = np.zeros((k, k))
+        g[np.ix_(used, used)], rank = solve_normal_equations(xtx[np.ix_(used, used)])
+        return g, rank
     d = np.sqrt(np.clip(np.diag(xtx), 0.0, None))
     d[d == 0] = 1.0
     scaled = xtx / np.outer(d, d)

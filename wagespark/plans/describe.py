@@ -108,15 +108,10 @@ def education_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged, valid and kept records, and how many were dropped."""
-    parts = [stages.merged_records(spark, data_dir).select(F.lit("m").alias("stage")),
-             stages.valid_rows(spark, data_dir).select(F.lit("v").alias("stage")),
-             _analysis(spark, data_dir).select(F.lit("k").alias("stage"))]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    counts = rows.agg(*[F.count_if(F.col("stage") == s).alias(s) for s in ("m", "v", "k")])
-    return counts.select(
-        F.col("m").alias("merged_rows"), F.col("v").alias("valid_rows"),
-        F.col("k").alias("kept_rows"), (F.col("m") - F.col("k")).alias("dropped_rows"),
-        (F.col("v") - F.col("k")).alias("trimmed_rows"))
+    merged, valid, kept = F.col("merged"), F.col("valid"), F.col("kept")
+    return stages.row_counts(spark, data_dir).select(
+        merged.alias("merged_rows"), valid.alias("valid_rows"), kept.alias("kept_rows"),
+        (merged - kept).alias("dropped_rows"), (valid - kept).alias("trimmed_rows"))
 
 
 def informality_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame:

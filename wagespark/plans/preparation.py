@@ -7,6 +7,8 @@ shared folder and read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ..operators.records import KEY
 from ..sources import tables
 from . import stages
 
+LOG = logging.getLogger(__name__)
+
 DERIVED_COLUMNS = [*KEY, "dpto", "income", "monthly_hours", "hourly_wage", "log_wage",
                    "education", "age", "experience", "experience_sq", "female", "informal"]
 ANALYSIS_COLUMNS = DERIVED_COLUMNS + ["education_band", "band_order"]
@@ -85,7 +89,13 @@ def trim_wage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis table: merged, derived, validated, trimmed and banded."""
-    analysis = stages.analysis_table(spark, data_dir)
-    stages.require_rows(analysis, "analysis rows")
-    return analysis.select(*ANALYSIS_COLUMNS)
+    """The analysis table: merged, derived, validated, trimmed and banded.
+
+    The numbers of rows kept and dropped are logged and written beside the table.
+    """
+    rows = stages.row_counts(spark, data_dir).first()
+    LOG.info("analysis table: %d of %d merged records kept, %d dropped as invalid, %d as wage outliers",
+             rows["kept"], rows["merged"], rows["merged"] - rows["valid"], rows["valid"] - rows["kept"])
+    if not rows["kept"]:
+        raise ValueError("no analysis rows remain after cleaning")
+    return stages.analysis_table(spark, data_dir).select(*ANALYSIS_COLUMNS)

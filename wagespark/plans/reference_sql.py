@@ -340,7 +340,29 @@ SELECT * FROM (VALUES
   ('sex', 'person_records', 'p3271', true)) AS t(role, source_table, column_name, present)"""
 
 # Query name -> reference SQL.
+WAGE_INEQUALITY_BY_DEPARTMENT = f"""WITH {ANALYSIS_CTES},
+g AS (SELECT dpto, hourly_wage AS w FROM analysis UNION ALL SELECT NULL, hourly_wage FROM analysis),
+r AS (SELECT *, row_number() OVER (PARTITION BY dpto ORDER BY w) AS i,
+             count(*) OVER (PARTITION BY dpto) AS n FROM g)
+SELECT dpto, count(*) AS n, quantile_cont(w, 0.1) AS p10, quantile_cont(w, 0.5) AS p50,
+       quantile_cont(w, 0.9) AS p90, quantile_cont(w, 0.9) / quantile_cont(w, 0.1) AS p90_p10,
+       sum((2 * i - n - 1) * w) / (count(*) * sum(w)) AS gini FROM r GROUP BY dpto"""
+
+MONTHLY_LABOUR_INDICATORS = f"""WITH {ANALYSIS_CTES},
+x AS (SELECT p.survey_month, p.dpto, coalesce(p.fex_c, 0) AS w, e.directorio IS NOT NULL AS employed,
+             e.informal, a.hourly_wage
+      FROM p_cur p LEFT JOIN e_cur e USING ({_CURRENT_KEYS}) LEFT JOIN analysis a USING ({_CURRENT_KEYS})
+      WHERE p.p6040 BETWEEN 15 AND 65),
+s AS (SELECT survey_month, dpto, sum(w) AS working_age, coalesce(sum(w) FILTER (employed), 0) AS employed,
+             sum(w) FILTER (informal = 1) AS inf, sum(w) FILTER (informal IS NOT NULL) AS known,
+             sum(w * hourly_wage) AS pay, sum(w) FILTER (hourly_wage IS NOT NULL) AS paid
+      FROM x GROUP BY GROUPING SETS ((survey_month, dpto), (survey_month)))
+SELECT survey_month, dpto, working_age, employed, 100 * employed / nullif(working_age, 0) AS employment_rate,
+       100 * coalesce(inf, 0) / nullif(known, 0) AS informal_rate, pay / nullif(paid, 0) AS mean_hourly_wage FROM s"""
+
 BY_QUERY = {
+    "wage_inequality_by_department": WAGE_INEQUALITY_BY_DEPARTMENT,
+    "monthly_labour_indicators": MONTHLY_LABOUR_INDICATORS,
     "current_person_records": CURRENT_PERSON_RECORDS,
     "current_employment_records": CURRENT_EMPLOYMENT_RECORDS,
     "quarantine_survey_rows": QUARANTINE_SURVEY_ROWS,

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import merge, prepare, records
 from ..session import input_tag, table_path
@@ -31,6 +33,27 @@ _LOCKS: dict[tuple[str, str, str], threading.Lock] = defaultdict(threading.Lock)
 KEY = records.KEY
 
 
+@dataclass(frozen=True)
+class Choices:
+    """What an analysis is built from.
+
+    ``version`` is ``current`` for records with all corrections, or ``first`` for records
+    as first delivered. ``roles`` names the columns that the model's variables come from.
+    """
+
+    version: str = "current"
+    roles: prepare.Roles = prepare.DEFAULT_ROLES
+
+    def name(self, table: str) -> str:
+        """Name of a written table that depends on these choices."""
+        if self == DEFAULT_CHOICES:
+            return table
+        return "-".join(map(str, [table, self.version, *astuple(self.roles)]))
+
+
+DEFAULT_CHOICES = Choices()
+
+
 def _signature(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """Tag of the input files: path, length and time of change, in any file system."""
     parts = []
@@ -68,9 +91,14 @@ def module_state(spark: SparkSession, data_dir: str, module: str) -> records.Mod
     return records.resolve_module(raw, module, keys)
 
 
-def current_records(spark: SparkSession, data_dir: str, module: str) -> DataFrame:
-    """Current-record table of one module (written)."""
+def current_records(spark: SparkSession, data_dir: str, module: str,
+                    version: str = "current") -> DataFrame:
+    """Current-record table of one module, or that of first-delivered records (written)."""
     table = tables.MODULE_TABLES[module]
+    if version == "first":
+        raw = tables.read_table(spark, data_dir, table)
+        return stage(spark, data_dir, f"first_{module}", [table], lambda: records.resolve_module(
+            raw, module, records.key_summary(raw, latest=False)).current)
     return stage(spark, data_dir, f"current_{module}", [table],
                  lambda: module_state(spark, data_dir, module).current)
 
@@ -84,44 +112,73 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(spark, data_dir, "quarantine", [tables.PERSON, tables.EMPLOYMENT], build)
 
 
-def merged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current employment records with the current person record attached."""
-    return stage(
-        spark, data_dir, "merged", [tables.PERSON, tables.EMPLOYMENT],
-        lambda: merge.merge_current(current_records(spark, data_dir, "employment"),
-                                    current_records(spark, data_dir, "person"), KEY))
+def merged_records(spark: SparkSession, data_dir: str,
+                   choices: Choices = DEFAULT_CHOICES) -> DataFrame:
+    """Current employment records with the current person record attached.
+
+    Fails if a column that a role is bound to is absent.
+    """
+    roles = choices.roles
+
+    def build():
+        employment, person = (current_records(spark, data_dir, module, choices.version)
+                              for module in ("employment", "person"))
+        prepare.bind_roles(employment, person, roles)
+        return merge.merge_current(employment, person, KEY,
+                                   ["dpto", roles.income, roles.hours, roles.informal],
+                                   [roles.age, roles.sex, roles.education])
+    return stage(spark, data_dir, choices.name("merged"), [tables.PERSON, tables.EMPLOYMENT], build)
 
 
-def derived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_rows(spark: SparkSession, data_dir: str,
+                 choices: Choices = DEFAULT_CHOICES) -> DataFrame:
     """Merged records with wage, experience and the female flag (written).
 
     Writing the derived columns before filtering matters: a filter over the
     unwritten projection would be pushed below it, and the income parsing
     would run once per predicate instead of once per row.
     """
-    return stage(spark, data_dir, "derived", [tables.PERSON, tables.EMPLOYMENT],
-                 lambda: prepare.derive_wage_variables(merged_records(spark, data_dir), KEY))
+    return stage(spark, data_dir, choices.name("derived"), [tables.PERSON, tables.EMPLOYMENT],
+                 lambda: prepare.derive_wage_variables(merged_records(spark, data_dir, choices),
+                                                       KEY, choices.roles))
 
 
-def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_rows(spark: SparkSession, data_dir: str,
+               choices: Choices = DEFAULT_CHOICES) -> DataFrame:
     """Derived rows that pass the validity filter."""
-    return prepare.filter_valid(derived_rows(spark, data_dir))
+    return prepare.filter_valid(derived_rows(spark, data_dir, choices))
 
 
-def wage_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def wage_cutoffs(spark: SparkSession, data_dir: str,
+                 choices: Choices = DEFAULT_CHOICES) -> DataFrame:
     """Exact 1st and 99th hourly-wage percentiles of the valid rows (written)."""
-    return stage(spark, data_dir, "cutoffs", [tables.PERSON, tables.EMPLOYMENT],
-                 lambda: prepare.wage_cutoffs(valid_rows(spark, data_dir)))
+    return stage(spark, data_dir, choices.name("cutoffs"), [tables.PERSON, tables.EMPLOYMENT],
+                 lambda: prepare.wage_cutoffs(valid_rows(spark, data_dir, choices)))
 
 
-def trimmed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.trim_wages(valid_rows(spark, data_dir), wage_cutoffs(spark, data_dir))
+def trimmed_rows(spark: SparkSession, data_dir: str,
+                 choices: Choices = DEFAULT_CHOICES) -> DataFrame:
+    return prepare.trim_wages(valid_rows(spark, data_dir, choices),
+                              wage_cutoffs(spark, data_dir, choices))
 
 
-def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_table(spark: SparkSession, data_dir: str,
+                   choices: Choices = DEFAULT_CHOICES) -> DataFrame:
     """The analysis table of the wage equation (written)."""
-    return stage(spark, data_dir, "analysis", [tables.PERSON, tables.EMPLOYMENT],
-                 lambda: prepare.education_bands(trimmed_rows(spark, data_dir)))
+    return stage(spark, data_dir, choices.name("analysis"), [tables.PERSON, tables.EMPLOYMENT],
+                 lambda: prepare.education_bands(trimmed_rows(spark, data_dir, choices)))
+
+
+def row_counts(spark: SparkSession, data_dir: str,
+               choices: Choices = DEFAULT_CHOICES) -> DataFrame:
+    """One row: merged, valid and kept records of the preparation (written)."""
+    def build():
+        derived = derived_rows(spark, data_dir, choices)
+        kept = analysis_table(spark, data_dir, choices).count()
+        return derived.agg(F.count("*").alias("merged"),
+                           F.count_if(prepare.valid_rows(derived)).alias("valid"),
+                           F.lit(kept).alias("kept"))
+    return stage(spark, data_dir, choices.name("row_counts"), [tables.PERSON, tables.EMPLOYMENT], build)
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
