@@ -59,3 +59,26 @@ def test_clearly_wrong_languages_are_corrected(spark):
     docs = spark.createDataFrame([(i, text, stated.get(i, name), "s", len(text)) for i, text, name in rows], DOCS)
     found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
     assert found == {i: name for i, _, name in rows}
+
+
+CLASHING = ["score", "lang_pred", "component", "row_key", "n_lines", "n_removed", "leaks", "_key", "_number", "_drop",
+            "copies", "with.dot"]
+
+
+def test_whole_run_keeps_clean_documents_and_their_columns(spark, tmp_path):
+    """Made-up documents, each with a fault that one stage deals with, and columns named like the steps' own."""
+    shared = [prose("shared", 30), prose("passage", 30)]
+    item = prose("question", 30)
+    texts = {i: prose(f"clean{i}x", 60) for i in range(12)}
+    texts |= {20: "12 34 56", 21: None, 30: "\n".join([prose("first", 50), *shared]), 31: "\n".join([*shared, prose("last", 50)]),
+              40: prose("near", 90), 41: prose("near", 90) + " end", 50: f"{prose('before', 20)} {item} {prose('after', 20)}"}
+    rows = [(i, text, "en", "s", len(text or ""), *[f"{name} {i}" for name in CLASHING]) for i, text in texts.items()]
+    schema = DOCS + ", " + ", ".join(f"`{name}` string" for name in CLASHING)
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(found) == {*range(12), 30, 31, 40}
+    assert found[31]["text"] == prose("last", 50) and found[30]["text"] == texts[30]
+    for doc_id, row in found.items():
+        assert row["copies"] == 1
+        assert all(row[name] == f"{name} {doc_id}" for name in CLASHING if name != "copies")
