@@ -30,12 +30,15 @@ def test_shapiro_wilk_needs_twelve_values(spark):
     assert r["w"] is None and r["p_value"] is None
 
 
-@pytest.mark.parametrize("per_bucket", [1_000_000, 40])
-def test_global_positions(spark, per_bucket):
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_global_positions(spark, tasks):
     rng = np.random.default_rng(4)
     vals = np.round(rng.normal(size=500), 2)  # rounding makes ties
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "k int, v double")
-    out = diagnostics.global_positions(df, "v", ["k"], rows_per_bucket=per_bucket).collect()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    out = diagnostics.global_positions(df, "v", ["k"]).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", before)
     pos = sorted((r["position"], r["v"]) for r in out)
     assert [p for p, _ in pos] == list(range(1, 501))
     assert [v for _, v in pos] == sorted(vals.tolist())

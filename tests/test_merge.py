@@ -24,3 +24,5 @@ def test_no_shared_key_is_an_error(spark):
     right = spark.createDataFrame([(1,)], "b long")
     with pytest.raises(ValueError):
         merge.merge_modules(left, right, keys=["directorio"])
+    with pytest.raises(ValueError):  # a shared column that is no key does not stand in for one
+        merge.merge_modules(left.withColumn("clase", left.a), right.withColumn("clase", right.b))

@@ -81,3 +81,16 @@ def test_kth_smallest(spark, max_groups):
         x = np.sort(vals[groups == g])
         assert got[g]["n"] == len(x)
         assert got[g]["value"] == x[min(50, len(x)) - 1]
+
+
+def test_null_groups_and_empty_tables(spark):
+    from wagespark.operators.quantiles import kth_smallest
+    df = spark.createDataFrame([(None, "x", 1.0), (None, "x", 3.0), (1, None, 5.0), (None, None, 7.0)],
+                               "g int, h string, v double")
+    expected = {(None, "x"): (2, 2.0), (1, None): (1, 5.0), (None, None): (1, 7.0)}
+    for limits in ({}, {"max_rows": 1}, {"max_rows": 1, "max_groups": 1}):
+        found = exact_quantiles(df, "v", [0.5], by=["g", "h"], **limits)
+        assert found.columns == ["g", "h", "n", "q0"]
+        assert {(r["g"], r["h"]): (r["n"], r["q0"]) for r in found.collect()} == expected
+    assert {r["g"]: r["value"] for r in kth_smallest(df, "v", 2, by=["g"]).collect()} == {None: 3.0, 1: 5.0}
+    assert [tuple(r) for r in kth_smallest(df.limit(0), "v", 2).collect()] == [(0, None)]

@@ -147,3 +147,15 @@ def test_quotes_and_line_ends_of_odd_lines(spark):
     got = [row["cells"] for row in rows.select("i", cells.alias("cells")).orderBy("i").collect()]
     assert got[:4] == [["1", "2", '"x;4'], ['a;"b"', "c"], ["a", "b\r"], ["\x01a", "\x01b", ""]]
     assert got[4] == ["a;b"] * 20_000
+
+
+def test_refused_files_and_lines_have_a_reason(spark):
+    """Three made-up files: one without a separator, one with equal names, one with an overlong line."""
+    rows = [(1, 1, "a b c"), (1, 2, "1 2 3"), (2, 1, "x;X "), (2, 2, "1;2"), (3, 1, "x;y"), (3, 2, "1;2;3"), (3, 3, "1;2")]
+    lines = spark.createDataFrame([(u, u, "ocupados", n, bytearray(t.encode())) for u, n, t in rows],
+                                  "upload_id long, session_id long, module_hint string, line_no int, line binary")
+    dialects = uploads.file_dialects(lines)
+    found = uploads.refusals(lines, dialects, uploads.split_lines(lines, dialects)).collect()
+    assert sorted((r["upload_id"], r["line_no"], r["reason"], bytes(r["line"]).decode()) for r in found) == [
+        (1, 1, "no separator splits the header", "a b c"), (2, 1, "header names collide", "x;X "),
+        (3, 2, "3 cells under 2 names", "1;2;3")]

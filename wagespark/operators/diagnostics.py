@@ -3,25 +3,20 @@
 * Samples are taken in the order of a seeded hash of a unique row key, so
   the same seed and input give the same rows whatever the partitioning; the
   top of that order is a distributed top-k, never a full sort.
-* Global positions of sorted residuals (for Q-Q points) come from buckets
-  cut at approximate quantiles: bucket counts give each bucket's offset,
-  and a window ranks rows within one bucket only.
+* Global positions of sorted residuals (for Q-Q points) come from ranges of
+  residuals, one task each, so no task sorts all of them.
 * The Shapiro-Wilk statistic follows Royston's approximation (1992, 1995)
   on a sample of at most 5,000 residuals.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distributions import normal_cdf, normal_ppf
 from .quantiles import kth_smallest
-
-# Rows ranked by one window partition when positioning sorted values.
-ROWS_PER_BUCKET = 1_000_000
+from .ranks import running_totals
 
 
 def hash_order(key: list[str], seed: int) -> Column:
@@ -50,40 +45,10 @@ def seeded_sample(df: DataFrame, key: list[str], n: int, seed: int = 0,
             .drop(*[cut[b] for b in by]).drop("__h", "__cut"))
 
 
-def _bucket_of(value: Column, bounds: list[float]) -> Column:
-    """Index of the bucket of ``value`` given sorted cut points (binary search)."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(bounds))
-
-
-def global_positions(df: DataFrame, column: str, tie_key: list[str],
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def global_positions(df: DataFrame, column: str, tie_key: list[str]) -> DataFrame:
     """Add ``position`` (1..n), the rank of ``column`` ascending, ties by key."""
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(F.percentile_approx(column, probs, 10_000)).first()[0]
-        bounds = sorted(set(bounds))
-        bucket = _bucket_of(F.col(column), bounds)
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("__b", bucket)
-    w = Window.partitionBy("__b").orderBy(column, *tie_key)
-    if buckets == 1:
-        return (tagged.withColumn("position", F.row_number().over(w).cast("long"))
-                .drop("__b"))
-    sizes = tagged.groupBy("__b").agg(F.count(F.lit(1)).alias("__cnt"))
-    offsets = sizes.withColumn(
-        "__off", F.coalesce(F.sum("__cnt").over(
-            Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (tagged.join(F.broadcast(offsets.select("__b", "__off")), "__b")
-            .withColumn("position", (F.row_number().over(w) + F.col("__off")).cast("long"))
-            .drop("__b", "__off"))
+    counted = running_totals(df.withColumn("__one", F.lit(1)), [column, *tie_key], {"position": "__one"})
+    return counted.select(*df.columns, (F.col("position") + 1).alias("position"))
 
 
 def qq_points(scored: DataFrame, key: list[str], column: str = "residual") -> DataFrame:

@@ -27,17 +27,10 @@ SUFFIXES = ("_ocup", "_carac")
 
 
 def shared_keys(left: DataFrame, right: DataFrame, keys: list[str] | None = None) -> list[str]:
-    """Requested keys present on both sides; raises if none is left.
-
-    Without a request, the default survey keys are used, and if none of
-    them is shared, the alphabetically first shared column.
-    """
+    """Requested keys (the survey's by default) present on both sides; raises if none is left."""
     lcols, rcols = set(left.columns), set(right.columns)
     wanted = DEFAULT_KEYS if keys is None else keys
     found = [k for k in wanted if k in lcols and k in rcols]
-    if not found and keys is None:
-        common = sorted(lcols & rcols)
-        found = common[:1]
     if not found:
         raise ValueError("no join key is present in both modules")
     return found

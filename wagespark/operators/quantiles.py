@@ -33,9 +33,13 @@ MAX_TARGETS = 200_000
 
 
 def _with_group(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
-    if by:
-        return df, list(by)
-    return df.withColumn(GROUP, F.lit(0)), [GROUP]
+    """``df`` with all group columns in one, in which a null equals a null."""
+    return df.withColumn(GROUP, F.struct(*by) if by else F.lit(0)), [GROUP]
+
+
+def _without_group(result: DataFrame, by: list[str] | tuple[str, ...]) -> DataFrame:
+    others = [c for c in result.columns if c != GROUP]
+    return result.select(*[F.col(GROUP)[c].alias(c) for c in by], *others)
 
 
 def _materialize(df: DataFrame) -> tuple[DataFrame, list]:
@@ -203,7 +207,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
     else:
         result = _selected_quantiles(values, keys, stats, probs, names, approx_probs, slack,
                                      max_rows)
-    return result.drop(GROUP) if not by else result
+    return _without_group(result, by)
 
 
 def _selected_quantiles(values: DataFrame, keys: list[str], stats: list, probs: list[float],
@@ -293,8 +297,7 @@ def kth_smallest(df: DataFrame, column: str, k: int,
         F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
     stats = stats_df.limit(max_groups + 1).collect()
     if not stats and not by:
-        columns = "".join(f", `{name}` double" for name in names)
-        return df.sparkSession.createDataFrame([(0, *[None] * len(names))], f"n long{columns}")
+        return spark.createDataFrame([(0, None)], "n long, value double")
     small_result = None
     if len(stats) > max_groups:
         stats = _collect_small(stats_df.where(F.col("n") > max_rows))
@@ -327,7 +330,7 @@ def kth_smallest(df: DataFrame, column: str, k: int,
     result = spark.createDataFrame(out, out_schema)
     if small_result is not None:
         result = materialize(small_result.unionByName(result))
-    return result.drop(GROUP) if not by else result
+    return _without_group(result, by)
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: list[float],

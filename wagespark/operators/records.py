@@ -22,8 +22,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Person key: dwelling, household sequence (under either of its names),
 # household, person number, plus the survey month.
@@ -114,6 +115,39 @@ def resolve_module(raw: DataFrame, module: str, keys: DataFrame | None = None) -
                        quarantined.select(*output_columns(columns), "reason"))
 
 
+# Columns of a row that tell where it came from, not what it says.
+ORIGIN = ["secuencia_p", "secuencia_encuesta", "delivery_id", "loaded_at"]
+
+
+def corrections(state: ModuleState) -> DataFrame:
+    """One row per value that a later version of a person's record changed.
+
+    A key's distinct rows are its versions, in order of ``loaded_at``; where several
+    share a time, none of them counts. Nulls and NaNs equal themselves. Numbers and texts
+    have their own pairs of old and new value.
+    """
+    raw, columns = state.raw, [c for c in state.columns if c not in KEY + ORIGIN]
+    # Few keys have several rows: only those are compared.
+    revised = state.keys.where("distinct_rows > 1").select(*KEY)
+    versions = (raw.where(~missing_key(raw)).withColumn("person_seq", person_seq(raw))
+                .join(revised, KEY, "left_semi").dropDuplicates(state.columns))
+    in_order = Window.partitionBy(*KEY).orderBy(F.unix_micros("loaded_at"))
+    alone = versions.withColumn("__same_time", F.count("*").over(in_order.rangeBetween(0, 0))).where("__same_time = 1")
+    compared = alone.withColumn("__old", F.lag(F.struct(*columns)).over(in_order)).where("__old is not null")
+
+    def change(column: str) -> Column:
+        old, new = F.col("__old")[column], F.col(column)
+        text = isinstance(raw.schema[column].dataType, StringType)
+        number = lambda c: F.lit(None).cast("double") if text else c.cast("double")
+        words = lambda c: c if text else F.lit(None).cast("string")
+        return F.when(~old.eqNullSafe(new), F.struct(
+            F.lit(column).alias("column_name"), number(old).alias("old_number"), number(new).alias("new_number"),
+            words(old).alias("old_text"), words(new).alias("new_text")))
+    return (compared.withColumn("c", F.explode(F.array_compact(F.array(*map(change, columns)))))
+            .select(*KEY, "loaded_at", "c.column_name", "delivery_id", "c.old_number", "c.new_number",
+                    "c.old_text", "c.new_text"))
+
+
 def load_counts(state: ModuleState, module: str) -> DataFrame:
     """Per survey month: rows read, repeats, quarantined, superseded, current.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.distributions import chi2_upper_tail
 from ..operators import effects, regression
 from ..operators.inequality import inequality
 from ..operators.quantile_regression import fit_quantiles
@@ -13,6 +14,8 @@ from . import stages
 from .models import BASE_TERMS, INPUTS, LABEL, MIN_GROUP_ROWS
 
 PERCENTS = (10, 25, 50, 75, 90)
+DIMENSIONS = {"sex": "female", "formality": "informal", "zone": "clase", "department": "dpto", "industry": "rama2d",
+              "month": "survey_month"}
 
 
 def returns_across_wage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +59,30 @@ def gender_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
                     part("education").alias("explained_education"),
                     (part("experience") + part("experience_sq")).alias("explained_experience"))
             .withColumn("unexplained", F.col("gap") - F.col("explained_education") - F.col("explained_experience")))
+
+
+def where_returns_differ(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the return to schooling differs between groups by more than chance, for six ways to group.
+
+    Every group with more than 100 rows has its own earnings equation; all are fitted in the same two passes.
+    ``q`` sums the squared distances of the returns from their weighted mean, in standard errors; by chance
+    alone it follows a chi-square distribution.
+    """
+    def fit() -> DataFrame:
+        jobs = stages.current_records(spark, data_dir, "employment").select(*stages.KEY, "clase", "rama2d")
+        rows = stages.analysis_table(spark, data_dir).join(jobs, stages.KEY)
+        groups = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("group"))
+                                     for name, column in DIMENSIONS.items()]))
+        rows = rows.select(LABEL, *BASE_TERMS, groups.alias("g")).select(LABEL, *BASE_TERMS, "g.*").where("group is not null")
+        return regression.fit_robust(rows, LABEL, BASE_TERMS, ["dimension", "group"], min_rows=MIN_GROUP_ROWS + 1)
+    b, s = effects.coef("education"), effects.coef("education", "std_error")
+    found = stages.stage(spark, data_dir, "model_dimensions", INPUTS, fit).select(
+        "dimension", b.alias("b"), s.alias("s")).where("s > 0")
+    weight = 1 / (F.col("s") * F.col("s"))
+    mean = F.sum(F.col("b") * weight) / F.sum(weight)
+    common = found.groupBy("dimension").agg(F.count("*").cast("int").alias("groups"), mean.alias("common_b"),
+                                            F.min("b").alias("lowest_b"), F.max("b").alias("highest_b"))
+    apart = (F.col("b") - F.col("common_b")) / F.col("s")
+    q = found.join(common, "dimension").groupBy("dimension").agg(F.sum(apart * apart).alias("q"))
+    return common.where("groups > 1").join(q, "dimension").withColumn(
+        "p_value", chi2_upper_tail(F.col("q"), F.col("groups") - 1))

@@ -9,6 +9,7 @@ shared folder by :mod:`wagespark.plans.stages`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import records
 from ..session import table_path
@@ -83,3 +84,10 @@ def misfiled_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which name the household-sequence key goes by, per module and month."""
     return records.person_key_variants(_modules(spark, data_dir))
+
+
+def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a later delivery changed: old, new, and the delivery that changed it."""
+    parts = [records.corrections(stages.module_state(spark, data_dir, module)).select(F.lit(module).alias("module"), "*")
+             for module in ("person", "employment")]
+    return parts[0].unionByName(parts[1])

@@ -63,11 +63,22 @@ def normalize_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_module_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of every accepted data line under its normalised column name."""
+    """Cells of every accepted data line under its normalised column name.
+
+    What is not accepted is written to the table of :func:`refused_uploads`.
+    """
+    refused_uploads(spark, data_dir)
     _, split = _parsed(spark, data_dir)
     return uploads.cells_long(split)
 
 
+def refused_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and lines that were not read, each with its reason and raw line (written)."""
+    dialects, split = _parsed(spark, data_dir)
+    return stages.stage(spark, data_dir, "upload_refusals", [tables.UPLOAD_LINES], lambda: uploads.refusals(
+        tables.read_upload_lines(spark, data_dir), dialects, split))
+
+
 def _number(name: str) -> Column:
     return parse_decimal(uploads.cell_of(name))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .uploads import BOM, cell_of, cells_long, file_dialects, split_lines
+from .uploads import BOM, cell_of, cells_long, file_dialects, refusals, split_lines
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,14 +38,19 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
                     F.when(first_with_mark, F.concat(F.lit(BOM), "line")).otherwise(F.col("line")).alias("line")))
 
 
-def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_cells(spark: SparkSession, path: str, refused: str | None = None) -> DataFrame:
     """One row per file, data line and header column: file_name, line_no, column, cell.
 
     Files without a separator or with colliding names, and lines with more
-    cells than their header, give no rows.
+    cells than their header, give no rows. With a path for ``refused``, they are
+    written there with the reason.
     """
     lines = read_csv_lines(spark, path)
-    cells = cells_long(split_lines(lines, file_dialects(lines)))
+    dialects = file_dialects(lines)
+    split = split_lines(lines, dialects)
+    if refused:
+        refusals(lines, dialects, split).write.parquet(refused)
+    cells = cells_long(split)
     return cells.select(F.element_at(F.split("upload_id", "/"), -1).alias("file_name"),
                         "line_no", "column", "cell")
 

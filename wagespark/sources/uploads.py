@@ -107,6 +107,20 @@ def split_lines(lines: DataFrame, dialects: DataFrame) -> DataFrame:
             .drop("line"))
 
 
+def refusals(lines: DataFrame, dialects: DataFrame, split: DataFrame) -> DataFrame:
+    """What was not read, and why: ``upload_id``, ``line_no``, ``reason`` and the raw ``line``.
+
+    A refused file is one row, with its header line; an overlong line is one row too.
+    """
+    reason = (F.when(F.col("separator").isNull(), F.lit("no separator splits the header"))
+              .otherwise(F.lit("header names collide")))
+    files = dialects.where(~F.col("readable")).select("upload_id", F.lit(1).alias("line_no"), reason.alias("reason"))
+    overlong = split.where("too_many").select("upload_id", F.col("line_no").cast("int"), F.concat(
+        F.size("cells"), F.lit(" cells under "), F.size("names"), F.lit(" names")).alias("reason"))
+    return files.unionByName(overlong).join(lines.select("upload_id", F.col("line_no").cast("int"), "line"),
+                                            ["upload_id", "line_no"])
+
+
 def header_cells(dialects: DataFrame) -> DataFrame:
     """One row per readable file and header cell: position, raw and normal name."""
     return dialects.where("readable").select(
