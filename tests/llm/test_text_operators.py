@@ -238,3 +238,20 @@ def test_languages_of_made_up_prose(spark, empty):
     found = language_id.identify(spark.createDataFrame(fresh, "text string, truth string"), model).collect()
     assert all(r["lang_pred"] == r["truth"] and 0 <= r["score"] <= 1 for r in found)
     assert language_id.identify(empty, language_id.learn(empty)).count() == 0
+
+
+def test_template_pages_are_not_all_compared(spark, monkeypatch):
+    """Pages with 100 shared and 16 own words are alike but do not link; the copies with one changed word do."""
+    written, settle = [], jaccard_join.settle
+    monkeypatch.setattr(jaccard_join, "settle", lambda df: written.append(settle(df)) or written[-1])
+    compared = {}
+    for pages in (300, 1200):
+        written.clear()
+        shared = " ".join(f"shared{i}" for i in range(100))
+        texts = [(i, f"{shared} " + " ".join(f"own{i}x{k}" for k in range(16))) for i in range(pages)]
+        texts += [(pages + i, f"{text}y") for i, text in texts[:20]]
+        found = {r["doc_id"]: r["component_id"] for r in jaccard_join.group_alike(
+            spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+        assert found == {i: i % pages for i in range(pages + 20)}
+        compared[pages] = sum(df.count() for df in written if "meeting" in df.columns)
+    assert compared[1200] <= 5 * max(compared[300], 100)

@@ -14,8 +14,10 @@ that two linking sets have several in common, and pairs of them are indexed;
 the pairs are formed within hashed groups, few enough that two must meet.
 
 The members of an index entry are first compared with its most typical member.
-Groups that this leaves in parts are then compared among themselves, block by
-block, so no link is lost.
+Groups that this leaves in parts, such as pages from one template, are compared with
+their smallest member next. Two members that do not link with it can only link if
+they also share something that it lacks, so they are indexed again by what it lacks; only what
+meets there is compared, block by block. No link is lost.
 
 Null and wordless texts have empty sets and link with nothing.
 """
@@ -225,8 +227,11 @@ def _grouped(docs: DataFrame, rule: Likeness) -> tuple[DataFrame, DataFrame]:
     near = (entries.join(typical, "key").where((F.col("node") != F.col("top.node")) & rule.sized(F.col("n"), F.col("top.n")))
             .select(F.col("top.node").alias("a"), F.col("node").alias("b")).distinct())
     links = _verified(near, texts, rule)
-    labels = components(links)
-    links = links.union(_left_apart(entries, typical, labels, texts, rule))
+    apart = _left_apart(entries, typical, components(links), rule)
+    if not apart.isEmpty():
+        links = settle(links.union(_verified(apart.select(F.col("smallest").alias("a"), F.col("node").alias("b"))
+                                             .distinct(), texts, rule)))
+        links = links.union(_indexed_again(apart, components(links), texts, rule))
     labels = components(links)
     return described, (nodes.select("node", "first_id").join(labels, "node", "left")
                        .withColumn("component", F.coalesce("component", "node")))
@@ -255,17 +260,43 @@ def _candidate_texts(rows: DataFrame, entries: DataFrame, nodes: DataFrame) -> D
     return settle(rows.join(chosen, "row_key").select("node", "text").dropDuplicates(["node"]))
 
 
-def _left_apart(entries: DataFrame, typical: DataFrame, labels: DataFrame, texts: DataFrame,
-                rule: Likeness) -> DataFrame:
-    """Links between the sets that were compared with the same typical one and are
-    still in different components.
+def _left_apart(entries: DataFrame, typical: DataFrame, labels: DataFrame, rule: Likeness) -> DataFrame:
+    """Members of groups that are still in several components, with the group's smallest member."""
+    members = (entries.join(typical.select("key", F.col("top.node").alias("top")), "key")
+               .where("node <> top").select("top", "node", "n").distinct()
+               .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    groups = (members.groupBy("top").agg(F.min(F.struct("n", "node")).alias("least"), F.min("component").alias("low"),
+                                         F.max("component").alias("high")).where("low <> high"))
+    return settle(members.join(groups, "top").select(F.col("least.node").alias("smallest"), "node")
+                  .where("node <> smallest").distinct())
+
+
+def _lacking(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.RecordBatch]:
+    """For each text, the first shingles that the smallest member lacks, as many as a prefix takes."""
+    for batch in pieces(batches, "text"):
+        own, first = _sets(batch.column(batch.schema.get_field_index("text")), rule)
+        other, other_first = _sets(batch.column(batch.schema.get_field_index("text_of_smallest")), rule)
+        smallest = batch.column(batch.schema.get_field_index("smallest")).to_numpy().view(np.uint64)
+        rest = []
+        for row in range(len(batch)):
+            tokens = np.setdiff1d(own[first[row]:first[row + 1]], other[other_first[row]:other_first[row + 1]], True)
+            rest.append(mix(tokens[:int(rule.prefix(first[row + 1] - first[row]))] ^ mix(smallest[row:row + 1])))
+        counts = [len(tokens) for tokens in rest]
+        yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.uint64), *rest]).view(np.int64)),
+                               batch.column(batch.schema.get_field_index("node")).take(
+                                   pa.array(np.repeat(np.arange(len(batch)), counts)))], names=["top", "node"])
+
+
+def _indexed_again(apart: DataFrame, labels: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
+    """Links between members of a group that share shingles which its smallest member lacks.
 
     Large groups are cut into blocks, and every two blocks are compared inside
     a task, so that no pair is ever a row.
     """
-    members = (entries.join(typical.select("key", F.col("top.node").alias("top")), "key")
-               .where("node <> top").select("top", "node").distinct()
-               .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    smallest = texts.select(F.col("node").alias("smallest"), F.col("text").alias("text_of_smallest"))
+    again = settle(apart.join(texts, "node").join(smallest, "smallest").mapInArrow(
+        lambda batches: _lacking(batches, rule), "top long, node long"))
+    members = again.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = (members.groupBy("top").agg(F.count("*").alias("members"), F.min("component").alias("low"),
                                          F.max("component").alias("high"))
               .where("low <> high").select("top", F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")))
