@@ -14,8 +14,8 @@ that two linking sets have several in common, and pairs of them are indexed;
 the pairs are formed within hashed groups, few enough that two must meet.
 
 The members of an index entry are first compared with its most typical member.
-Groups that this leaves in parts, such as pages from one template, are compared with
-their smallest member next. Two members that do not link with it can only link if
+Small groups that this leaves in parts are then compared among themselves. Large ones,
+such as pages from one template, are compared with their smallest member first. Two members that do not link with it can only link if
 they also share something that it lacks, so they are indexed again by what it lacks; only what
 meets there is compared, block by block. No link is lost.
 
@@ -227,11 +227,13 @@ def _grouped(docs: DataFrame, rule: Likeness) -> tuple[DataFrame, DataFrame]:
     near = (entries.join(typical, "key").where((F.col("node") != F.col("top.node")) & rule.sized(F.col("n"), F.col("top.n")))
             .select(F.col("top.node").alias("a"), F.col("node").alias("b")).distinct())
     links = _verified(near, texts, rule)
-    apart = _left_apart(entries, typical, components(links), rule)
-    if not apart.isEmpty():
-        links = settle(links.union(_verified(apart.select(F.col("smallest").alias("a"), F.col("node").alias("b"))
-                                             .distinct(), texts, rule)))
-        links = links.union(_indexed_again(apart, components(links), texts, rule))
+    apart = _left_apart(entries, typical, components(links))
+    links = links.union(_compared(apart.where(F.col("members") <= BLOCK_SETS), texts, rule))
+    large = apart.where(F.col("members") > BLOCK_SETS).select("smallest", "node").where("smallest <> node").distinct()
+    if not large.isEmpty():
+        near = large.select(F.col("smallest").alias("a"), F.col("node").alias("b"))
+        links = settle(links.union(_verified(near, texts, rule)))
+        links = links.union(_compared(_indexed_again(large, components(links), texts, rule), texts, rule))
     labels = components(links)
     return described, (nodes.select("node", "first_id").join(labels, "node", "left")
                        .withColumn("component", F.coalesce("component", "node")))
@@ -260,15 +262,16 @@ def _candidate_texts(rows: DataFrame, entries: DataFrame, nodes: DataFrame) -> D
     return settle(rows.join(chosen, "row_key").select("node", "text").dropDuplicates(["node"]))
 
 
-def _left_apart(entries: DataFrame, typical: DataFrame, labels: DataFrame, rule: Likeness) -> DataFrame:
-    """Members of groups that are still in several components, with the group's smallest member."""
+def _left_apart(entries: DataFrame, typical: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of groups that are still in several components, with the group's size and smallest member."""
     members = (entries.join(typical.select("key", F.col("top.node").alias("top")), "key")
                .where("node <> top").select("top", "node", "n").distinct()
                .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    groups = (members.groupBy("top").agg(F.min(F.struct("n", "node")).alias("least"), F.min("component").alias("low"),
-                                         F.max("component").alias("high")).where("low <> high"))
-    return settle(members.join(groups, "top").select(F.col("least.node").alias("smallest"), "node")
-                  .where("node <> smallest").distinct())
+    groups = (members.groupBy("top").agg(F.count("*").alias("members"), F.min(F.struct("n", "node")).alias("least"),
+                                         F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low <> high"))
+    return settle(members.join(groups, "top").select("top", "node", "component", "members",
+                                                     F.col("least.node").alias("smallest")))
 
 
 def _lacking(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.RecordBatch]:
@@ -287,19 +290,23 @@ def _lacking(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.R
                                    pa.array(np.repeat(np.arange(len(batch)), counts)))], names=["top", "node"])
 
 
-def _indexed_again(apart: DataFrame, labels: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
-    """Links between members of a group that share shingles which its smallest member lacks.
+def _indexed_again(large: DataFrame, labels: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
+    """Members of large groups under each shingle that their smallest member lacks."""
+    smallest = texts.select(F.col("node").alias("smallest"), F.col("text").alias("text_of_smallest"))
+    again = settle(large.join(texts, "node").join(smallest, "smallest").mapInArrow(
+        lambda batches: _lacking(batches, rule), "top long, node long"))
+    return again.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _compared(members: DataFrame, texts: DataFrame, rule: Likeness) -> DataFrame:
+    """Links between members (``top``, ``node``, ``component``) of a group that are in different components.
 
     Large groups are cut into blocks, and every two blocks are compared inside
     a task, so that no pair is ever a row.
     """
-    smallest = texts.select(F.col("node").alias("smallest"), F.col("text").alias("text_of_smallest"))
-    again = settle(apart.join(texts, "node").join(smallest, "smallest").mapInArrow(
-        lambda batches: _lacking(batches, rule), "top long, node long"))
-    members = again.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = (members.groupBy("top").agg(F.count("*").alias("members"), F.min("component").alias("low"),
+    groups = (members.groupBy("top").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                          F.max("component").alias("high"))
-              .where("low <> high").select("top", F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")))
+              .where("low <> high").select("top", F.ceil(F.col("size") / BLOCK_SETS).alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     spread = settle(members.join(groups, "top").withColumn("own", own)
                     .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
