@@ -244,6 +244,7 @@ def test_template_pages_are_not_all_compared(spark, monkeypatch):
     """Pages with 100 shared and 16 own words are alike but do not link; the copies with one changed word do."""
     written, settle = [], jaccard_join.settle
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 40)
+    monkeypatch.setattr(jaccard_join, "LARGE_GROUP", 40)
     monkeypatch.setattr(jaccard_join, "settle", lambda df: written.append(settle(df)) or written[-1])
     compared = {}
     for pages in (300, 1200):

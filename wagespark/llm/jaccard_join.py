@@ -42,6 +42,9 @@ WORD = r"[^\x20\x09-\x0D]"
 FREQUENT = 10
 # Sets in a block of a large group, and shingles compared at once.
 BLOCK_SETS = 500
+# Comparing a group's blocks reads each member once a block; indexing it again gives each
+# member some twenty entries or more. From twenty blocks on, the index is cheaper.
+LARGE_GROUP = 20 * BLOCK_SETS
 TOKEN_COLUMNS = 4096
 
 
@@ -228,8 +231,8 @@ def _grouped(docs: DataFrame, rule: Likeness) -> tuple[DataFrame, DataFrame]:
             .select(F.col("top.node").alias("a"), F.col("node").alias("b")).distinct())
     links = _verified(near, texts, rule)
     apart = _left_apart(entries, typical, components(links))
-    links = links.union(_compared(apart.where(F.col("members") <= BLOCK_SETS), texts, rule))
-    large = apart.where(F.col("members") > BLOCK_SETS).select("smallest", "node").where("smallest <> node").distinct()
+    links = links.union(_compared(apart.where(F.col("members") <= LARGE_GROUP), texts, rule))
+    large = apart.where(F.col("members") > LARGE_GROUP).select("smallest", "node").where("smallest <> node").distinct()
     if not large.isEmpty():
         near = large.select(F.col("smallest").alias("a"), F.col("node").alias("b"))
         links = settle(links.union(_verified(near, texts, rule)))
