@@ -257,3 +257,42 @@ def test_template_pages_are_not_all_compared(spark, monkeypatch):
         assert found == {i: i % pages for i in range(pages + 20)}
         compared[pages] = sum(df.count() for df in written if "meeting" in df.columns)
     assert compared[1200] <= 5 * max(compared[300], 100)
+
+
+def _cut_by_pairs(texts: dict[int, str]) -> dict[int, str]:
+    """Plain version for texts without blank lines: every pair of lines is looked up one by one."""
+    split = {doc_id: text.split("\n") for doc_id, text in texts.items()}
+    first: dict[tuple[str, str], tuple[int, int]] = {}
+    kept = {}
+    for doc_id in sorted(split):
+        lines = split[doc_id]
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            home, place = first.setdefault(pair, (doc_id, i))
+            if home != doc_id or i - place > 1:
+                gone |= {i, i + 1}
+        kept[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    return kept
+
+
+def test_line_dedup_equals_a_look_at_every_pair(spark):
+    """Few different lines, so that blocks of all lengths repeat within and between texts."""
+    rng = random.Random(21)
+    passages = [[f"passage {p} line {i}" for i in range(rng.randint(2, 40))] for p in range(12)]
+    texts = {}
+    for doc_id in range(120):
+        lines = []
+        for _ in range(rng.randint(1, 5)):
+            passage = rng.choice(passages)
+            start = rng.randrange(len(passage))
+            lines += passage[start:start + rng.randint(1, 40)] + [f"line {rng.randrange(400)}"] * rng.randint(0, 3)
+        texts[doc_id] = "\n".join(lines or ["none"])
+    found = line_chunks.remove_repeats(spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(5))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == _cut_by_pairs(texts)
+
+
+def test_repeated_units_know_their_first_document(spark):
+    docs = spark.createDataFrame([(1, "a\nb"), (2, "a\nb"), (3, "c\nd")], "doc_id long, text string")
+    found = line_chunks.repeated_units(docs)
+    assert {(r["doc_id"], r["home"]) for r in found.collect()} == {(1, True), (2, False)}
+    assert line_chunks.unequal_units(docs, found).count() == 0

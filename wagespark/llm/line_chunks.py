@@ -1,13 +1,16 @@
 """Remove blocks of lines that other documents already have.
 
-Every two adjacent lines form a pair. Pairs that occur again, byte for byte,
-lose their lines everywhere but at their first place: the smallest ``doc_id``,
-and there the first occurrence. A shared block of any length is a run of shared
-pairs, so it goes as a whole, from its first to its last line; a single line
-that others have stays.
+Texts are cut into chunks of two or more lines. A rolling hash over the hashes
+of the last two lines chooses the boundaries, so equal passages are cut alike
+wherever they stand. Chunks that occur again lose their lines everywhere but at
+their first place: the smallest ``doc_id``, and there the first occurrence.
+What copies of whole chunks leave over, short blocks and the ends of long ones,
+is compared by pairs of adjacent lines in the same way. So a shared block goes as a
+whole, from its first to its last line; a single line that others have stays.
 
 Lines end at ``\\n``. Two lines without any word are no pair; such lines go with
-the lines on both sides of them. Pairs are compared by 128-bit BLAKE2 digests.
+the lines on both sides of them. Digests find the candidates; their bytes are
+compared before anything is removed, and candidates whose bytes differ stay.
 Null and empty texts have no lines and stay as they are; rows that share an id
 count as one document; a null id sorts first.
 """
@@ -16,20 +19,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagespark.llm.tables import settle
-from wagespark.llm.words import pieces, text_bytes
+from wagespark.llm.tables import store
+from wagespark.llm.words import mix, pieces, text_bytes
 
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# One boundary in so many lines, besides the shortest length of two.
+_LINES_PER_BOUNDARY = 4
+_NO_ID = -(2**63)
 
 
 class Lines:
-    """Lines of several texts as byte spans without the line end, and their pairs."""
+    """Lines of several texts as byte spans without the line end, their chunks and their pairs."""
 
     def __init__(self, texts: pa.Array):
         data, offsets = text_bytes(texts)
@@ -47,69 +54,161 @@ class Lines:
         self.counts = np.bincount(self.text, minlength=len(texts))
         self.first = np.concatenate([[0], np.cumsum(self.counts)])
         self.raw = data.tobytes()
+        codes = np.array([crc32(self.raw[a:b]) for a, b in zip(self.starts.tolist(), self.ends.tolist())], np.uint64)
+        rolling = mix(codes[1:] + (codes[:-1] << np.uint64(32)))
+        self.boundaries = 2 + np.flatnonzero(rolling % np.uint64(_LINES_PER_BOUNDARY) == 0)
 
-    def pairs(self, begin: int, end: int) -> list[tuple[int, bytes]]:
-        """First line and digest of each pair among these lines."""
-        paired = ((self.text[begin + 1:end] == self.text[begin:end - 1])
-                  & ~(self.blank[begin + 1:end] & self.blank[begin:end - 1]))
-        at = begin + np.flatnonzero(paired)
-        return [(line, blake2b(self.raw[a:b], digest_size=16).digest()) for line, a, b in zip(
-            at.tolist(), self.starts[at].tolist(), self.ends[at + 1].tolist())]
+    def bytes(self, begin: int, end: int) -> bytes:
+        return self.raw[self.starts[begin]:self.ends[end - 1]]
 
+    def digest(self, begin: int, end: int) -> bytes:
+        return blake2b(self.bytes(begin, end), digest_size=16).digest()
 
-def pair_rows(docs: DataFrame) -> DataFrame:
-    """One row per text and distinct pair of lines: digest, doc_id, again.
+    def chunks(self, begin: int, end: int) -> Iterator[tuple[int, int]]:
+        """Spans of two or more lines that make up a text of two or more lines."""
+        near = np.searchsorted(self.boundaries, [begin + 2, end - 1])
+        for boundary in self.boundaries[slice(*near)].tolist():
+            if boundary - begin > 1:
+                yield begin, boundary
+                begin = boundary
+        if end - begin > 1:
+            yield begin, end
 
-    ``again`` marks pairs that the same text repeats further down.
+    def pairs(self, begin: int, end: int) -> list[int]:
+        """First line of each pair in a text."""
+        return (begin + np.flatnonzero(~(self.blank[begin + 1:end] & self.blank[begin:end - 1]))).tolist()
+
+
+def _units(lines: Lines, begin: int, end: int) -> Iterator[tuple[bytes | None, bool, list[tuple[bytes, bool]]]]:
+    """Distinct chunks of a text with their pairs, then, without a digest, the pairs between chunks.
+
+    Chunks and pairs are marked if the same text repeats them further down.
     """
+    pairs = {line: lines.digest(line, line + 2) for line in lines.pairs(begin, end)}
+    places: dict[bytes, int] = {}
+    again = {digest for line, digest in pairs.items() if line - places.setdefault(digest, line) > 1}
+    marked = lambda digests: [(digest, digest in again) for digest in digests]
+    chunks: dict[bytes, set[bytes]] = {}
+    repeated, between = set(), set()
+    for start, stop in lines.chunks(begin, end):
+        inside = {pairs[line] for line in range(start, stop - 1) if line in pairs}
+        if stop - 1 in pairs:
+            between.add(pairs[stop - 1])
+        if inside:
+            digest = lines.digest(start, stop)
+            if digest in chunks:
+                repeated.add(digest)
+            chunks[digest] = inside
+    for digest, inside in chunks.items():
+        yield digest, digest in repeated, marked(inside)
+    if between:
+        yield None, False, marked(between)
+
+
+def unit_rows(docs: DataFrame) -> DataFrame:
+    """One row per text and distinct chunk of lines, and one for the pairs between its chunks."""
+    pair = pa.struct([("digest", pa.binary()), ("again", pa.bool_())])
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             lines = Lines(batch.column(1))
-            owner = lines.text.tolist()
-            places: dict[tuple[int, bytes], int] = {}
-            again = set()
-            for line, digest in lines.pairs(0, len(owner)):
-                key = owner[line], digest
-                if line - places.setdefault(key, line) > 1:
-                    again.add(key)
+            rows = [(text, *unit) for text in np.flatnonzero(lines.counts > 1).tolist()
+                    for unit in _units(lines, *lines.first[text:text + 2].tolist())]
+            texts, digests, again, pairs = zip(*rows) if rows else ((), (), (), ())
+            ends = np.cumsum([0, *map(len, pairs)])
+            flat = [p for inside in pairs for p in inside]
+            structs = pa.StructArray.from_arrays([pa.array([d for d, _ in flat], pa.binary()),
+                                                  pa.array([a for _, a in flat], pa.bool_())], fields=list(pair))
             yield pa.record_batch([
-                pa.array([digest for _, digest in places], pa.binary()),
-                batch.column(0).take(pa.array([text for text, _ in places], pa.int64())),
-                pa.array([key in again for key in places], pa.bool_())], names=["digest", "doc_id", "again"])
+                batch.column(0).take(pa.array(texts, pa.int64())), pa.array(digests, pa.binary()),
+                pa.array(again, pa.bool_()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs),
+            ], names=["doc_id", "digest", "again", "pairs"])
 
-    return docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "text").mapInArrow(
-        find, "digest binary, doc_id long, again boolean")
+    return _texts(docs).mapInArrow(
+        find, "doc_id long, digest binary, again boolean, pairs array<struct<digest: binary, again: boolean>>")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated blocks of lines cut from ``text``, plus n_lines and n_removed.
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text")
 
-    One shuffle finds the pairs that occur again (copies combine before it),
-    another brings each document the pairs it has to drop.
-    """
-    repeated = (pair_rows(docs).groupBy("digest").agg(
-        F.count("*").alias("copies"), F.max("again").alias("again"), F.min("doc_id").alias("keeper"))
-        .where("copies > 1 or again").select("digest", "keeper"))
-    found = pair_rows(docs).join(settle(repeated), "digest")
-    at_home = F.col("doc_id") == F.col("keeper")
-    drops = (found.where(~at_home | F.col("again")).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_set(F.when(~at_home, F.col("digest"))).alias("_drop"),
-                  F.collect_set(F.when(at_home, F.col("digest"))).alias("_once")))
+
+def _keepers(rows: DataFrame) -> DataFrame:
+    """Digests that occur again, with the document that keeps them."""
+    return (rows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"),
+                                       F.max("again").alias("again"))
+            .where("keeper < last or again").select("digest", "keeper"))
+
+
+def repeated_units(docs: DataFrame) -> DataFrame:
+    """Chunks and pairs that occur again, per document: doc_id, digest, and whether it keeps their first place."""
+    units = store(unit_rows(docs))
+    chunks = units.where("digest is not null")
+    marked = store(chunks.join(_keepers(chunks), "digest", "left"))
+    # Copies of whole chunks need no look at their pairs.
+    kept = marked.where("keeper is null or keeper = doc_id").select("doc_id", "pairs").unionByName(
+        units.where("digest is null").select("doc_id", "pairs"))
+    pairs = kept.select("doc_id", F.inline("pairs"))
+    found = marked.where("keeper is not null").select("doc_id", "digest", "keeper").unionByName(
+        pairs.join(_keepers(pairs), "digest").select("doc_id", "digest", "keeper"))
+    return store(found.select("doc_id", "digest", (F.col("keeper") == F.col("doc_id")).alias("home")))
+
+
+def _with_units(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` with the digests to drop everywhere, and those to drop but for their first place."""
+    per_text = found.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_set(F.when(~F.col("home"), F.col("digest"))).alias("_drop"),
+        F.collect_set(F.when(F.col("home"), F.col("digest"))).alias("_once"))
+    return docs.join(per_text, F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("_id"), how).drop("_id")
+
+
+def unequal_units(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Digests in ``found`` that stand for different bytes in different places."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            lines = Lines(batch.column(1))
+            spelled = set()
+            for text, known in enumerate(batch.column(2).to_pylist()):
+                begin, end = lines.first[text:text + 2].tolist()
+                known = set(known)
+                spans = {*lines.chunks(begin, end), *((line, line + 2) for line in lines.pairs(begin, end))}
+                spelled |= {(digest, lines.bytes(*span)) for span in spans if (digest := lines.digest(*span)) in known}
+            digests, spans = zip(*spelled) if spelled else ((), ())
+            yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(spans, pa.binary())],
+                                  names=["digest", "bytes"])
+
+    held = _with_units(_texts(docs), found, "inner").select("doc_id", "text", F.array_union("_drop", "_once"))
+    return (held.mapInArrow(spell, "digest binary, bytes binary").distinct()
+            .groupBy("digest").count().where("count > 1").select("digest"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated blocks of lines cut from ``text``, plus n_lines and n_removed."""
+    found = repeated_units(docs)
+    equal = found.join(store(unequal_units(docs, found)), "digest", "left_anti")
     kept = docs.drop("n_lines", "n_removed")
-    joined = kept.join(drops, F.coalesce("doc_id", F.lit(-(2**63))) == F.col("_id"), "left").drop("_id")
     schema = kept.withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     for field in schema:
         field.nullable = True
-    return joined.mapInArrow(_cut, schema)
+    return _with_units(kept, equal, "left").mapInArrow(_cut, schema)
 
 
 def _repeated(lines: Lines, begin: int, end: int, drop: set[bytes], once: set[bytes]) -> np.ndarray:
-    """Which of a text's lines go: ``drop`` pairs everywhere, ``once`` pairs but for their first place."""
+    """Which of a text's lines go: ``drop`` units everywhere, ``once`` units but for their first place."""
     gone = np.zeros(end - begin, bool)
+    copied = set()
+    seen = set()
+    for start, stop in lines.chunks(begin, end):
+        digest = lines.digest(start, stop)
+        if digest in drop or (digest in once and digest in seen):
+            copied.update(range(start, stop - 1))
+        seen.add(digest)
     places: dict[bytes, int] = {}
-    for line, digest in lines.pairs(begin, end):
-        if digest in drop or (digest in once and line - places.setdefault(digest, line) > 1):
-            gone[line - begin:line - begin + 2] = True
+    for line in lines.pairs(begin, end):
+        if line not in copied:
+            digest = lines.digest(line, line + 2)
+            if digest not in drop and (digest not in once or line - places.setdefault(digest, line) < 2):
+                continue
+        gone[line - begin:line - begin + 2] = True
     # Blank lines follow their neighbours when both go.
     solid = np.flatnonzero(gone | ~lines.blank[begin:end])
     for a, b in zip(solid[:-1].tolist(), solid[1:].tolist()):
