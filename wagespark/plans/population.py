@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import effects, regression
+from ..functions.numbers import finite
+from ..operators import effects, households, prepare, regression
+from ..operators.calibration import calibrate, covered
 from ..operators.probit import fit_probit, inverse_mills, linear_index
 from ..operators.records import KEY
 from . import stages
 from .models import BASE_TERMS, INPUTS, LABEL, base_model
 
+LOG = logging.getLogger(__name__)
 WORKING_AGE = (15, 65)
 SCHOOLING = (0, 25)
 SELECTION_TERMS = ["education", "age", "age_sq", "female", "head"]
+# Ways to group employed people whose sums the wage earners' weights have to meet.
+WEIGHT_GROUPS = [["dpto"], ["survey_month"], ["female", "education_band"]]
 
 
 def monthly_labour_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +89,35 @@ def predict_missing_wages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*KEY, "predicted_log_wage", "predicted_wage",
                     F.when(F.col("monthly_hours") > 0, F.col("predicted_wage") * F.col("monthly_hours"))
                     .alias("predicted_income")))
+
+
+def household_low_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income from work per household member, and the people below half its median, by month and department."""
+    return households.low_income(*[stages.current_records(spark, data_dir, m) for m in ("person", "employment")])
+
+
+def employed_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employed people of working age with a weight: whether they are analysis rows (``earner``), and
+    whether each of their weight groups has one (``covered``) (written)."""
+    def build() -> DataFrame:
+        weights = stages.current_records(spark, data_dir, "employment").select(*KEY, finite(F.col("fex_c")).alias("fex_c"))
+        earners = stages.analysis_table(spark, data_dir).select(*KEY, F.lit(True).alias("earner"))
+        people = (stages.derived_rows(spark, data_dir)
+                  .where(F.col("education").between(*SCHOOLING) & F.col("age").between(*WORKING_AGE))
+                  .select(*KEY, "dpto", "female", "education").join(weights.where("fex_c > 0"), KEY)
+                  .join(earners, KEY, "left").withColumn("earner", F.coalesce("earner", F.lit(False))))
+        return covered(prepare.education_bands(people), "earner", WEIGHT_GROUPS)
+    return stages.stage(spark, data_dir, "employed_people", INPUTS, build)
+
+
+def wage_earner_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights with which the analysis rows stand for all employed people, those without usable pay included.
+
+    People in a group without any earner cannot be stood for; their number is logged, and ``employed_people``
+    lists them. Fails if no weights meet the sums of all groups.
+    """
+    people = employed_people(spark, data_dir)
+    left_out = people.where("not covered").agg(F.count("*"), F.coalesce(F.sum("fex_c"), F.lit(0.0))).first()
+    LOG.info("wage earner weights: %d people (weight %.1f) left out for want of earners in their group", *left_out)
+    return calibrate(people.where("covered"), "earner", "fex_c", WEIGHT_GROUPS).select(
+        *KEY, "fex_c", F.col("calibrated").alias("weight"))
