@@ -77,3 +77,19 @@ def test_days_late_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert results == [31, 31, 31]
+
+
+def test_rows_are_shuffled_once(spark):
+    state = records.resolve_module(spark.createDataFrame(ROWS, SCHEMA), "person")
+    for table in (state.current, state.quarantine, records.first_records(state)):
+        assert table._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_what_became_of_each_row(spark):
+    rows = records.delivered_rows(spark.createDataFrame(ROWS, SCHEMA)).collect()
+    assert sorted((r["p6040"], r["survey_month"], r["copies"], r["revised"], r["first"], r["status"]) for r in rows) == [
+        (20, "2024-01", 1, False, False, "missing_key"), (20, "2024-01", 1, False, False, "missing_key"),
+        (30, "2024-01", 2, True, True, "superseded"), (30, "2024-02", 1, False, True, "current"),
+        (31, "2024-01", 1, True, False, "current"), (40, "2024-01", 1, False, True, "current"),
+        (50, "2024-01", 1, True, True, "ambiguous"), (51, "2024-01", 1, True, False, "ambiguous"),
+        (52, "2024-01", 1, True, False, "ambiguous")]

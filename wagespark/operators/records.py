@@ -7,15 +7,12 @@ single distinct row with the greatest ``loaded_at``; a key whose greatest
 ``loaded_at`` is shared by several distinct rows is ambiguous, and all its
 rows go to quarantine together with the rows that lack a key.
 
-Everything is computed with aggregations that combine on the map side, so
-a repeated row or a heavily revised key never gathers into one task:
-
-* repeats collapse in ``groupBy(all columns).count()``;
-* per key, ``max(struct(loaded_at, digest, row))`` and ``min(struct(-loaded_at, digest))``
-  give the greatest and least digest of a row at the latest time. The key is
-  unambiguous exactly when both are the same;
-* quarantined rows are picked from the raw rows by a semi join with the
-  (few) ambiguous keys before their repeats are removed.
+:func:`delivered_rows` settles all of this in one shuffle of the rows by
+person key: each distinct row appears once, with its number of copies and
+what became of it. Current records, quarantine, load counts, reconciliation
+and corrections are filters and sums over that table. The rows of a key are
+sorted, not buffered, so a heavily revised key spills to disk instead of
+filling a task's memory.
 """
 
 from __future__ import annotations
@@ -46,73 +43,84 @@ def output_columns(columns: list[str]) -> list[str]:
     return KEY + [c for c in columns if c not in KEY]
 
 
+# What became of a delivered row.
+CURRENT, SUPERSEDED, AMBIGUOUS, MISSING_KEY = "current", "superseded", "ambiguous", "missing_key"
+QUARANTINED = [AMBIGUOUS, MISSING_KEY]
+
+
 @dataclass
 class ModuleState:
     """The pieces of one module's load, all lazy DataFrames.
 
-    ``raw`` is the module as delivered; ``keys`` has one row per person key
-    of keyed rows with ``distinct_rows``, ``unique`` and the latest row
-    ``hi.r``; ``current`` and ``quarantine`` are the two outputs;
-    ``quarantined`` holds the whole quarantined rows with their ``reason``.
+    ``rows`` are the module's :func:`delivered_rows`; ``current`` and
+    ``quarantine`` are the two outputs; ``quarantined`` holds the whole
+    quarantined rows with their ``reason``.
     """
 
     columns: list[str]
-    raw: DataFrame
-    keys: DataFrame
+    rows: DataFrame
     current: DataFrame
     quarantine: DataFrame
     quarantined: DataFrame
 
 
-def key_summary(raw: DataFrame, latest: bool = True) -> DataFrame:
-    """One row per person key: distinct rows, uniqueness and the latest row.
+def delivered_rows(raw: DataFrame) -> DataFrame:
+    """Every distinct row once: its columns, ``person_seq``, and what became of it.
 
-    This is the one aggregation over all keyed rows; current records,
-    quarantine and load counts are derived from it. With ``latest=False`` the
-    first row a key was delivered with takes the place of the latest.
+    ``copies`` counts identical rows, ``revised`` tells whether the person key has
+    other distinct rows, ``first`` marks the single row that a key was first
+    delivered with, and ``status`` is ``current``, ``superseded``, ``ambiguous`` or
+    ``missing_key``.
     """
     columns = raw.columns
-    keyed = raw.where(~missing_key(raw))
-    distinct = (keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-                .withColumn("person_seq", person_seq(raw)))
-    row = F.struct(*[F.col(c) for c in columns])
     # Nulls leave a hash as it is, so their places are hashed too.
-    digest = F.xxhash64(*columns, *[F.isnull(c) for c in columns]).alias("digest")
-    time = F.unix_micros("loaded_at") if latest else -F.unix_micros("loaded_at")
-    return distinct.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.max(F.struct(time.alias("t"), digest, row.alias("r"))).alias("hi"),
-        F.min(F.struct((-time).alias("t"), digest)).alias("lo"),
-    ).select(*KEY, "distinct_rows", "hi", (F.col("hi.digest") == F.col("lo.digest")).alias("unique"))
-
-
-def resolve_module(raw: DataFrame, module: str, keys: DataFrame | None = None) -> ModuleState:
+    digest = F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+    # A row without a key only meets its own copies.
+    group = [*KEY, "__unkeyed"]
+    # The digest is worked out after the shuffle, which it would only swell.
+    dealt = (raw.withColumn("person_seq", person_seq(raw)).withColumn("__unkeyed", F.when(missing_key(raw), digest))
+             .repartition(*group).withColumns({"__time": F.unix_micros("loaded_at"), "__digest": digest}))
+    in_order = Window.partitionBy(*group).orderBy("__time", "__digest")
+    same = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    time, turned = F.col("__time"), F.struct("__time", F.bitwise_not("__digest").alias("d"))
+    # The ends of a key's rows in order of time and digest, and in order of time and falling digest:
+    # a time is shared by distinct rows exactly when the two ends differ.
+    found = dealt.select(
+        "*", F.count("*").over(same).alias("copies"), F.row_number().over(in_order).alias("__row"),
+        F.rank().over(in_order).alias("__rank"), F.first("__time").over(whole).alias("__t0"),
+        F.first("__digest").over(whole).alias("__d0"), F.last("__time").over(whole).alias("__t1"),
+        F.last("__digest").over(whole).alias("__d1"), F.min(turned).over(whole).alias("__low"),
+        F.max(turned).over(whole).alias("__high")).where("__row = __rank")
+    keyed = F.col("__unkeyed").isNull()
+    status = (F.when(~keyed, MISSING_KEY).when(F.col("__d1") != F.bitwise_not("__high.d"), AMBIGUOUS)
+              .when(time.eqNullSafe(F.col("__t1")), CURRENT).otherwise(SUPERSEDED))
+    return found.select(
+        *output_columns(columns), "copies",
+        (~F.col("__t0").eqNullSafe(F.col("__t1")) | (F.col("__d0") != F.col("__d1"))).alias("revised"),
+        (keyed & time.eqNullSafe(F.col("__t0")) & (F.col("__d0") == F.bitwise_not("__low.d"))).alias("first"),
+        status.alias("status"))
+
+
+def resolve_module(raw: DataFrame, module: str, rows: DataFrame | None = None) -> ModuleState:
     """Split one module's raw rows into current records and quarantine.
 
-    ``keys`` may be a stored :func:`key_summary` of the same rows.
+    ``rows`` may be the stored :func:`delivered_rows` of the same rows.
     """
     columns = raw.columns
-    keys = key_summary(raw) if keys is None else keys
-    current = (keys.where("unique")
-               .select(*[F.col(k) for k in KEY],
-                       *[F.col(f"hi.r.{c}").alias(c) for c in columns if c not in KEY])
-               .select(*output_columns(columns)))
-
-    # Quarantined rows are few: pick them from the raw rows first, then
-    # remove repeats among them.
-    ambiguous_keys = keys.where(~F.col("unique")).select(*KEY)
-    ambiguous = (raw.where(~missing_key(raw)).withColumn("person_seq", person_seq(raw))
-                 .join(ambiguous_keys, KEY, "left_semi").dropDuplicates(columns)
-                 .withColumn("reason", F.lit("ambiguous")))
-    unkeyed = (raw.where(missing_key(raw)).dropDuplicates(columns)
-               .withColumn("person_seq", person_seq(raw))
-               .withColumn("reason", F.lit("missing_key")))
-    quarantined = unkeyed.unionByName(ambiguous)
+    rows = delivered_rows(raw) if rows is None else rows
+    quarantined = rows.where(F.col("status").isin(QUARANTINED)).select(
+        *output_columns(columns), F.col("status").alias("reason"))
     quarantine = quarantined.select(
         F.lit(module).alias("module"), "reason", "directorio", "person_seq",
         "hogar", "orden", "survey_month", "delivery_id", "loaded_at")
-    return ModuleState(columns, raw, keys, current, quarantine,
-                       quarantined.select(*output_columns(columns), "reason"))
+    current = rows.where(F.col("status") == CURRENT).select(*output_columns(columns))
+    return ModuleState(columns, rows, current, quarantine, quarantined)
+
+
+def first_records(state: ModuleState) -> DataFrame:
+    """The record that each person key was first delivered with, where it is a single one."""
+    return state.rows.where("first").select(*output_columns(state.columns))
 
 
 # Columns of a row that tell where it came from, not what it says.
@@ -126,18 +134,16 @@ def corrections(state: ModuleState) -> DataFrame:
     share a time, none of them counts. Nulls and NaNs equal themselves. Numbers and texts
     have their own pairs of old and new value.
     """
-    raw, columns = state.raw, [c for c in state.columns if c not in KEY + ORIGIN]
+    columns = [c for c in state.columns if c not in KEY + ORIGIN]
     # Few keys have several rows: only those are compared.
-    revised = state.keys.where("distinct_rows > 1").select(*KEY)
-    versions = (raw.where(~missing_key(raw)).withColumn("person_seq", person_seq(raw))
-                .join(revised, KEY, "left_semi").dropDuplicates(state.columns))
+    versions = state.rows.where("revised")
     in_order = Window.partitionBy(*KEY).orderBy(F.unix_micros("loaded_at"))
     alone = versions.withColumn("__same_time", F.count("*").over(in_order.rangeBetween(0, 0))).where("__same_time = 1")
     compared = alone.withColumn("__old", F.lag(F.struct(*columns)).over(in_order)).where("__old is not null")
 
     def change(column: str) -> Column:
         old, new = F.col("__old")[column], F.col(column)
-        text = isinstance(raw.schema[column].dataType, StringType)
+        text = isinstance(versions.schema[column].dataType, StringType)
         number = lambda c: F.lit(None).cast("double") if text else c.cast("double")
         words = lambda c: c if text else F.lit(None).cast("string")
         return F.when(~old.eqNullSafe(new), F.struct(
@@ -151,35 +157,13 @@ def corrections(state: ModuleState) -> DataFrame:
 def load_counts(state: ModuleState, module: str) -> DataFrame:
     """Per survey month: rows read, repeats, quarantined, superseded, current.
 
-    The four parts add up to the rows read. Rows read is a plain count, the
-    key summary gives the distinct keyed rows, and only the few unkeyed
-    rows are deduplicated here; the joins see one row per month.
+    The four parts add up to the rows read.
     """
-    raw = state.raw
-    read = raw.groupBy("survey_month").agg(F.count(F.lit(1)).alias("rows_read"))
-    unkeyed = (raw.where(missing_key(raw)).dropDuplicates(state.columns)
-               .groupBy("survey_month").agg(F.count(F.lit(1)).alias("unkeyed")))
-    per_key = state.keys.groupBy("survey_month").agg(
-        F.sum("distinct_rows").alias("keyed"),
-        F.sum(F.when(~F.col("unique"), F.col("distinct_rows"))).alias("ambiguous"),
-        F.sum(F.when(F.col("unique"), F.col("distinct_rows") - 1)).alias("superseded_rows"),
-        F.count_if(F.col("unique")).alias("current_rows"),
-    )
-    zero = F.lit(0)
-    unkeyed_rows = F.coalesce(F.col("unkeyed"), zero)
-    return (read.join(unkeyed, "survey_month", "left").join(per_key, "survey_month", "left")
-            .select(
-                F.lit(module).alias("module"),
-                "survey_month",
-                F.col("rows_read"),
-                (F.col("rows_read") - unkeyed_rows - F.coalesce(F.col("keyed"), zero))
-                .cast("bigint").alias("repeated_rows"),
-                (unkeyed_rows + F.coalesce(F.col("ambiguous"), zero))
-                .cast("bigint").alias("quarantined_rows"),
-                F.coalesce(F.col("superseded_rows"), zero).cast("bigint")
-                .alias("superseded_rows"),
-                F.coalesce(F.col("current_rows"), zero).cast("bigint").alias("current_rows"),
-            ))
+    number = lambda *statuses: F.count_if(F.col("status").isin(*statuses))
+    return state.rows.groupBy("survey_month").agg(
+        F.sum("copies").alias("rows_read"), F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        number(*QUARANTINED).alias("quarantined_rows"), number(SUPERSEDED).alias("superseded_rows"),
+        number(CURRENT).alias("current_rows")).select(F.lit(module).alias("module"), "*")
 
 
 def quarantine_rows(state: ModuleState) -> DataFrame:
@@ -190,13 +174,12 @@ def quarantine_rows(state: ModuleState) -> DataFrame:
 def reconcile_deliveries(deliveries: DataFrame, modules: dict[str, DataFrame]) -> DataFrame:
     """Declared row count of each batch against the distinct rows received.
 
-    ``modules`` maps module name to its raw rows. Counting happens per
-    ``delivery_id`` before the join, so the join sees one row per batch.
+    ``modules`` maps module name to its :func:`delivered_rows`. Counting happens
+    per ``delivery_id`` before the join, so the join sees one row per batch.
     """
     received = None
-    for module, raw in modules.items():
-        per_batch = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
-                     .groupBy("delivery_id").agg(
+    for module, rows in modules.items():
+        per_batch = (rows.groupBy("delivery_id").agg(
                          F.count(F.lit(1)).alias("received_rows"),
                          F.sum(F.col("copies") - 1).alias("repeated_rows"))
                      .withColumn("module", F.lit(module)))

@@ -51,8 +51,8 @@ def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.stage(
         spark, data_dir, "reconciliation",
         [tables.DELIVERIES, tables.PERSON, tables.EMPLOYMENT],
-        lambda: records.reconcile_deliveries(tables.read_deliveries(spark, data_dir),
-                                             _modules(spark, data_dir)))
+        lambda: records.reconcile_deliveries(tables.read_deliveries(spark, data_dir), {
+            m: stages.module_state(spark, data_dir, m).rows for m in tables.MODULE_TABLES}))
 
 
 def load_survey_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,13 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import merge, prepare, records
 from ..session import input_tag, table_path
 from ..sources import tables
 
-_BUILT: dict[tuple[str, str, str], str] = {}
+_BUILT: dict[tuple[str, str, str], tuple[str, StructType]] = {}
 _LOCKS: dict[tuple[str, str, str], threading.Lock] = defaultdict(threading.Lock)
 
 KEY = records.KEY
@@ -69,38 +70,36 @@ def _signature(spark: SparkSession, data_dir: str, names: list[str]) -> str:
 
 
 def stage(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
-          build) -> DataFrame:
-    """Write ``build()`` once per application and input set; read it back."""
+          build, folders: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Write ``build()`` once per application and input set; read it back.
+
+    Rows with different values in the last columns, ``folders``, are kept in folders of their own.
+    """
     tag = _signature(spark, data_dir, inputs)
     key = (spark.sparkContext.applicationId, tag, name)
     with _LOCKS[key]:
-        path = _BUILT.get(key)
-        if path is None:
+        if key not in _BUILT:
             path = table_path(spark, "wagespark", tag, spark.sparkContext.applicationId, name)
-            build().write.mode("overwrite").parquet(path)
-            _BUILT[key] = path
-    return spark.read.parquet(path)
+            built = build()
+            built.write.mode("overwrite").partitionBy(*folders).parquet(path)
+            _BUILT[key] = path, built.schema
+        path, schema = _BUILT[key]
+    return spark.read.schema(schema).parquet(path)
 
 
 def module_state(spark: SparkSession, data_dir: str, module: str) -> records.ModuleState:
-    """One module's load, over its key summary (written)."""
+    """One module's load (written): a table each of current, superseded and quarantined records."""
     table = tables.MODULE_TABLES[module]
     raw = tables.read_table(spark, data_dir, table)
-    keys = stage(spark, data_dir, f"keys_{module}", [table],
-                 lambda: records.key_summary(raw))
-    return records.resolve_module(raw, module, keys)
+    rows = stage(spark, data_dir, f"records_{module}", [table], lambda: records.delivered_rows(raw), ["status"])
+    return records.resolve_module(raw, module, rows)
 
 
 def current_records(spark: SparkSession, data_dir: str, module: str,
                     version: str = "current") -> DataFrame:
     """Current-record table of one module, or that of first-delivered records (written)."""
-    table = tables.MODULE_TABLES[module]
-    if version == "first":
-        raw = tables.read_table(spark, data_dir, table)
-        return stage(spark, data_dir, f"first_{module}", [table], lambda: records.resolve_module(
-            raw, module, records.key_summary(raw, latest=False)).current)
-    return stage(spark, data_dir, f"current_{module}", [table],
-                 lambda: module_state(spark, data_dir, module).current)
+    state = module_state(spark, data_dir, module)
+    return records.first_records(state) if version == "first" else state.current
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
