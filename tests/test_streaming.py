@@ -62,3 +62,17 @@ def test_arrivals_stream(spark, sf_small):
              "distinct_rows", "persons", "last_loaded_at")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.agg(F.sum("rows")).first()[0] == raw.count()
+
+
+def test_a_large_folder_is_shared_by_several_tasks(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id directorio", "1 hogar", "1 orden", "'2024-01' survey_month", "0 key_bucket")
+    together = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(together)
+    spark.conf.set(together, "false")  # else so few rows end up in one task
+    try:
+        current_records.write_partitions(rows, str(tmp_path / "t"), current_records.PARTITIONS)
+    finally:
+        spark.conf.set(together, before)
+    files = list((tmp_path / "t").rglob("part-*.parquet"))
+    assert 1 < len(files) <= current_records.WRITERS
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 1000

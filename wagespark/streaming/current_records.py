@@ -10,7 +10,7 @@ bus...). Each micro-batch is handled by ``foreachBatch`` in three steps:
 2. the (survey month, key bucket) partitions the batch touched are read
    back (only their folders are listed) and recomputed with the batch
    logic of
-   :func:`wagespark.operators.records.resolve_module` (repeats removed,
+   :func:`wagespark.operators.records.delivered_rows` (repeats removed,
    latest correction applied, missing or ambiguous keys quarantined);
 3. those partitions of the ``records`` table are overwritten (dynamic
    partition overwrite). Each row there has a ``status``: ``current``, or
@@ -44,7 +44,9 @@ from ..operators import records
 # for large months, fewer for small ones (each bucket costs a folder).
 KEY_BUCKETS = 4
 PARTITIONS = ["survey_month", "key_bucket"]
-CURRENT = "current"
+CURRENT = records.CURRENT
+# Tasks that share the writing of one partition folder.
+WRITERS = 4
 
 
 def key_bucket(buckets: int = KEY_BUCKETS) -> Column:
@@ -85,11 +87,9 @@ class CurrentRecordsSink:
         landed = read_partitions(spark, self.landing, landing_schema(tagged),
                                  [(("survey_month", r["survey_month"]),
                                    ("key_bucket", r["key_bucket"])) for r in touched])
-        state = records.resolve_module(landed.select(*columns), self.module)
-        current = state.current.withColumn("status", F.lit(CURRENT))
-        quarantined = state.quarantined.withColumnRenamed("reason", "status")
-        out = current.unionByName(quarantined).withColumn("key_bucket",
-                                                          key_bucket(self.buckets))
+        rows = records.delivered_rows(landed.select(*columns)).where(F.col("status") != records.SUPERSEDED)
+        out = rows.select(*records.output_columns(columns), "status",
+                          key_bucket(self.buckets).alias("key_bucket"))
         write_partitions(out, self.records, PARTITIONS)
 
 
@@ -104,12 +104,14 @@ def land_partitions(tagged: DataFrame, path: str, partitions: list[str]) -> None
 
 
 def write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Dynamic partition overwrite, one file per partition folder.
+    """Dynamic partition overwrite, at most :data:`WRITERS` files per partition folder.
 
-    Rows are first shuffled by the partition columns, so each folder is
-    written by one task instead of a small file from every task.
+    Rows are first shuffled by the partition columns and a part of the person
+    key, so each folder is written by a few tasks: not by one, which a large
+    month would keep busy alone, and not in a small file from every task.
     """
-    (df.repartition(*partitions).write.mode("overwrite")
+    writer = F.pmod(F.hash("directorio", "hogar", "orden"), F.lit(WRITERS))
+    (df.repartition(*partitions, writer).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
 
