@@ -62,6 +62,10 @@ def test_arrivals_stream(spark, sf_small):
              "distinct_rows", "persons", "last_loaded_at")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.agg(F.sum("rows")).first()[0] == raw.count()
+    # The state is on disk: RocksDB saves its files as archives.
+    assert any(name.endswith(".zip") for _, _, names in os.walk(os.path.join(root, "_checkpoint", "state")) for name in names)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") != \
+        arrivals.STATE_STORE["spark.sql.streaming.stateStore.providerClass"]
 
 
 def test_a_large_folder_is_shared_by_several_tasks(spark, tmp_path):
