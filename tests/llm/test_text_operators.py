@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -15,6 +16,7 @@ from wagespark.llm import (decontamination, fingerprints, jaccard_join, language
                            suffix_dedup)
 from wagespark.llm.suffix_order import suffix_array
 from wagespark.llm.words import shingles, split_words
+from wagespark.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, node string"
 
@@ -146,6 +148,15 @@ def test_repeated_bytes_equal_brute_force(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_steps_of_the_byte_search_do_not_pile_up_on_disk(spark, docs):
+    """Only the two tables that the result is still read from stay."""
+    steps = lambda: {name for name in os.listdir(shared_dir(spark)) if name.startswith("step-")}
+    before = steps()
+    found = suffix_dedup.remove_repeats(docs)
+    assert len(steps() - before) == 2
+    assert found.count() == docs.count()
+
+
 def test_crowded_cores_give_the_same_result(docs, monkeypatch):
     usual = sorted(map(tuple, suffix_dedup.remove_repeats(docs).collect()), key=str)
     monkeypatch.setattr(suffix_dedup, "BLOCK_CUTOUTS", 1)

@@ -27,11 +27,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagespark.llm.suffix_order import suffix_array
-from wagespark.llm.tables import store
+from wagespark.llm.tables import discard, store
 from wagespark.llm.words import byte_codes, mix, pieces, powers, text_bytes
 
 LENGTH = 50
@@ -223,17 +223,17 @@ def _id(column: str = "doc_id") -> Column:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Bytes and spans that each document loses, and a digest of what it keeps."""
     rows = docs.select(_id(), F.xxhash64("text").alias("version"), "text")
-    # Both uses below read one shuffle: with this filter in place the join adds none of its own.
-    found = (rows.select("doc_id", "text").mapInArrow(_anchor_rows, "anchor long, doc_id long")
-             .where("anchor is not null and doc_id is not null").repartition("anchor"))
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    wanted = store(found.join(shared.where("low <> high").select("anchor"), "anchor")
-                   .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    found = rows.select("doc_id", "text").mapInArrow(_anchor_rows, "anchor long, doc_id long")
+    holders = Window.partitionBy("anchor")
+    wanted = store(found.withColumns({"low": F.min("doc_id").over(holders), "high": F.max("doc_id").over(holders)})
+                   .where("low <> high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     places = store(rows.join(wanted, "doc_id").select("doc_id", "version", "text", "anchors").mapInArrow(
         _stretches, "anchor long, at long, stretch binary, doc_id long, version long, start long")
         .select("anchor", F.xxhash64("at", "stretch").alias("stretch"), "doc_id", "version",
                 F.struct("start", "at", F.length("stretch").cast("long").alias("size")).alias("place")))
+    discard(wanted)
     marked = store(_marked(places))
+    discard(places)
     whole = marked.where("repeated").select(
         "doc_id", "version", "place.start", (F.col("place.start") + F.col("place.size")).alias("stop"))
     removed = (whole.union(_partly_repeated(rows, marked.where("not repeated")))
@@ -246,11 +246,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def _marked(places: DataFrame) -> DataFrame:
     """Places whose whole stretch an earlier document has (``repeated``), and those
     where other documents have the anchor in a different stretch."""
-    firsts = places.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first"))
-    several = (firsts.groupBy("anchor").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"))
-               .where("low <> high").select("anchor", F.lit(True).alias("varied")))
-    return (places.join(firsts.join(several, "anchor", "left"), ["anchor", "stretch"])
-            .withColumn("repeated", F.col("first") < F.col("doc_id")).where("repeated or varied")
+    # One shuffle and one sort serve both windows.
+    anchor = (Window.partitionBy("anchor").orderBy("stretch")
+              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    same = Window.partitionBy("anchor", "stretch")
+    return (places.withColumn("varied", F.first("stretch").over(anchor) != F.last("stretch").over(anchor))
+            .withColumn("repeated", F.min("doc_id").over(same) < F.col("doc_id")).where("repeated or varied")
             .select("doc_id", "version", "place", "repeated"))
 
 
@@ -264,6 +265,7 @@ def _partly_repeated(rows: DataFrame, places: DataFrame) -> DataFrame:
                                           F.count("*").alias("places"))
               .where("low <> high").select("core", (F.col("places") > BLOCK_CUTOUTS).alias("crowded")))
     together = store(cutouts.join(shared, "core"))
+    discard(cutouts)
     few = together.where("not crowded")
     blocks = max(1, few.count() // BLOCK_CUTOUTS)
     runs = few.groupBy(F.pmod(F.xxhash64("core"), F.lit(blocks))).applyInPandas(

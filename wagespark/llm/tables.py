@@ -9,12 +9,15 @@ from __future__ import annotations
 import gc
 import pickle
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from wagespark.session import delete_at_exit, shared_dir, table_path
 
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the folder ``spark.checkpoint.dir`` names.
@@ -36,14 +39,22 @@ def settle(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame) -> DataFrame:
     """Like :func:`settle`, as a Parquet table: smaller, and later steps read only
-    the columns they need. It is deleted when the application ends."""
+    the columns they need. It is deleted when the application ends, or by :func:`discard`."""
     spark = df.sparkSession
     path = table_path(spark, f"step-{uuid.uuid4().hex}")
     df.write.parquet(path)
     delete_at_exit(spark, path)
     del df
     _release(spark)
-    return spark.read.parquet(path)
+    kept = spark.read.parquet(path)
+    _STORED[kept] = path
+    return kept
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that :func:`store` made, once no later step reads it."""
+    folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_STORED.pop(table))
+    folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _release(spark: SparkSession) -> None:
